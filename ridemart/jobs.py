@@ -14,8 +14,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridemart import storage
-from ridemart.plans import asked, coded, dimensions, facts, warehouse
+from ridemart import ingestion, storage
+from ridemart.plans import (
+    analytics,
+    approx,
+    asked,
+    coded,
+    dimensions,
+    facts,
+    ingest,
+    network,
+    quality,
+    rider_changes,
+    warehouse,
+)
 from ridemart.sources.tables import Dataset
 
 
@@ -200,3 +212,183 @@ def spend_by_monthly_rides(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def spend_by_monthly_minutes(spark: SparkSession, base_dir: str) -> DataFrame:
     return asked.spend_by_monthly_minutes(rider_month_activity(spark, base_dir))
+
+
+# ---------------------------------------------------------------------------
+# Validation and cleanup
+
+
+def column_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows, nulls and distinct values of every column of the six input tables."""
+    ds = Dataset(spark, base_dir)
+    return quality.column_profile({name: getattr(ds, name) for name in Dataset.NAMES})
+
+
+def orphan_references(spark: SparkSession, base_dir: str) -> DataFrame:
+    ds = Dataset(spark, base_dir)
+    return quality.orphan_references(ds.trips, ds.payments, ds.riders, ds.stations)
+
+
+def trip_quality_flags(spark: SparkSession, base_dir: str) -> DataFrame:
+    ds = Dataset(spark, base_dir)
+    return quality.trip_quality_flags(ds.trips, ds.stations, ds.riders)
+
+
+def duplicate_trip_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.duplicate_trip_report(Dataset(spark, base_dir).trips)
+
+
+def dedupe_trips(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write and return the trips table with one row per trip id."""
+    return _write_dim(spark, base_dir, "trips_deduplicated", quality.dedupe_trips(Dataset(spark, base_dir).trips))
+
+
+def dedupe_payments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write and return the payments table with one row per payment id."""
+    return _write_dim(
+        spark, base_dir, "payments_deduplicated", quality.dedupe_payments(Dataset(spark, base_dir).payments)
+    )
+
+
+# ---------------------------------------------------------------------------
+# Rider change feed
+
+
+def merge_rider_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write and return the current riders table (snapshot plus change feed)."""
+    ds = Dataset(spark, base_dir)
+    return _write_dim(spark, base_dir, "riders_current", rider_changes.merge_rider_changes(ds.riders, ds.rider_updates))
+
+
+def rider_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write and return the rider history table (validity intervals)."""
+    ds = Dataset(spark, base_dir)
+    return _write_dim(spark, base_dir, "rider_history", rider_changes.rider_history(ds.riders, ds.rider_updates))
+
+
+# ---------------------------------------------------------------------------
+# Landed trip files
+
+
+def _landed(spark: SparkSession, base_dir: str) -> DataFrame:
+    root = storage.table_location(spark, base_dir, "landing")
+    return ingestion.load_landed_files(spark, Dataset(spark, base_dir).trip_landing, root)
+
+
+def ingest_trip_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load new landed files (restartable) and return the trip upload table."""
+    return ingestion.uploads(_landed(spark, base_dir))
+
+
+def trip_line_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load new landed files (restartable) and return the quarantined lines."""
+    return ingestion.quarantine(_landed(spark, base_dir))
+
+
+def upload_lateness_by_file(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ingest.upload_lateness_by_file(_landed(spark, base_dir))
+
+
+def merge_trip_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write and return the trips table with all loaded uploads merged in by trip id."""
+    merged = ingest.merge_trip_uploads(Dataset(spark, base_dir).trips, ingestion.uploads(_landed(spark, base_dir)))
+    return _write_dim(spark, base_dir, "trips_merged", merged)
+
+
+# ---------------------------------------------------------------------------
+# Operational analytics
+
+
+def rider_age_histogram(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    return analytics.rider_age_histogram(spark, Dataset(spark, base_dir).riders, as_of)
+
+
+def membership_share_by_station(spark: SparkSession, base_dir: str) -> DataFrame:
+    ds = Dataset(spark, base_dir)
+    return analytics.membership_share_by_station(ds.trips, ds.riders)
+
+
+def revenue_per_minute_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+    ds = Dataset(spark, base_dir)
+    return analytics.revenue_per_minute_monthly(ds.trips, ds.payments)
+
+
+def round_trip_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.round_trip_share(Dataset(spark, base_dir).trips)
+
+
+def monthly_active_riders(spark: SparkSession, base_dir: str) -> DataFrame:
+    ds = Dataset(spark, base_dir)
+    return analytics.monthly_active_riders(ds.trips, ds.payments)
+
+
+def rider_lifetime_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    ds = Dataset(spark, base_dir)
+    return analytics.rider_lifetime_summary(ds.riders, ds.trips, ds.payments)
+
+
+def station_daily_flow(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.station_daily_flow(Dataset(spark, base_dir).trips)
+
+
+def top_routes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.top_routes(Dataset(spark, base_dir).trips)
+
+
+def trip_distance_speed(spark: SparkSession, base_dir: str) -> DataFrame:
+    ds = Dataset(spark, base_dir)
+    return analytics.trip_distance_speed(ds.trips, ds.stations)
+
+
+def nearest_stations(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.nearest_stations(Dataset(spark, base_dir).stations)
+
+
+def rides_rolling_7day(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.rides_rolling_7day(Dataset(spark, base_dir).trips)
+
+
+def rider_trip_sequence(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.rider_trip_sequence(Dataset(spark, base_dir).trips)
+
+
+def rider_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    ds = Dataset(spark, base_dir)
+    return analytics.rider_cohort_retention(ds.riders, ds.trips)
+
+
+def inactive_riders(spark: SparkSession, base_dir: str) -> DataFrame:
+    ds = Dataset(spark, base_dir)
+    return analytics.inactive_riders(ds.riders, ds.trips, ds.payments)
+
+
+def hourly_demand_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.hourly_demand_by_type(Dataset(spark, base_dir).trips)
+
+
+def station_peak_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.station_peak_hour(Dataset(spark, base_dir).trips)
+
+
+def approx_distinct_riders_by_station(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_distinct_riders_by_station(Dataset(spark, base_dir).trips)
+
+
+def approx_trip_duration_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_trip_duration_quantiles(Dataset(spark, base_dir).trips)
+
+
+def approx_monthly_active_riders(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_monthly_active_riders(Dataset(spark, base_dir).trips)
+
+
+def approx_heavy_routes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_heavy_routes(Dataset(spark, base_dir).trips)
+
+
+def station_flow_rank(spark: SparkSession, base_dir: str) -> DataFrame:
+    return network.station_flow_rank(Dataset(spark, base_dir).trips)
+
+
+def station_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    return network.station_clusters(Dataset(spark, base_dir).trips)
