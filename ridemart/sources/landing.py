@@ -56,7 +56,15 @@ def checked_lines(landing: DataFrame, keep_skipped: bool = False) -> DataFrame:
     (null for good lines).  With ``keep_skipped`` empty and header lines
     stay too, with ``good`` and ``reason`` null.
     """
-    lines = distinct_lines(landing)
+    return check_lines(distinct_lines(landing), keep_skipped)
+
+
+def check_lines(lines: DataFrame, keep_skipped: bool = False) -> DataFrame:
+    """``checked_lines`` without removing repeated (file_name, line_no) rows.
+
+    Row-local, so it also runs on a stream whose repeats were removed by a
+    watermarked de-duplication.
+    """
     no_bom = lines.withColumn(
         "__nb", F.when(F.col("line").startswith(BOM), F.expr("substring(line, 2)")).otherwise(F.col("line"))
     )

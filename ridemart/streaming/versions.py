@@ -1,0 +1,80 @@
+"""Latest version per key on a stream, with retractions.
+
+When a later row of a key outranks the version a running total already
+counted, the total must drop the old version and add the new one.
+``version_changes`` keeps the current winner of every key in Spark's
+state store (``applyInPandasWithState``) and emits, per micro-batch, a
+``-1`` row for a replaced version and a ``+1`` row for the new one.
+Summing ``sign``-weighted measures of those rows by any grouping gives the
+totals over the latest versions only.
+
+The per-key function is a small comparison of the stored winner with the
+key's new rows; Spark partitions keys across tasks, batches them through
+Arrow and checkpoints the state with the query.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import IntegerType, StructField, StructType
+
+
+def _rank(values) -> tuple:
+    """Ordering of a row's ranking values: left to right, nulls lowest."""
+    return tuple((v is not None and not (isinstance(v, float) and pd.isna(v)), v if v is not None else 0)
+                 for v in values)
+
+
+def _clean(v):
+    if v is None:
+        return None
+    if isinstance(v, float) and pd.isna(v):
+        return None
+    if v is pd.NaT:
+        return None
+    if isinstance(v, pd.Timestamp):
+        return v.to_pydatetime()
+    return v
+
+
+def version_changes(stream: DataFrame, key: str, order: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Per micro-batch: (key, sign, *values) rows retracting replaced versions and adding new winners.
+
+    ``order`` columns rank the versions of a key (greatest wins, nulls
+    lowest, ties keep the stored winner); ``values`` are carried to the
+    output.  Columns in both lists are carried once.
+    """
+    carried = list(dict.fromkeys([*order, *values]))
+    fields = {f.name: f for f in stream.schema.fields}
+    state_schema = StructType([StructField(c, fields[c].dataType, True) for c in carried])
+    out_schema = StructType(
+        [fields[key], StructField("sign", IntegerType(), False)]
+        + [StructField(c, fields[c].dataType, True) for c in values]
+    )
+    order_idx = [carried.index(c) for c in order]
+    value_idx = [carried.index(c) for c in values]
+
+    def step(key_value, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        current = tuple(state.get) if state.exists else None
+        best = current
+        for pdf in batches:
+            for row in pdf[carried].itertuples(index=False, name=None):
+                row = tuple(_clean(v) for v in row)
+                if best is None or _rank(row[i] for i in order_idx) > _rank(best[i] for i in order_idx):
+                    best = row
+        if best is None or best == current:
+            return
+        out = []
+        if current is not None:
+            out.append((key_value[0], -1, *[current[i] for i in value_idx]))
+        out.append((key_value[0], 1, *[best[i] for i in value_idx]))
+        state.update(best)
+        yield pd.DataFrame(out, columns=[key, "sign", *values])
+
+    return stream.select(key, *carried).groupBy(key).applyInPandasWithState(
+        step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
+    )
