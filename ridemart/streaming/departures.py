@@ -9,7 +9,9 @@ hour window.
 The watermark is kept explicitly, per batch, in a small ``watermarks``
 table of the query's own: each micro-batch reads the entry of the
 previous batch and writes its own, so a replayed batch sees exactly the
-watermark it saw the first time and rewrites the same partial counts.  The
+watermark it saw the first time and rewrites the same partial counts.
+Copies of a line (a file listed twice) arrive together, so they are
+removed inside the micro-batch without keeping state.  The
 rule drops a late line by its own event time (not by the end of its hour
 window), which is why the cut-off is applied here rather than by the
 window aggregation's built-in state eviction.
@@ -41,13 +43,14 @@ def start_hourly_departures(spark: SparkSession, landing_folder: str, root: str,
     """Count departures per (start station, hour) from landed files, one arrival per micro-batch."""
     good = check_lines(file_stream(spark, landing_folder, TRIP_LANDING)).where(F.col("good"))
     events = good.select(
-        "start_station_id",
+        "file_name", "line_no", "start_station_id",
         T.parse_trip_time("started_at").alias("event_time"),
     ).where(F.col("event_time").isNotNull())
 
     def process(batch: DataFrame, batch_id: int) -> None:
         previous = _previous_max(spark, root, batch_id)
-        batch = batch.cache()
+        # copies of a line belong to the same arrival, hence to the same micro-batch
+        batch = batch.dropDuplicates(["file_name", "line_no"]).cache()
         if previous is None:
             kept = batch
         else:
