@@ -16,7 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Exact text shape of a birthday: yyyy-MM-dd.
-BIRTHDAY_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+BIRTHDAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c) -> Column:

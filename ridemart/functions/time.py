@@ -14,39 +14,45 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Exact text shape of a trip time: dd/MM/yyyy HH:mm.
-TRIP_TIME_PATTERN = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2})$"
+TRIP_TIME_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}\z"
 
 # Exact text shape of an ISO time with seconds: yyyy-MM-dd HH:mm:ss.
-ISO_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+ISO_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_trip_time(text) -> Column:
-    """``dd/MM/yyyy HH:mm`` text to a wall-clock ``timestamp_ntz``; null unless exact."""
-    t = _col(text)
+def _digits(t: Column, start: int, length: int) -> Column:
+    return F.substring(t, start, length).cast("int")
 
-    def part(i):
-        return F.regexp_extract(t, TRIP_TIME_PATTERN, i).cast("int")
 
+def parse_trip_time(text) -> Column:
+    """``dd/MM/yyyy HH:mm`` text to a wall-clock ``timestamp_ntz``; null unless exact.
+
+    One regular-expression test validates the shape; the parts then sit at
+    fixed positions, so they are cut out with ``substring`` instead of
+    further regular expressions.
+    """
+    t = _col(text)
     return F.when(
         t.rlike(TRIP_TIME_PATTERN),
-        F.try_make_timestamp_ntz(part(3), part(2), part(1), part(4), part(5), F.lit(0)),
+        F.try_make_timestamp_ntz(
+            _digits(t, 7, 4), _digits(t, 4, 2), _digits(t, 1, 2), _digits(t, 12, 2), _digits(t, 15, 2), F.lit(0)
+        ),
     )
 
 
 def parse_iso_time(text) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` text to ``timestamp_ntz``; null unless exact."""
     t = _col(text)
-
-    def part(i):
-        return F.regexp_extract(t, ISO_TIME_PATTERN, i).cast("int")
-
     return F.when(
         t.rlike(ISO_TIME_PATTERN),
-        F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6)),
+        F.try_make_timestamp_ntz(
+            _digits(t, 1, 4), _digits(t, 6, 2), _digits(t, 9, 2), _digits(t, 12, 2), _digits(t, 15, 2),
+            _digits(t, 18, 2),
+        ),
     )
 
 

@@ -33,7 +33,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_ro
     Since D / N adds the same amount to every node, r is proportional to
     the solution x of x = (1 - d) / N + d * sum_u x(u) w(u, v) / W(u): power
     iteration runs on x (each round needs only the previous x once) and
-    the result is normalised to sum 1 at the end.  Iteration stops when the
+    the result is normalised to sum 1 at the end.  Nodes without incoming
+    edges keep x = (1 - d) / N, so their contributions are computed once
+    and only nodes with incoming edges iterate.  Iteration stops when the
     L1 change over a block of rounds falls below ``tol``.
     """
     spark = edges.sparkSession
@@ -41,25 +43,36 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_ro
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "id string, rank double")
+    base = (1.0 - damping) / n
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("__w_out"))
-    links = (
-        edges.join(out_weight, "src")
-        .select("src", "dst", (F.col("weight") / F.col("__w_out")).alias("__p"))
-        .checkpoint(eager=True)
+    links = edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("__w_out")).alias("__p"))
+    targets = edges.select(F.col("dst").alias("id")).distinct()
+    sources_only = nodes.join(targets, "id", "left_anti")
+    # contributions of nodes without incoming edges, constant from the first round on
+    fixed = (
+        links.join(sources_only.withColumnRenamed("id", "src"), "src", "left_semi")
+        .groupBy("dst")
+        .agg(F.sum(F.lit(base) * F.col("__p")).alias("__in"))
     )
-    teleport = F.lit((1.0 - damping) / n)
-    x = nodes.select("id", F.lit(1.0 / n).alias("x")).checkpoint(eager=True)
+    moving_links = links.join(targets.withColumnRenamed("id", "src"), "src", "left_semi")
+    targets = targets.checkpoint(eager=True)
+    fixed = targets.withColumnRenamed("id", "dst").join(fixed, "dst", "left").select(
+        "dst", F.coalesce(F.col("__in"), F.lit(0.0)).alias("__in")
+    ).checkpoint(eager=True)
+    moving_links = moving_links.checkpoint(eager=True)
+
+    x = targets.select("id", F.lit(1.0 / n).alias("x")).checkpoint(eager=True)
     rounds = 0
     while rounds < max_rounds:
         nxt = x
         for _ in range(ROUNDS_PER_JOB):
-            incoming = (
-                nxt.join(links, nxt["id"] == links["src"])
-                .groupBy(F.col("dst").alias("id"))
-                .agg(F.sum(F.col("x") * F.col("__p")).alias("__in"))
+            flow = nxt.join(moving_links, nxt["id"] == moving_links["src"]).select(
+                "dst", (F.col("x") * F.col("__p")).alias("__in")
             )
-            nxt = nodes.join(incoming, "id", "left").select(
-                "id", (teleport + F.lit(damping) * F.coalesce(F.col("__in"), F.lit(0.0))).alias("x")
+            nxt = (
+                flow.unionByName(fixed)
+                .groupBy(F.col("dst").alias("id"))
+                .agg((F.lit(base) + F.lit(damping) * F.sum("__in")).alias("x"))
             )
         nxt = nxt.checkpoint(eager=True)
         rounds += ROUNDS_PER_JOB
@@ -71,8 +84,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_ro
         x = nxt
         if change is None or change < tol:
             break
-    total = x.select(F.sum("x")).scalar()
-    return x.select("id", (F.col("x") / total).alias("rank"))
+    every = x.unionByName(sources_only.select("id", F.lit(base).alias("x")))
+    total = every.select(F.sum("x")).scalar()
+    return every.select("id", (F.col("x") / total).alias("rank"))
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:

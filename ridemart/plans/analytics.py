@@ -17,6 +17,7 @@ from ridemart.operators.dedupe import greatest_per_key
 from ridemart.operators.histogram import equal_width_histogram
 from ridemart.operators.lookup import consensus
 from ridemart.operators.measures import money
+from ridemart.operators.sequence import sequence_within_key
 from ridemart.operators.spatial import k_nearest
 from ridemart.plans.dimensions import dim_riders, parsed_trips
 from ridemart.plans.rider_changes import RIDER_COLUMNS
@@ -240,17 +241,23 @@ def rides_rolling_7day(trips: DataFrame) -> DataFrame:
 
 
 def rider_trip_sequence(trips: DataFrame) -> DataFrame:
-    """Each rider's trips numbered in time order with minutes since the previous trip."""
+    """Each rider's trips numbered in time order with minutes since the previous trip.
+
+    Numbering goes through ``sequence_within_key``, so a rider with a large
+    share of all trips is numbered by many tasks.
+    """
     p = parsed_trips(trips).where(F.col("member_id").isNotNull() & F.col("start_ts").isNotNull())
-    w = Window.partitionBy("member_id").orderBy(
-        F.col("start_ts"), F.col("trip_id").asc_nulls_first(), F.col("end_ts").asc_nulls_first()
+    order = [F.col("start_ts").asc(), F.col("trip_id").asc_nulls_first(), F.col("end_ts").asc_nulls_first()]
+    seq = sequence_within_key(
+        p.select("member_id", "trip_id", "start_ts", "end_ts"), "member_id", order, "start_ts",
+        number="trip_number", previous="__prev_start", following="__next_start",
     )
-    return p.select(
+    return seq.select(
         "member_id",
-        F.row_number().over(w).cast("int").alias("trip_number"),
+        "trip_number",
         "trip_id",
         T.as_timestamp("start_ts").alias("started_at"),
-        T.minutes_between(F.lag("start_ts").over(w), F.col("start_ts")).alias("minutes_since_previous"),
+        T.minutes_between(F.col("__prev_start"), F.col("start_ts")).alias("minutes_since_previous"),
     )
 
 

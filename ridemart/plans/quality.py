@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType
 
 from ridemart.functions import time as T
 from ridemart.operators.dedupe import greatest_per_key
@@ -18,36 +19,52 @@ from ridemart.plans.dimensions import parsed_trips
 from ridemart.sources.schemas import PAYMENTS, TRIPS
 
 
+def _as_text(df: DataFrame, column: str) -> F.Column:
+    """A column's values as canonical text, so values of any type can share one aggregation.
+
+    Floating-point zeros are folded first, so -0.0 and 0.0 count as one value.
+    """
+    c = F.col(column)
+    if isinstance(df.schema[column].dataType, (FloatType, DoubleType)):
+        c = F.when(c == 0, F.lit(0.0).cast(df.schema[column].dataType)).otherwise(c)
+    return c.cast("string")
+
+
 def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows, nulls and exact distinct non-null values of every column of every table.
 
-    One aggregation pass per table computes all its counts; the single
-    result row is then unpivoted into one row per column.
+    Every row of every table is unpivoted into (table, column, value) cells
+    in one pipeline; the cells are counted per distinct value (combined
+    map-side, so a value repeated across partitions crosses the shuffle
+    once per partition), and a second small aggregation turns the counts
+    into rows, nulls and distinct values per column.  A spine of all
+    (table, column) pairs keeps columns of empty tables in the result.
     """
-    parts = []
+    spark = next(iter(tables.values())).sparkSession
+    cells = None
+    spine_rows = []
     for table, df in tables.items():
-        cols = df.columns
-        aggs = [F.count(F.lit(1)).alias("__rows")]
-        for i, c in enumerate(cols):
-            aggs += [F.count(F.col(c)).alias(f"__nn{i}"), F.count_distinct(F.col(c)).alias(f"__d{i}")]
-        row = df.agg(*aggs)
         entries = [
-            F.struct(
-                F.lit(c.lower()).alias("column_name"),
-                (F.col("__rows") - F.col(f"__nn{i}")).alias("nulls"),
-                F.col(f"__d{i}").alias("distinct_values"),
-            )
-            for i, c in enumerate(cols)
+            F.struct(F.lit(c.lower()).alias("column_name"), _as_text(df, c).alias("value")) for c in df.columns
         ]
-        parts.append(
-            row.select(F.lit(table.lower()).alias("table_name"), F.col("__rows").alias("rows"),
-                       F.explode(F.array(*entries)).alias("__e"))
-            .select("table_name", "__e.column_name", "rows", "__e.nulls", "__e.distinct_values")
+        part = df.select(F.lit(table.lower()).alias("table_name"), F.explode(F.array(*entries)).alias("__c")).select(
+            "table_name", "__c.column_name", "__c.value"
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        cells = part if cells is None else cells.unionByName(part)
+        spine_rows += [(table.lower(), c.lower()) for c in df.columns]
+    per_value = cells.groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("__n"))
+    spine = spark.createDataFrame(spine_rows, "table_name string, column_name string").select(
+        "table_name", "column_name", F.lit(None).cast("string").alias("value"), F.lit(0).cast("long").alias("__n")
+    )
+    return (
+        per_value.unionByName(spine)
+        .groupBy("table_name", "column_name")
+        .agg(
+            F.sum("__n").alias("rows"),
+            F.sum(F.when(F.col("value").isNull(), F.col("__n")).otherwise(0)).alias("nulls"),
+            F.count("value").alias("distinct_values"),
+        )
+    )
 
 
 def _orphans(source: str, df: DataFrame, column: str, targets: DataFrame, target_key: str) -> DataFrame:

@@ -12,10 +12,11 @@ map-side before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridemart.operators.dedupe import greatest_per_key
+from ridemart.operators.sequence import sequence_within_key
 from ridemart.sources.schemas import RIDERS
 
 RIDER_COLUMNS = [f.name for f in RIDERS.fields]
@@ -53,7 +54,9 @@ def rider_history(riders: DataFrame, changes: DataFrame) -> DataFrame:
     The snapshot row opens the history (``valid_from`` null); each distinct
     change instant whose winning change is ``I`` or ``U`` opens a version
     with that image; every version ends at the rider's next change instant
-    (a ``D`` ends a version without opening one).
+    (a ``D`` ends a version without opening one).  The next instant comes
+    from ``sequence_within_key``, so a rider with very many changes is not
+    ordered by a single task.
     """
     instants = greatest_per_key(
         changes.where(F.col("op").isin("I", "U", "D")).withColumn("__rank", op_rank(F.col("op"))),
@@ -66,10 +69,12 @@ def rider_history(riders: DataFrame, changes: DataFrame) -> DataFrame:
         *RIDER_VALUES,
     )
     versions = snapshot.unionByName(instants.select("rider_id", "changed_at", "op", *RIDER_VALUES))
-    w = Window.partitionBy("rider_id").orderBy(F.col("changed_at").asc_nulls_first())
+    ordered = sequence_within_key(
+        versions, "rider_id", [F.col("changed_at").asc_nulls_first()], "changed_at",
+        number="__version", previous="__valid_before", following="valid_to",
+    )
     return (
-        versions.withColumn("valid_to", F.lead("changed_at").over(w))
-        .where(F.col("op").isNull() | (F.col("op") != "D"))
+        ordered.where(F.col("op").isNull() | (F.col("op") != "D"))
         .select(
             *RIDER_COLUMNS,
             F.col("changed_at").alias("valid_from"),

@@ -28,12 +28,12 @@ from ridemart.sources.schemas import TRIP_HEADER, TRIPS
 BOM = "\ufeff"
 
 # A comma that sits outside double quotes: an even number of quotes follows it.
-CSV_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+CSV_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
 
 # A whole field in double quotes.
-QUOTED_FIELD = r'^"(.*)"$'
+QUOTED_FIELD = r'^"(.*)"\z'
 
-MEMBER_ID_PATTERN = r"^-?[0-9]+$"
+MEMBER_ID_PATTERN = r"^-?[0-9]+\z"
 
 TRIP_FIELDS = [f.name for f in TRIPS.fields]
 

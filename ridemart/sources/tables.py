@@ -43,10 +43,23 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def load(spark: SparkSession, base_dir: str, name: str, schema: StructType | None = None) -> DataFrame:
-    """Read table ``name`` of the dataset in ``base_dir`` under its declared schema."""
+def load(spark: SparkSession, base_dir: str, name: str, schema: StructType | None = None,
+         min_partitions: int | None = None) -> DataFrame:
+    """Read table ``name`` of the dataset in ``base_dir`` under its declared schema.
+
+    Parquet splits only between row groups, so a small table stored as one
+    file with one row group scans in a single task.  When the scan yields
+    fewer partitions than ``min_partitions`` (default: the cluster's default
+    parallelism), the rows are spread round-robin over that many
+    partitions; a large table already scans in many partitions and is left
+    as it is.  Column pruning and filters still reach the scan.
+    """
     schema = schema or schemas.BY_NAME[name]
-    return conform(spark.read.parquet(table_path(base_dir, name)), schema)
+    df = conform(spark.read.parquet(table_path(base_dir, name)), schema)
+    want = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        df = df.repartition(want)
+    return df
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, header: bool = False) -> DataFrame:

@@ -16,7 +16,8 @@ def test_trip_time_accepts_only_the_exact_shape(spark):
     parse = T.parse_trip_time("v")
     assert one(spark, parse, "01/02/2022 10:00") == dt.datetime(2022, 2, 1, 10, 0)
     for bad in ["31/02/2022 10:00", "1/2/2022 9:00", "01/02/2022 10:00:33", " 01/02/2022 10:00",
-                "01/02/2022 10:00 ", "2022-02-01 10:00:00", "N/A", "", "24/12/2021 24:00", None]:
+                "01/02/2022 10:00 ", "01/02/2022 10:00\n", "01/02/2022 10:00\r", "2022-02-01 10:00:00", "N/A",
+                "", "24/12/2021 24:00", None]:
         assert one(spark, parse, bad) is None, bad
 
 
@@ -63,5 +64,5 @@ def test_leap_day_birthday_completes_on_28_february(spark):
 
 def test_birthday_text_rules(spark):
     assert age_on(spark, "  1990-01-01 ", dt.date(2020, 1, 1)) == 30
-    for bad in ["unknown", "", "01/02/1990", "19900101", "1990-02-30", "1990-2-3", None]:
+    for bad in ["unknown", "", "01/02/1990", "19900101", "1990-02-30", "1990-2-3", "1990-01-01\n", None]:
         assert age_on(spark, bad, dt.date(2020, 1, 1)) is None, bad
