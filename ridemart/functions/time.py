@@ -56,9 +56,19 @@ def parse_iso_time(text) -> Column:
     )
 
 
-def duration_minutes(start, end) -> Column:
-    """Minutes from ``start`` to ``end`` by the wall clock, unrounded; negative kept."""
-    return F.timestamp_diff("SECOND", _col(start), _col(end)).cast("double") / F.lit(60.0)
+def duration_minutes(start, end, zone: str | None = None) -> Column:
+    """Minutes from ``start`` to ``end``, unrounded; negative kept.
+
+    Without ``zone`` the wall-clock readings are subtracted (clock changes
+    ignored).  With a time-zone name such as ``America/Chicago`` both
+    readings are first placed in that zone, so the result is the elapsed
+    time across a clock change.
+    """
+    s, e = _col(start), _col(end)
+    if zone is not None:
+        s = F.convert_timezone(F.lit(zone), F.lit("UTC"), s)
+        e = F.convert_timezone(F.lit(zone), F.lit("UTC"), e)
+    return F.timestamp_diff("SECOND", s, e).cast("double") / F.lit(60.0)
 
 
 def minutes_between(start, end) -> Column:

@@ -17,6 +17,18 @@ from pyspark.sql import functions as F
 
 ROUNDS_PER_JOB = 10
 
+# Label propagation settles within the graph's diameter, usually a few rounds.
+LABEL_ROUNDS_PER_JOB = 3
+
+
+# Per-node state is broadcast to the edge scan only when the node count,
+# counted before iterating, is at most this many rows (a few tens of MB).
+BROADCAST_NODES = 1_000_000
+
+
+def _small_enough(node_count: int) -> bool:
+    return node_count <= BROADCAST_NODES
+
 
 def _nodes(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id"))).distinct()
@@ -60,13 +72,15 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_ro
         "dst", F.coalesce(F.col("__in"), F.lit(0.0)).alias("__in")
     ).checkpoint(eager=True)
     moving_links = moving_links.checkpoint(eager=True)
+    ship = _small_enough(n)
 
     x = targets.select("id", F.lit(1.0 / n).alias("x")).checkpoint(eager=True)
     rounds = 0
     while rounds < max_rounds:
         nxt = x
         for _ in range(ROUNDS_PER_JOB):
-            flow = nxt.join(moving_links, nxt["id"] == moving_links["src"]).select(
+            state = F.broadcast(nxt) if ship else nxt
+            flow = state.join(moving_links, state["id"] == moving_links["src"]).select(
                 "dst", (F.col("x") * F.col("__p")).alias("__in")
             )
             nxt = (
@@ -106,17 +120,19 @@ def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFram
         .checkpoint(eager=True)
     )
     labels = nodes.select("id", F.col("id").alias("label")).checkpoint(eager=True)
+    ship = _small_enough(labels.count())
     rounds = 0
     while rounds < max_rounds:
         nxt = labels
-        for _ in range(ROUNDS_PER_JOB):
+        for _ in range(LABEL_ROUNDS_PER_JOB):
+            state = F.broadcast(nxt) if ship else nxt
             nxt = (
-                nxt.join(both, nxt["id"] == both["src"])
+                state.join(both, state["id"] == both["src"])
                 .groupBy(F.col("dst").alias("id"))
                 .agg(F.min("label").alias("label"))
             )
         nxt = nxt.checkpoint(eager=True)
-        rounds += ROUNDS_PER_JOB
+        rounds += LABEL_ROUNDS_PER_JOB
         changed = (
             nxt.join(labels.withColumnRenamed("label", "__prev"), "id")
             .where(F.col("label") != F.col("__prev"))

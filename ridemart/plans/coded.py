@@ -273,14 +273,16 @@ def rider_minutes_and_spend(dim_trips, dim_riders, dim_payments, dim_stations) -
     )
 
 
-def spend_detail(fact: DataFrame, dim_riders: DataFrame, as_of=None) -> DataFrame:
-    """Fact payments beside the account start date of the rider whose id equals the payment id.
-
-    Payment ids and rider ids are numbered alike, so this pairs each fact
-    row with an unrelated rider; it is kept because the original report was
-    written that way.  Pairs need the fact's age and rider id and the
-    paired rider's account start; ordered by the paired rider's age at
-    ``as_of`` then account start, both descending.
+def spend_detail(fact: DataFrame, dim_riders: DataFrame, as_of=None, fact_key: str = "payment_id") -> DataFrame:
+    """Fact payments beside the account start date of the rider whose id equals ``fact_key``.
+
+    With the default ``fact_key="payment_id"`` this reproduces the original
+    report, which matched payment ids to rider ids: both are numbered
+    alike, so each fact row meets an unrelated rider.  ``fact_key="rider_id"``
+    gives the meaningful pairing with the payer's own account.  Pairs need
+    the fact's age and rider id and the paired rider's account start;
+    ordered by the paired rider's age at ``as_of`` then account start, both
+    descending.
     """
     paired = dim_riders.select(
         F.col("rider_id").alias("__rid"),
@@ -288,10 +290,10 @@ def spend_detail(fact: DataFrame, dim_riders: DataFrame, as_of=None) -> DataFram
         A.age_from_text("birthday_date", A.as_of_date(as_of)).alias("__paired_age"),
     ).where(F.col("account_start_date").isNotNull())
     rows = fact.where(F.col("age").isNotNull() & F.col("rider_id").isNotNull()).select(
-        "rider_id", "age", "amount", "payment_id"
+        "rider_id", "age", "amount", F.col(fact_key).alias("__fact_key")
     )
     return (
-        rows.join(paired, F.col("payment_id") == F.col("__rid"))
+        rows.join(paired, F.col("__fact_key") == F.col("__rid"))
         .orderBy(F.col("__paired_age").desc_nulls_last(), F.col("account_start_date").desc_nulls_last())
         .select("rider_id", "account_start_date", "age", "amount")
     )

@@ -66,3 +66,10 @@ def test_birthday_text_rules(spark):
     assert age_on(spark, "  1990-01-01 ", dt.date(2020, 1, 1)) == 30
     for bad in ["unknown", "", "01/02/1990", "19900101", "1990-02-30", "1990-2-3", "1990-01-01\n", None]:
         assert age_on(spark, bad, dt.date(2020, 1, 1)) is None, bad
+
+
+def test_duration_in_a_zone_counts_elapsed_time(spark):
+    df = spark.createDataFrame([("14/03/2021 01:50", "14/03/2021 03:10")], "s string, e string")
+    s, e = T.parse_trip_time("s"), T.parse_trip_time("e")
+    got = df.select(T.duration_minutes(s, e, "America/Chicago"), T.duration_minutes(s, e)).first()
+    assert tuple(got) == (20.0, 80.0)

@@ -190,3 +190,62 @@ def test_age_histogram(spark, star):
     got = rows(rider_age_histogram(spark, frames["riders"], AS_OF).orderBy("bin"))
     assert [r[3] for r in got] == [1, 0, 1, 0, 0, 0, 1, 0, 0, 1]
     assert got[0][1] == 22.0 and got[-1][2] == 62.0
+
+
+@pytest.fixture(scope="module")
+def narrow_star(spark, tmp_path_factory):
+    root = tmp_path_factory.mktemp("golden_narrow")
+    frames = {}
+    for name, text, schema in [
+        ("riders", RIDERS, schemas.NARROW_RIDERS),
+        ("payments", PAYMENTS, schemas.NARROW_PAYMENTS),
+        ("stations", STATIONS, schemas.NARROW_STATIONS),
+        ("trips", TRIPS, schemas.NARROW_TRIPS),
+    ]:
+        path = root / f"{name}.csv"
+        path.write_text(text, encoding="utf-8")
+        frames[name] = read_csv(spark, str(path), schema).cache()
+    return (
+        dimensions.dim_trips(frames["trips"]),
+        dimensions.dim_riders(frames["riders"], AS_OF),
+        dimensions.dim_payments(frames["payments"]),
+        dimensions.dim_stations(frames["stations"]),
+    )
+
+
+def test_narrow_schemas_lose_text_station_ids_and_cents(narrow_star):
+    dims = narrow_star
+    fact = warehouse.fact_wide(*dims)
+    got = fact.selectExpr("count(*)", "count(distinct trip_id)", "sum(trip_duration_minutes)", "sum(amount)").first()
+    assert tuple(got) == (11, 7, 185.0, Decimal("89"))
+    assert [(str(r[0]), r[1]) for r in rows(coded.minutes_by_end_station(*dims))] == [
+        ("101", 135.0), ("102", 35.0), ("999", 15.0)]
+    assert rows(coded.minutes_by_membership(*dims)) == [(135.0, True), (45.0, False), (5.0, None)]
+    assert [(r[1], float(r[0])) for r in rows(coded.spend_by_month(dims[2]))] == [(4, 7.0), (2, 37.0), (1, 9.0)]
+    assert [(r[0], r[1], float(r[2])) for r in rows(coded.rider_minutes_and_spend(*dims))] == [
+        (1, 120.0, 46.0), (2, 45.0, 40.0)]
+    assert [(r[0], r[2], float(r[1])) for r in rows(coded.spend_by_rider_month(*dims))] == [
+        (2, 2, 40.0), (1, 2, 84.0), (1, 1, 54.0), (None, 2, 3.0)]
+
+
+def test_reports_run_as_sql_over_published_views(spark, star):
+    _, dims = star
+    for name, df in zip(("g_dim_trips", "g_dim_riders", "g_dim_payments", "g_dim_stations"), dims):
+        df.createOrReplaceTempView(name)
+    warehouse.fact_wide(*dims).createOrReplaceTempView("g_fact_table")
+    by_sql = spark.sql(
+        "SELECT start_station_id, sum(trip_duration_minutes) AS sum_trip_duration_minutes FROM g_fact_table "
+        "GROUP BY start_station_id HAVING start_station_id IS NOT NULL ORDER BY sum_trip_duration_minutes DESC"
+    )
+    assert rows(by_sql) == rows(coded.minutes_by_start_station(*dims))
+    weekday_sql = spark.sql(
+        "SELECT week_day_name, sum(trip_duration_minutes) AS trip_duration_minutes_sum FROM g_dim_trips "
+        "GROUP BY week_day_name"
+    )
+    assert sorted(rows(weekday_sql), key=str) == sorted(rows(coded.minutes_by_weekday(dims[0])), key=str)
+
+
+def test_spend_detail_can_pair_payers_with_their_own_account(star):
+    _, dims = star
+    got = rows(coded.spend_detail(warehouse.fact_wide(*dims), dims[1], AS_OF, fact_key="rider_id"))
+    assert {(r[0], r[1]) for r in got} == {(1, dt.date(2019, 2, 14)), (2, dt.date(2020, 6, 1))}
