@@ -23,6 +23,7 @@ from ridemart.plans import (
     dimensions,
     facts,
     ingest,
+    models,
     network,
     quality,
     rider_changes,
@@ -392,3 +393,27 @@ def station_flow_rank(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def station_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     return network.station_clusters(Dataset(spark, base_dir).trips)
+
+
+# ---------------------------------------------------------------------------
+# Models
+
+
+def rider_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    ds = Dataset(spark, base_dir)
+    return models.rider_segments(ds.riders, ds.trips, ds.payments)
+
+
+def membership_propensity(spark: SparkSession, base_dir: str) -> DataFrame:
+    ds = Dataset(spark, base_dir)
+    return models.membership_propensity(ds.riders, ds.trips, ds.payments)
+
+
+def station_demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    ds = Dataset(spark, base_dir)
+    return models.station_demand_forecast(ds.trips, ds.stations)
+
+
+def trip_duration_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    ds = Dataset(spark, base_dir)
+    return models.trip_duration_predictions(ds.trips, ds.stations, ds.riders)
