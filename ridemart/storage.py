@@ -7,11 +7,18 @@ its path, so incremental state (loaded-file manifests, merged tables) of
 one dataset never leaks into another.  Tables are Parquet folders written
 with Spark's commit protocol, and readers always read them back from the
 shared folder, which also cuts the lineage of long plans.
+
+Nothing is ever overwritten or deleted: every write of a table goes to a
+new ``run=<id>`` folder beneath the table's location, and the job returns
+what it just wrote.  Keeping or pruning earlier runs is left to the
+operator's retention policy.
 """
 
 from __future__ import annotations
 
 import hashlib
+import time
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -47,10 +54,16 @@ def table_location(spark: SparkSession, base_dir: str, table: str) -> str:
     return f"{dataset_root(spark, base_dir)}/{table}"
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` and return the table read back from there."""
-    df.write.mode(mode).parquet(path)
-    return df.sparkSession.read.parquet(path)
+def new_run_id() -> str:
+    """A fresh, sortable run identifier: UTC time, then random letters."""
+    return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:12]
+
+
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a new run of the table at ``path`` and return that run read back."""
+    run = f"{path}/run={new_run_id()}"
+    df.write.mode("errorifexists").parquet(run)
+    return df.sparkSession.read.parquet(run)
 
 
 def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame | None:

@@ -2,16 +2,22 @@
 
 Streams read files as they land in a folder (Spark's file source, oldest
 file first, ``max_files`` files per micro-batch).  Sinks that need more
-than append go through ``foreachBatch`` and write each micro-batch to its
-own ``batch_id=<n>`` folder with overwrite: when a stopped query restarts,
-Spark replays the same input for an unfinished batch (its offsets are
-logged first), the folder is rewritten with the same rows, and nothing is
-lost or counted twice.  Readers then combine the batch folders.
+than append go through ``foreachBatch`` and write each attempt at a
+micro-batch to its own ``batch_id=<n>/attempt=<id>`` folder, then record
+the attempt in a commits table.  When a stopped query restarts, Spark
+replays the same input for an unfinished batch (its offsets are logged
+first), so any two committed attempts of a batch hold the same rows;
+readers take exactly one committed attempt per batch, and attempts that
+never committed stay invisible.  Nothing is overwritten or deleted, and
+nothing is lost or counted twice.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -29,18 +35,22 @@ def file_stream(spark: SparkSession, folder: str, schema: StructType, max_files:
     )
 
 
-def batch_folder(root: str, table: str, batch_id: int) -> str:
-    return f"{root}/{table}/batch_id={batch_id}"
-
-
 def write_batch(df: DataFrame, root: str, table: str, batch_id: int) -> None:
-    """Write one micro-batch's rows for ``table``, replacing an earlier attempt of the same batch."""
-    df.write.mode("overwrite").parquet(batch_folder(root, table, batch_id))
-
-
-def read_batches(spark: SparkSession, root: str, table: str, schema: StructType | None = None) -> DataFrame | None:
-    """All batch folders of ``table`` as one DataFrame with a ``batch_id`` column; None if none yet."""
-    return storage.read_table(spark, f"{root}/{table}", schema)
+    """Write one attempt at a micro-batch's rows for ``table`` and commit it."""
+    attempt = "a" + uuid.uuid4().hex
+    df.write.mode("errorifexists").parquet(f"{root}/{table}/batch_id={batch_id}/attempt={attempt}")
+    commit = df.sparkSession.createDataFrame([(batch_id, attempt)], "batch_id long, attempt string")
+    commit.write.mode("append").parquet(f"{root}/{table}_commits")
+
+
+def read_batches(spark: SparkSession, root: str, table: str) -> DataFrame | None:
+    """One committed attempt of every batch of ``table``, with a ``batch_id`` column; None if none yet."""
+    data = storage.read_table(spark, f"{root}/{table}")
+    commits = storage.read_table(spark, f"{root}/{table}_commits")
+    if data is None or commits is None:
+        return None
+    chosen = commits.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    return data.join(chosen, ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
 def run_to_end(query: StreamingQuery) -> StreamingQuery:

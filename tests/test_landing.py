@@ -113,3 +113,31 @@ def test_merge_keeps_latest_upload_and_is_idempotent(spark, odd_dir):
     assert as_bag(twice.collect()) == as_bag(merged.collect())
     latest = ingest.latest_upload_per_trip(uploads).select(*landing.TRIP_FIELDS)
     assert latest.exceptAll(merged).count() == 0
+
+
+def test_lateness_by_file_matches_line_by_line_count(spark, odd_dir):
+    rows = pq.read_table(f"{odd_dir}/trip_landing.parquet").to_pylist()
+    good, bad = brute_force(rows)
+    files = {}
+    for r in rows:
+        files.setdefault(r["file_name"], r["received_at"])
+    expected = {f: [received, 0, 0, 0, None] for f, received in files.items()}
+    for g in good:
+        f, received = g[7], g[9]
+        entry = expected[f]
+        entry[1] += 1
+        m = re.fullmatch(r"(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2})", g[2] or "")
+        if m:
+            try:
+                start = __import__("datetime").datetime(int(m[3]), int(m[2]), int(m[1]), int(m[4]), int(m[5]))
+            except ValueError:
+                continue
+            late = (received - start).total_seconds() / 60
+            entry[3] += late > 24 * 60
+            entry[4] = late if entry[4] is None else max(entry[4], late)
+    for b in bad:
+        expected[b[0]][2] += 1
+    checked = landing.checked_lines(load(spark, odd_dir, "trip_landing"), keep_skipped=True)
+    got = {r.file_name: [r.received_at, r.good_lines, r.bad_lines, r.late_lines, r.max_lateness_minutes]
+           for r in ingest.upload_lateness_by_file(checked).collect()}
+    assert got == expected
