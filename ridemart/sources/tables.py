@@ -47,12 +47,14 @@ def load(spark: SparkSession, base_dir: str, name: str, schema: StructType | Non
          min_partitions: int | None = None) -> DataFrame:
     """Read table ``name`` of the dataset in ``base_dir`` under its declared schema.
 
-    Parquet splits only between row groups, so a small table stored as one
-    file with one row group scans in a single task.  When the scan yields
-    fewer partitions than ``min_partitions`` (default: the cluster's default
-    parallelism), the rows are spread round-robin over that many
-    partitions; a large table already scans in many partitions and is left
-    as it is.  Column pruning and filters still reach the scan.
+    Parquet splits only between row groups, so a table stored as a single
+    file with one row group would scan, parse, write and look up all its
+    rows in one task.  When a scan yields fewer partitions than
+    ``min_partitions`` (default: the cluster's default parallelism), its
+    rows are spread round-robin over that many partitions.  Only tables
+    smaller than that many file splits qualify, so the extra exchange is
+    small; a large table already scans in many partitions and is left as
+    it is.  Column pruning and filters still reach the scan.
     """
     schema = schema or schemas.BY_NAME[name]
     df = conform(spark.read.parquet(table_path(base_dir, name)), schema)
