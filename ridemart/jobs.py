@@ -75,9 +75,38 @@ def warehouse_build(spark: SparkSession, base_dir: str, as_of=None, view_prefix:
     Views: ``dim_trips``, ``dim_riders``, ``dim_payments``, ``dim_stations``
     and ``fact_table`` (optionally prefixed).  Returns the fact as written.
     """
-    ds = Dataset(spark, base_dir)
+    return _build_star(spark, base_dir, _dims(Dataset(spark, base_dir), as_of), view_prefix)
+
+
+def warehouse_build_csv(spark: SparkSession, csv_dir: str, as_of=None, narrow: bool = False,
+                        view_prefix: str = "") -> DataFrame:
+    """The same star schema from headerless CSV exports ``<csv_dir>/<name>.csv``.
+
+    ``narrow=True`` binds the files to the legacy declarations (integer
+    station ids, whole-unit money), which lose text station ids and cents.
+    """
+    from ridemart.sources import schemas
+    from ridemart.sources.tables import read_csv
+
+    declared = {
+        "trips": schemas.NARROW_TRIPS if narrow else schemas.TRIPS,
+        "riders": schemas.NARROW_RIDERS if narrow else schemas.RIDERS,
+        "payments": schemas.NARROW_PAYMENTS if narrow else schemas.PAYMENTS,
+        "stations": schemas.NARROW_STATIONS if narrow else schemas.STATIONS,
+    }
+    frames = {name: read_csv(spark, f"{csv_dir.rstrip('/')}/{name}.csv", schema) for name, schema in declared.items()}
+    dims = (
+        dimensions.dim_trips(frames["trips"]),
+        dimensions.dim_riders(frames["riders"], as_of),
+        dimensions.dim_payments(frames["payments"]),
+        dimensions.dim_stations(frames["stations"]),
+    )
+    return _build_star(spark, csv_dir, dims, view_prefix)
+
+
+def _build_star(spark: SparkSession, base_dir: str, dims, view_prefix: str) -> DataFrame:
     built = {}
-    for name, df in zip(("dim_trips", "dim_riders", "dim_payments", "dim_stations"), _dims(ds, as_of)):
+    for name, df in zip(("dim_trips", "dim_riders", "dim_payments", "dim_stations"), dims):
         built[name] = _write_dim(spark, base_dir, name, df)
     fact = warehouse.fact_wide(built["dim_trips"], built["dim_riders"], built["dim_payments"], built["dim_stations"])
     built["fact_table"] = _write_dim(spark, base_dir, "fact_table", fact)

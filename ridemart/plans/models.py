@@ -198,7 +198,7 @@ def trip_duration_model(trips: DataFrame, stations: DataFrame, riders: DataFrame
         OneHotEncoder(inputCols=["__bike"], outputCols=["__bike_vec"]),
         VectorAssembler(inputCols=[*DURATION_FEATURES, "__bike_vec"], outputCol="__features"),
         GBTRegressor(featuresCol="__features", labelCol="trip_duration_minutes", predictionCol="predicted_minutes",
-                     maxIter=30, maxDepth=5, seed=SEED),
+                     maxIter=20, maxDepth=5, seed=SEED),
     ])
     return pipeline.fit(train), frame, test
 

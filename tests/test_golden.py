@@ -249,3 +249,16 @@ def test_spend_detail_can_pair_payers_with_their_own_account(star):
     _, dims = star
     got = rows(coded.spend_detail(warehouse.fact_wide(*dims), dims[1], AS_OF, fact_key="rider_id"))
     assert {(r[0], r[1]) for r in got} == {(1, dt.date(2019, 2, 14)), (2, dt.date(2020, 6, 1))}
+
+
+def test_star_schema_builds_from_csv_exports(spark, tmp_path):
+    for name, text in [("riders", RIDERS), ("payments", PAYMENTS), ("stations", STATIONS), ("trips", TRIPS)]:
+        (tmp_path / f"{name}.csv").write_text(text, encoding="utf-8")
+    from ridemart import jobs
+
+    fact = jobs.warehouse_build_csv(spark, str(tmp_path), as_of=AS_OF, view_prefix="csv_")
+    got = fact.selectExpr("count(*)", "sum(trip_duration_minutes)", "sum(amount)").first()
+    assert tuple(got) == (14, 245.0, Decimal("112.47"))
+    assert spark.sql("SELECT count(*) FROM csv_dim_trips").first()[0] == 9
+    narrow = jobs.warehouse_build_csv(spark, str(tmp_path), as_of=AS_OF, narrow=True, view_prefix="narrow_")
+    assert tuple(narrow.selectExpr("count(*)", "sum(amount)").first()) == (11, Decimal("89"))
