@@ -116,7 +116,7 @@ def _build_star(spark: SparkSession, base_dir: str, dims, view_prefix: str) -> D
 
 
 # ---------------------------------------------------------------------------
-# Reports over the wide fact, as first written
+# Reports over the wide fact, at the fact's grain
 
 
 def minutes_by_weekday(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,9 +2,9 @@
 
 The wide fact multiplies each trip by the payments of its rider (and each
 payment by the rider's trips), so these totals are inflated on purpose:
-they reproduce the star schema's reports as they were first written.  The
-trip-grain and payment-grain reports in ``plans.asked`` give the
-uninflated answers.
+they are the star schema's long-standing reports, kept comparable from
+run to run.  The trip-grain and payment-grain reports in ``plans.asked``
+give the uninflated answers.
 
 None of the aggregate reports materialises the fact.  Per rider the fact
 holds ``T x N x R`` rows (usable trips weighted by start-station copies,
@@ -276,8 +276,8 @@ def rider_minutes_and_spend(dim_trips, dim_riders, dim_payments, dim_stations) -
 def spend_detail(fact: DataFrame, dim_riders: DataFrame, as_of=None, fact_key: str = "payment_id") -> DataFrame:
     """Fact payments beside the account start date of the rider whose id equals ``fact_key``.
 
-    With the default ``fact_key="payment_id"`` this reproduces the original
-    report, which matched payment ids to rider ids: both are numbered
+    With the default ``fact_key="payment_id"`` this keeps the report's
+    long-standing pairing of payment ids with rider ids: both are numbered
     alike, so each fact row meets an unrelated rider.  ``fact_key="rider_id"``
     gives the meaningful pairing with the payer's own account.  Pairs need
     the fact's age and rider id and the paired rider's account start;
