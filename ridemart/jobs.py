@@ -120,50 +120,62 @@ def _build_star(spark: SparkSession, base_dir: str, dims, view_prefix: str) -> D
 
 
 def minutes_by_weekday(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Total ride minutes per start weekday over every trip, largest first."""
     return coded.minutes_by_weekday(dimensions.dim_trips(Dataset(spark, base_dir).trips))
 
 
 def minutes_by_start_station(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Wide-fact ride minutes per start station, largest first (each trip once per payment of its rider)."""
     return coded.minutes_by_start_station(*_dims(Dataset(spark, base_dir), as_of))
 
 
 def minutes_by_end_station(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Wide-fact ride minutes per end station, largest first (each trip once per payment of its rider)."""
     return coded.minutes_by_end_station(*_dims(Dataset(spark, base_dir), as_of))
 
 
 def minutes_by_rider_age(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Wide-fact ride minutes per rider and current age, largest first."""
     return coded.minutes_by_rider_age(*_dims(Dataset(spark, base_dir), as_of))
 
 
 def minutes_by_membership(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Wide-fact ride minutes of members, casual riders and unknown riders, largest first."""
     return coded.minutes_by_membership(*_dims(Dataset(spark, base_dir), as_of))
 
 
 def spend_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payments per month of year (years pooled), month descending."""
     return coded.spend_by_month(dimensions.dim_payments(Dataset(spark, base_dir).payments))
 
 
 def spend_by_quarter(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payments per quarter of year (years pooled), quarter ascending."""
     return coded.spend_by_quarter(dimensions.dim_payments(Dataset(spark, base_dir).payments))
 
 
 def spend_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payments per calendar year, ascending."""
     return coded.spend_by_year(dimensions.dim_payments(Dataset(spark, base_dir).payments))
 
 
 def spend_by_age(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Wide-fact payment amounts per current age, oldest first."""
     return coded.spend_by_age(*_dims(Dataset(spark, base_dir), as_of))
 
 
 def spend_by_rider_month(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Payments joined to the wide fact by rider, per fact rider and month of year."""
     return coded.spend_by_rider_month(*_dims(Dataset(spark, base_dir), as_of))
 
 
 def rider_minutes_and_spend(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Each known rider's wide-fact minutes beside wide-fact payments, most minutes first."""
     return coded.rider_minutes_and_spend(*_dims(Dataset(spark, base_dir), as_of))
 
 
 def spend_detail(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Wide-fact payments beside the account start of the rider whose id equals the payment id."""
     ds = Dataset(spark, base_dir)
     dims = _dims(ds, as_of)
     return coded.spend_detail(warehouse.fact_wide(*dims), dims[1], as_of)
@@ -196,51 +208,63 @@ def _fact_payments(spark, base_dir) -> DataFrame:
 
 
 def ride_time_by_weekday_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rides, total and mean minutes per start weekday and hour, each trip once."""
     return asked.ride_time_by_weekday_hour(_fact_trips(spark, base_dir))
 
 
 def ride_time_by_start_station(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rides, total and mean minutes per start station, each trip once."""
     return asked.ride_time_by_start_station(_fact_trips(spark, base_dir))
 
 
 def ride_time_by_end_station(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rides, total and mean minutes per end station, each trip once."""
     return asked.ride_time_by_end_station(_fact_trips(spark, base_dir))
 
 
 def ride_time_by_route(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rides, total and mean minutes per start and end station pair, each trip once."""
     return asked.ride_time_by_route(_fact_trips(spark, base_dir))
 
 
 def ride_time_by_age_at_ride(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rides, total and mean minutes per rider age on the day of the ride."""
     return asked.ride_time_by_age_at_ride(_fact_trips(spark, base_dir))
 
 
 def ride_time_by_membership(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rides, total and mean minutes of members against casual riders, each trip once."""
     return asked.ride_time_by_membership(_fact_trips(spark, base_dir))
 
 
 def age_band_ride_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rides, total and mean minutes per ten-year band of age at the ride."""
     return asked.age_band_ride_stats(_fact_trips(spark, base_dir))
 
 
 def spend_by_period(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Spend per calendar month, quarter and year with subtotals and a grand total."""
     return asked.spend_by_period(dimensions.dim_payments(Dataset(spark, base_dir).payments))
 
 
 def spend_by_age_at_signup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each paying rider's total spend beside age at account start."""
     return asked.spend_by_age_at_signup(_fact_payments(spark, base_dir))
 
 
 def rider_month_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rides, minutes and spend per rider and calendar month, trips and payments kept apart."""
     ds = Dataset(spark, base_dir)
     return asked.rider_month_activity(ds.trips, ds.payments)
 
 
 def spend_by_monthly_rides(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each rider's spend beside the rides they average per active month."""
     return asked.spend_by_monthly_rides(rider_month_activity(spark, base_dir))
 
 
 def spend_by_monthly_minutes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each rider's spend beside the ride minutes they average per active month."""
     return asked.spend_by_monthly_minutes(rider_month_activity(spark, base_dir))
 
 
@@ -255,16 +279,19 @@ def column_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def orphan_references(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rider and station references that match no row of their table, with row counts."""
     ds = Dataset(spark, base_dir)
     return quality.orphan_references(ds.trips, ds.payments, ds.riders, ds.stations)
 
 
 def trip_quality_flags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trip rows with bad times, odd durations or unknown references, one flag per check."""
     ds = Dataset(spark, base_dir)
     return quality.trip_quality_flags(ds.trips, ds.stations, ds.riders)
 
 
 def duplicate_trip_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trip ids carried by several rows, with copies and distinct versions."""
     return quality.duplicate_trip_report(Dataset(spark, base_dir).trips)
 
 
@@ -316,6 +343,7 @@ def trip_line_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def upload_lateness_by_file(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per landed file: good and bad lines and how late its trips arrived."""
     return ingest.upload_lateness_by_file(_landed(spark, base_dir))
 
 
@@ -330,97 +358,119 @@ def merge_trip_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def rider_age_histogram(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Riders' current ages in ten equal-width bins."""
     return analytics.rider_age_histogram(spark, Dataset(spark, base_dir).riders, as_of)
 
 
 def membership_share_by_station(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Member, casual and unknown rides per start station, with the member share."""
     ds = Dataset(spark, base_dir)
     return analytics.membership_share_by_station(ds.trips, ds.riders)
 
 
 def revenue_per_minute_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Money taken against ride minutes per calendar month."""
     ds = Dataset(spark, base_dir)
     return analytics.revenue_per_minute_monthly(ds.trips, ds.payments)
 
 
 def round_trip_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of rides from each start station that return to it."""
     return analytics.round_trip_share(Dataset(spark, base_dir).trips)
 
 
 def monthly_active_riders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct riders who rode and who paid per calendar month."""
     ds = Dataset(spark, base_dir)
     return analytics.monthly_active_riders(ds.trips, ds.payments)
 
 
 def rider_lifetime_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per rider account: trips, first and last ride, minutes, payments and spend."""
     ds = Dataset(spark, base_dir)
     return analytics.rider_lifetime_summary(ds.riders, ds.trips, ds.payments)
 
 
 def station_daily_flow(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Departures, arrivals and net flow per station and day, for rebalancing."""
     return analytics.station_daily_flow(Dataset(spark, base_dir).trips)
 
 
 def top_routes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten most ridden routes of each calendar month."""
     return analytics.top_routes(Dataset(spark, base_dir).trips)
 
 
 def trip_distance_speed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Great-circle distance between each trip's stations and its average speed."""
     ds = Dataset(spark, base_dir)
     return analytics.trip_distance_speed(ds.trips, ds.stations)
 
 
 def nearest_stations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each station's three nearest other stations."""
     return analytics.nearest_stations(Dataset(spark, base_dir).stations)
 
 
 def rides_rolling_7day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily rides with a trailing seven-day average, every date of the range."""
     return analytics.rides_rolling_7day(Dataset(spark, base_dir).trips)
 
 
 def rider_trip_sequence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each rider's trips numbered in time order with the gap since the previous one."""
     return analytics.rider_trip_sequence(Dataset(spark, base_dir).trips)
 
 
 def rider_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Riders of each account-start cohort active in each later month."""
     ds = Dataset(spark, base_dir)
     return analytics.rider_cohort_retention(ds.riders, ds.trips)
 
 
 def inactive_riders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rider accounts with neither a trip nor a payment."""
     ds = Dataset(spark, base_dir)
     return analytics.inactive_riders(ds.riders, ds.trips, ds.payments)
 
 
 def hourly_demand_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rides per bike type, weekday and hour of day."""
     return analytics.hourly_demand_by_type(Dataset(spark, base_dir).trips)
 
 
 def station_peak_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Busiest departure hour of each start station."""
     return analytics.station_peak_hour(Dataset(spark, base_dir).trips)
 
 
 def approx_distinct_riders_by_station(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct riders departing from each start station."""
     return approx.approx_distinct_riders_by_station(Dataset(spark, base_dir).trips)
 
 
 def approx_trip_duration_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of ride minutes per bike type."""
     return approx.approx_trip_duration_quantiles(Dataset(spark, base_dir).trips)
 
 
 def approx_monthly_active_riders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct riders riding in each calendar month."""
     return approx.approx_monthly_active_riders(Dataset(spark, base_dir).trips)
 
 
 def approx_heavy_routes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Routes carrying at least 0.5% of rides, with their ride counts."""
     return approx.approx_heavy_routes(Dataset(spark, base_dir).trips)
 
 
 def station_flow_rank(spark: SparkSession, base_dir: str) -> DataFrame:
+    """PageRank of each station over the ride-weighted route graph."""
     return network.station_flow_rank(Dataset(spark, base_dir).trips)
 
 
 def station_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Connected groups of stations in the route graph."""
     return network.station_clusters(Dataset(spark, base_dir).trips)
 
 
@@ -429,20 +479,24 @@ def station_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def rider_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Behaviour segment of each rider (k-means on ride and spend habits)."""
     ds = Dataset(spark, base_dir)
     return models.rider_segments(ds.riders, ds.trips, ds.payments)
 
 
 def membership_propensity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Likelihood that each casual rider behaves like a member."""
     ds = Dataset(spark, base_dir)
     return models.membership_propensity(ds.riders, ds.trips, ds.payments)
 
 
 def station_demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Next week's daily departures per station."""
     ds = Dataset(spark, base_dir)
     return models.station_demand_forecast(ds.trips, ds.stations)
 
 
 def trip_duration_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted ride minutes per trip from a model trained on past rides."""
     ds = Dataset(spark, base_dir)
     return models.trip_duration_predictions(ds.trips, ds.stations, ds.riders)
