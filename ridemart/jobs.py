@@ -12,6 +12,8 @@ defaults to the current date.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ridemart import ingestion, storage
@@ -105,9 +107,11 @@ def warehouse_build_csv(spark: SparkSession, csv_dir: str, as_of=None, narrow: b
 
 
 def _build_star(spark: SparkSession, base_dir: str, dims, view_prefix: str) -> DataFrame:
-    built = {}
-    for name, df in zip(("dim_trips", "dim_riders", "dim_payments", "dim_stations"), dims):
-        built[name] = _write_dim(spark, base_dir, name, df)
+    """Write the four dimensions (as concurrent Spark jobs: they are independent), then the fact."""
+    names = ("dim_trips", "dim_riders", "dim_payments", "dim_stations")
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        futures = {name: pool.submit(_write_dim, spark, base_dir, name, df) for name, df in zip(names, dims)}
+        built = {name: futures[name].result() for name in names}
     fact = warehouse.fact_wide(built["dim_trips"], built["dim_riders"], built["dim_payments"], built["dim_stations"])
     built["fact_table"] = _write_dim(spark, base_dir, "fact_table", fact)
     for name, df in built.items():
