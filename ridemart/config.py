@@ -14,7 +14,10 @@ batch.  They matter at scale:
 * the static broadcast threshold stays at Spark's default 10 MB: only
   tables whose estimated size is below it are broadcast up front;
 * the session time zone is UTC so that zone-less wall-clock trip times
-  read back with the clock reading they were written with.
+  read back with the clock reading they were written with;
+* streaming state (one entry per trip, payment or rider id for the keyed
+  upserts) lives in RocksDB on local disk rather than on the executor
+  heap, and is checkpointed with the query.
 """
 
 from __future__ import annotations
@@ -29,6 +32,8 @@ RECOMMENDED = {
     "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),
     "spark.sql.autoBroadcastJoinThreshold": str(10 * 1024 * 1024),
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
