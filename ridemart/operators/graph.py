@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 ROUNDS_PER_JOB = 10
 
+# PageRank rounds between extrapolation steps (the last two are kept to estimate the decay rate).
+PAGERANK_ROUNDS_PER_BLOCK = 5
+
 # Label propagation settles within the graph's diameter, usually a few rounds.
 LABEL_ROUNDS_PER_JOB = 3
 
@@ -47,8 +50,16 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_ro
     iteration runs on x (each round needs only the previous x once) and
     the result is normalised to sum 1 at the end.  Nodes without incoming
     edges keep x = (1 - d) / N, so their contributions are computed once
-    and only nodes with incoming edges iterate.  Iteration stops when the
-    L1 change over a block of rounds falls below ``tol``.
+    and only nodes with incoming edges iterate.
+
+    After each block of rounds the error is dominated by the slowest
+    mode of the iteration, whose decay rate is estimated from the last two
+    round-to-round changes; the iterate then jumps to the limit of that
+    geometric tail (power extrapolation, as in Kamvar et al., "Extrapolation
+    Methods for Accelerating PageRank Computations", WWW 2003).  Plain
+    rounds follow, so the fixed point is unchanged and any poor jump is
+    corrected.  Iteration stops when the L1 change over a block of rounds
+    falls below ``tol``.
     """
     spark = edges.sparkSession
     nodes = _nodes(edges).checkpoint(eager=True)
@@ -75,29 +86,51 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_ro
     ship = _small_enough(n)
 
     x = targets.select("id", F.lit(1.0 / n).alias("x")).checkpoint(eager=True)
+
+    def step(prev: DataFrame) -> DataFrame:
+        state = F.broadcast(prev) if ship else prev
+        flow = state.join(moving_links, state["id"] == moving_links["src"]).select(
+            "dst", (F.col("x") * F.col("__p")).alias("__in")
+        )
+        return (
+            flow.unionByName(fixed)
+            .groupBy(F.col("dst").alias("id"))
+            .agg((F.lit(base) + F.lit(damping) * F.sum("__in")).alias("x"))
+        )
+
     rounds = 0
     while rounds < max_rounds:
         nxt = x
-        for _ in range(ROUNDS_PER_JOB):
-            state = F.broadcast(nxt) if ship else nxt
-            flow = state.join(moving_links, state["id"] == moving_links["src"]).select(
-                "dst", (F.col("x") * F.col("__p")).alias("__in")
-            )
-            nxt = (
-                flow.unionByName(fixed)
-                .groupBy(F.col("dst").alias("id"))
-                .agg((F.lit(base) + F.lit(damping) * F.sum("__in")).alias("x"))
-            )
-        nxt = nxt.checkpoint(eager=True)
-        rounds += ROUNDS_PER_JOB
-        change = (
-            nxt.join(x.withColumnRenamed("x", "__prev"), "id")
-            .agg(F.sum(F.abs(F.col("x") - F.col("__prev"))))
-            .first()[0]
+        for _ in range(PAGERANK_ROUNDS_PER_BLOCK - 2):
+            nxt = step(nxt)
+        a = nxt.checkpoint(eager=True)
+        b = step(a).checkpoint(eager=True)
+        c = step(b).checkpoint(eager=True)
+        rounds += PAGERANK_ROUNDS_PER_BLOCK
+        joined = (
+            c.join(b.withColumnRenamed("x", "__b"), "id")
+            .join(a.withColumnRenamed("x", "__a"), "id")
+            .join(x.withColumnRenamed("x", "__start"), "id")
         )
-        x = nxt
+        change, num, den = joined.agg(
+            F.sum(F.abs(F.col("x") - F.col("__start"))),
+            F.sum((F.col("x") - F.col("__b")) * (F.col("__b") - F.col("__a"))),
+            F.sum(F.pow(F.col("__b") - F.col("__a"), 2)),
+        ).first()
         if change is None or change < tol:
+            x = c
             break
+        ratio = num / den if den else 0.0
+        if 0.0 < ratio < 1.0:
+            # the error left after a few rounds lies mostly along the slowest mode, which shrinks by
+            # ``ratio`` each round: jump to the limit of that geometric tail
+            x = (
+                c.join(b.withColumnRenamed("x", "__b"), "id")
+                .select("id", (F.col("x") + F.lit(ratio / (1.0 - ratio)) * (F.col("x") - F.col("__b"))).alias("x"))
+                .checkpoint(eager=True)
+            )
+        else:
+            x = c
     every = x.unionByName(sources_only.select("id", F.lit(base).alias("x")))
     total = every.select(F.sum("x")).scalar()
     return every.select("id", (F.col("x") / total).alias("rank"))
