@@ -62,6 +62,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_ro
     falls below ``tol``.
     """
     spark = edges.sparkSession
+    # the edge list feeds several setup steps; compute it once
+    edges = edges.checkpoint(eager=True)
     nodes = _nodes(edges).checkpoint(eager=True)
     n = nodes.count()
     if n == 0:
@@ -139,20 +141,27 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_ro
 def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     """Connected components of an undirected graph given as (src, dst).
 
-    Every node takes the smallest id of its component (by string order),
-    found by min-label propagation: each round every node adopts the
-    smallest label among itself and its neighbours, until no label
-    changes.  Returns (id, component).
+    Every node takes the smallest id of its component (by string order).
+    Nodes are first numbered with unique 64-bit numbers (the numbering is
+    checkpointed, so it stays fixed); min-label propagation then runs on
+    those numbers, which Spark aggregates by hashing: each round every node
+    adopts the smallest label among itself and its neighbours, until no
+    label changes.  Finally each component is named by its smallest id.
+    Returns (id, component).
     """
-    nodes = _nodes(edges)
+    # the edge list feeds several setup steps; compute it once
+    edges = edges.checkpoint(eager=True)
+    nodes = _nodes(edges).withColumn("__n", F.monotonically_increasing_id()).checkpoint(eager=True)
+    src = nodes.select(F.col("id").alias("src"), F.col("__n").alias("__s"))
+    dst = nodes.select(F.col("id").alias("dst"), F.col("__n").alias("__d"))
+    numbered = edges.select("src", "dst").join(src, "src").join(dst, "dst").select("__s", "__d")
     both = (
-        edges.select("src", "dst")
-        .union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        .union(nodes.select(F.col("id").alias("src"), F.col("id").alias("dst")))
+        numbered.union(numbered.select(F.col("__d").alias("__s"), F.col("__s").alias("__d")))
+        .union(nodes.select(F.col("__n").alias("__s"), F.col("__n").alias("__d")))
         .distinct()
         .checkpoint(eager=True)
     )
-    labels = nodes.select("id", F.col("id").alias("label")).checkpoint(eager=True)
+    labels = nodes.select(F.col("__n").alias("node"), F.col("__n").alias("label")).checkpoint(eager=True)
     ship = _small_enough(labels.count())
     rounds = 0
     while rounds < max_rounds:
@@ -160,18 +169,20 @@ def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFram
         for _ in range(LABEL_ROUNDS_PER_JOB):
             state = F.broadcast(nxt) if ship else nxt
             nxt = (
-                state.join(both, state["id"] == both["src"])
-                .groupBy(F.col("dst").alias("id"))
+                state.join(both, state["node"] == both["__s"])
+                .groupBy(F.col("__d").alias("node"))
                 .agg(F.min("label").alias("label"))
             )
         nxt = nxt.checkpoint(eager=True)
         rounds += LABEL_ROUNDS_PER_JOB
         changed = (
-            nxt.join(labels.withColumnRenamed("label", "__prev"), "id")
+            nxt.join(labels.withColumnRenamed("label", "__prev"), "node")
             .where(F.col("label") != F.col("__prev"))
             .take(1)
         )
         labels = nxt
         if not changed:
             break
-    return labels.select("id", F.col("label").alias("component"))
+    members = nodes.join(labels, nodes["__n"] == labels["node"]).select("id", "label")
+    names = members.groupBy("label").agg(F.min("id").alias("component"))
+    return members.join(names, "label").select("id", "component")
