@@ -8,7 +8,9 @@ turns it into one row per distinct (file, line) with a verdict:
   removed;
 * empty lines and header lines are skipped;
 * the rest is split as CSV (comma separated, double-quote quoting with
-  ``""`` as an escaped quote);
+  ``""`` as an escaped quote; a quote inside an unquoted field is plain
+  text, text after a closing quote joins the field, and a quote left open
+  runs to the end of the line);
 * a line is good with exactly seven fields, a non-empty trip id and a
   member id that is empty or an optional minus and digits within 64 bits.
   Otherwise the reason is ``field_count``, ``trip_id`` or ``member_id``
@@ -27,11 +29,15 @@ from ridemart.sources.schemas import TRIP_HEADER, TRIPS
 
 BOM = "\ufeff"
 
-# A comma that sits outside double quotes: an even number of quotes follows it.
-CSV_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
+# One CSV field after its leading comma: a quoted field (``""`` inside is a
+# quote) with any text up to the next comma after its closing quote, a
+# quoted field left open to the end of the line, or plain text.  The
+# quoted part is matched possessively: a doubled quote is always an
+# escaped quote, never a closing quote followed by text.
+CSV_FIELD = r',("(?:[^"]|"")*+"[^,]*|"(?:[^"]|"")*+\z|[^,]*)'
 
-# A whole field in double quotes.
-QUOTED_FIELD = r'^"(.*)"\z'
+# A closed quoted field: its inside and the text after the closing quote.
+CLOSED_QUOTED = r'^"((?:[^"]|"")*+)"(.*)\z'
 
 MEMBER_ID_PATTERN = r"^-?[0-9]+\z"
 
@@ -43,9 +49,18 @@ def distinct_lines(landing: DataFrame) -> DataFrame:
     return landing.dropDuplicates(["file_name", "line_no"])
 
 
-def _unquote(field) -> F.Column:
-    inner = F.regexp_extract(field, QUOTED_FIELD, 1)
-    return F.when(field.rlike(QUOTED_FIELD), F.regexp_replace(inner, '""', '"')).otherwise(field)
+def _field_value(field) -> F.Column:
+    """The value of one raw CSV field: quotes removed and ``""`` turned into ``"``."""
+    closed = F.concat(
+        F.regexp_replace(F.regexp_extract(field, CLOSED_QUOTED, 1), '""', '"'),
+        F.regexp_extract(field, CLOSED_QUOTED, 2),
+    )
+    left_open = F.regexp_replace(field.substr(F.lit(2), F.length(field)), '""', '"')
+    return (
+        F.when(~field.startswith('"'), field)
+        .when(field.rlike(CLOSED_QUOTED), closed)
+        .otherwise(left_open)
+    )
 
 
 def checked_lines(landing: DataFrame, keep_skipped: bool = False) -> DataFrame:
@@ -78,8 +93,13 @@ def check_lines(lines: DataFrame, keep_skipped: bool = False) -> DataFrame:
     kept = text.withColumn("__skip", skipped)
     if not keep_skipped:
         kept = kept.where(~F.col("__skip"))
-    split = kept.withColumn("__raw", F.split(F.col("__text"), CSV_SEPARATOR, -1))
-    fields = split.withColumn("__f", F.transform(F.col("__raw"), _unquote)).withColumn("__n", F.size("__raw"))
+    # a comma in front of the line makes every field start with one
+    split = kept.withColumn(
+        "__raw", F.regexp_extract_all(F.concat(F.lit(","), F.col("__text")), F.lit(CSV_FIELD), 1)
+    )
+    fields = split.withColumn(
+        "__f", F.transform(F.col("__raw"), _field_value)
+    ).withColumn("__n", F.size("__raw"))
 
     def field(i):
         v = F.col("__f").getItem(i)

@@ -1,6 +1,7 @@
 """Landed trip lines: checks against Python's csv module, quarantine reasons and restartable loading."""
 
 import csv
+import random
 import re
 
 import pyarrow.parquet as pq
@@ -141,3 +142,28 @@ def test_lateness_by_file_matches_line_by_line_count(spark, odd_dir):
     got = {r.file_name: [r.received_at, r.good_lines, r.bad_lines, r.late_lines, r.max_lateness_minutes]
            for r in ingest.upload_lateness_by_file(checked).collect()}
     assert got == expected
+
+
+def test_splitting_matches_csv_module_on_generated_lines(spark):
+    # made-up lines mixing commas, quotes, doubled quotes and open quotes
+    rng = random.Random(5)
+    alphabet = ['a', 'b', ',', '"', '""', ' ', '1']
+    lines = [
+        ",".join("".join(rng.choice(alphabet) for _ in range(rng.randrange(0, 4))) for _ in range(rng.randrange(6, 9)))
+        for _ in range(3000)
+    ]
+    lines += ['a,b"c,d', '"ab"c,d', '"ab""c",d', '"open,still,open', ',', ',,', '"",""', '"a""', 'x"', '"']
+    rows = [("f", i, text, None) for i, text in enumerate(lines, start=1)]
+    df = spark.createDataFrame(rows, schemas.TRIP_LANDING)
+    split = landing.checked_lines(df).select("line_no", "reason", *landing.TRIP_FIELDS[:6]).collect()
+    got = {r.line_no: r for r in split}
+    for i, text in enumerate(lines, start=1):
+        if text == "" or text == HEADER:
+            assert i not in got
+            continue
+        fields = next(csv.reader([text]))
+        r = got[i]
+        if len(fields) != 7:
+            assert r.reason == "field_count", (text, fields)
+        else:
+            assert [r[c] for c in landing.TRIP_FIELDS[:6]] == [v if v != "" else None for v in fields[:6]], text
