@@ -1,0 +1 @@
+"""Column expressions: trip-time parsing, durations, calendar parts, ages and distances."""

@@ -71,6 +71,11 @@ def duration_minutes(start, end, zone: str | None = None) -> Column:
     return F.timestamp_diff("SECOND", s, e).cast("double") / F.lit(60.0)
 
 
+def epoch_seconds(ts) -> Column:
+    """Whole seconds since 1970-01-01 00:00 of a wall-clock time read as UTC."""
+    return F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), _col(ts))
+
+
 def minutes_between(start, end) -> Column:
     """Minutes between two instants or wall-clock values as a double."""
     return F.timestamp_diff("MICROSECOND", _col(start), _col(end)).cast("double") / F.lit(60_000_000.0)

@@ -73,3 +73,7 @@ def test_duration_in_a_zone_counts_elapsed_time(spark):
     s, e = T.parse_trip_time("s"), T.parse_trip_time("e")
     got = df.select(T.duration_minutes(s, e, "America/Chicago"), T.duration_minutes(s, e)).first()
     assert tuple(got) == (20.0, 80.0)
+
+
+def test_epoch_seconds_of_a_wall_clock_time(spark):
+    assert one(spark, T.epoch_seconds(T.parse_trip_time("v")), "02/01/1970 00:01") == 86_460
