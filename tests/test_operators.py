@@ -48,3 +48,30 @@ def test_consensus_keeps_only_agreeing_fields(spark):
     )
     got = {r.id: (r.name, r.flag) for r in consensus(df, "id", ["name", "flag"]).collect()}
     assert got == {1: ("x", None), 2: ("y", None), 3: (None, True)}
+
+
+def test_k_nearest_with_crowded_spots_matches_brute_force(spark):
+    import math
+
+    from ridemart.operators.spatial import k_nearest
+
+    # made-up stations: a third stacked on one placeholder spot, a cluster on another, the rest scattered
+    rng = random.Random(11)
+    pts = [(f"P{i:03d}", 0.0, 0.0) for i in range(100)]
+    pts += [(f"Q{i:03d}", 41.9, -87.6) for i in range(40)]
+    pts += [(f"R{i:03d}", 41.8 + rng.random() * 0.2, -87.7 + rng.random() * 0.2) for i in range(160)]
+    pts += [("Z", -33.9, 151.2)]
+
+    def hav(a, b):
+        p1, p2 = math.radians(a[1]), math.radians(b[1])
+        dl = math.radians(b[2] - a[2])
+        h = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(dl / 2) ** 2
+        return 2 * 6371.0 * math.asin(min(1.0, math.sqrt(h)))
+
+    expected = set()
+    for a in pts:
+        ranked = sorted((hav(a, b), b[0]) for b in pts if b[0] != a[0])[:3]
+        expected |= {(a[0], r + 1, nid, round(d, 6)) for r, (d, nid) in enumerate(ranked)}
+    df = spark.createDataFrame(pts, "id string, lat double, lon double")
+    got = {(r.id, r.rank, r.neighbor_id, round(r.distance_km, 6)) for r in k_nearest(df, 3).collect()}
+    assert got == expected
