@@ -3,8 +3,8 @@
 Both algorithms keep the graph as DataFrames (one row per node, one per
 weighted edge) and run each round as a join and a grouped aggregation in
 which the previous state appears exactly once, so a plan of several
-unrolled rounds grows linearly.  After every ``ROUNDS_PER_JOB`` rounds the
-state is checkpointed to the shared checkpoint folder: that cuts the
+unrolled rounds grows linearly.  After a block of rounds the state is
+checkpointed to the shared checkpoint folder: that cuts the
 lineage (a lost executor recomputes from the last checkpoint only) and
 lets the driver compare the new state with the previous checkpoint,
 reading back a single number to decide whether to stop.
@@ -15,23 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ROUNDS_PER_JOB = 10
-
 # PageRank rounds between extrapolation steps (the last two are kept to estimate the decay rate).
 PAGERANK_ROUNDS_PER_BLOCK = 5
 
-# Label propagation settles within the graph's diameter, usually a few rounds.
-LABEL_ROUNDS_PER_JOB = 3
-
-
-# Per-node state is broadcast to the edge scan only when the node count,
-# counted before iterating, is at most this many rows (a few tens of MB).
-BROADCAST_NODES = 1_000_000
-
-
-def _small_enough(node_count: int) -> bool:
-    return node_count <= BROADCAST_NODES
-
 
 def _nodes(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id"))).distinct()
@@ -59,7 +45,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_ro
     Methods for Accelerating PageRank Computations", WWW 2003).  Plain
     rounds follow, so the fixed point is unchanged and any poor jump is
     corrected.  Iteration stops when the L1 change over a block of rounds
-    falls below ``tol``.
+    falls below ``tol``; not getting there within ``max_rounds`` is an error.
     """
     spark = edges.sparkSession
     # the edge list feeds several setup steps; compute it once
@@ -85,13 +71,11 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_ro
         "dst", F.coalesce(F.col("__in"), F.lit(0.0)).alias("__in")
     ).checkpoint(eager=True)
     moving_links = moving_links.checkpoint(eager=True)
-    ship = _small_enough(n)
 
     x = targets.select("id", F.lit(1.0 / n).alias("x")).checkpoint(eager=True)
 
     def step(prev: DataFrame) -> DataFrame:
-        state = F.broadcast(prev) if ship else prev
-        flow = state.join(moving_links, state["id"] == moving_links["src"]).select(
+        flow = prev.join(moving_links, prev["id"] == moving_links["src"]).select(
             "dst", (F.col("x") * F.col("__p")).alias("__in")
         )
         return (
@@ -101,7 +85,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_ro
         )
 
     rounds = 0
-    while rounds < max_rounds:
+    while True:
         nxt = x
         for _ in range(PAGERANK_ROUNDS_PER_BLOCK - 2):
             nxt = step(nxt)
@@ -122,6 +106,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_ro
         if change is None or change < tol:
             x = c
             break
+        if rounds >= max_rounds:
+            raise RuntimeError(f"ranks still change by {change:.3g} after {rounds} rounds")
         ratio = num / den if den else 0.0
         if 0.0 < ratio < 1.0:
             # the error left after a few rounds lies mostly along the slowest mode, which shrinks by
@@ -138,51 +124,37 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_ro
     return every.select("id", (F.col("x") / total).alias("rank"))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
-    """Connected components of an undirected graph given as (src, dst).
+def _star(edges: DataFrame) -> DataFrame:
+    """One contraction step over (u, v) links with u > v: first every neighbour above a node, then
+    every neighbour below it, is linked to the smallest node around it.  Keeps components as they
+    are and adds no links in total."""
+    both = edges.union(edges.select("v", "u"))
+    lowest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("__m"))
+    up = both.where("v > u").join(lowest, "u").select(F.col("v").alias("u"), F.col("__m").alias("v")).distinct()
+    lowest = up.groupBy("u").agg(F.min("v").alias("__m"))
+    across = up.join(lowest, "u").where("v > __m").select(F.col("v").alias("u"), F.col("__m").alias("v"))
+    return lowest.select("u", F.col("__m").alias("v")).union(across).distinct()
+
 
-    Every node takes the smallest id of its component (by string order).
-    Nodes are first numbered with unique 64-bit numbers (the numbering is
-    checkpointed, so it stays fixed); min-label propagation then runs on
-    those numbers, which Spark aggregates by hashing: each round every node
-    adopts the smallest label among itself and its neighbours, until no
-    label changes.  Finally each component is named by its smallest id.
-    Returns (id, component).
+def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+    """Connected components of an undirected graph given as (src, dst), ids of any orderable type.
+
+    Returns (id, component): every node with the smallest id of its component.  Links are contracted
+    towards the smallest node around them (the alternating large-star and small-star steps of Kiveris et
+    al., "Connected Components in MapReduce and Beyond", SoCC 2014) until each component is a star around
+    its smallest node.  The rounds grow with the logarithm of a component's size, not with its diameter,
+    and each one is a grouped minimum and a join, so a node with very many links is reduced before the
+    shuffle.  Raises an error if ``max_rounds`` do not suffice.  Links with a null end are left out.
     """
-    # the edge list feeds several setup steps; compute it once
-    edges = edges.checkpoint(eager=True)
-    nodes = _nodes(edges).withColumn("__n", F.monotonically_increasing_id()).checkpoint(eager=True)
-    src = nodes.select(F.col("id").alias("src"), F.col("__n").alias("__s"))
-    dst = nodes.select(F.col("id").alias("dst"), F.col("__n").alias("__d"))
-    numbered = edges.select("src", "dst").join(src, "src").join(dst, "dst").select("__s", "__d")
-    both = (
-        numbered.union(numbered.select(F.col("__d").alias("__s"), F.col("__s").alias("__d")))
-        .union(nodes.select(F.col("__n").alias("__s"), F.col("__n").alias("__d")))
-        .distinct()
-        .checkpoint(eager=True)
-    )
-    labels = nodes.select(F.col("__n").alias("node"), F.col("__n").alias("label")).checkpoint(eager=True)
-    ship = _small_enough(labels.count())
-    rounds = 0
-    while rounds < max_rounds:
-        nxt = labels
-        for _ in range(LABEL_ROUNDS_PER_JOB):
-            state = F.broadcast(nxt) if ship else nxt
-            nxt = (
-                state.join(both, state["node"] == both["__s"])
-                .groupBy(F.col("__d").alias("node"))
-                .agg(F.min("label").alias("label"))
+    edges = edges.select("src", "dst").where("src IS NOT NULL AND dst IS NOT NULL").distinct().checkpoint(eager=True)
+    links = edges.where("src != dst").select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
+    links = links.distinct()
+    state = None
+    for _ in range(max_rounds):
+        links = _star(links).checkpoint(eager=True)
+        before, state = state, links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if state == before:
+            return _nodes(edges).join(links.withColumnRenamed("u", "id"), "id", "left").select(
+                "id", F.coalesce("v", "id").alias("component")
             )
-        nxt = nxt.checkpoint(eager=True)
-        rounds += LABEL_ROUNDS_PER_JOB
-        changed = (
-            nxt.join(labels.withColumnRenamed("label", "__prev"), "node")
-            .where(F.col("label") != F.col("__prev"))
-            .take(1)
-        )
-        labels = nxt
-        if not changed:
-            break
-    members = nodes.join(labels, nodes["__n"] == labels["node"]).select("id", "label")
-    names = members.groupBy("label").agg(F.min("id").alias("component"))
-    return members.join(names, "label").select("id", "component")
+    raise RuntimeError(f"components did not settle in {max_rounds} rounds")

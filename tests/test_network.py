@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from ridemart.operators.graph import connected_components, pagerank
 from ridemart.plans import network
 from ridemart.sources.tables import load
 
@@ -68,3 +69,17 @@ def test_components_match_union_find(spark, odd_dir):
     got = {r.station_id: (r.component, r.component_size)
            for r in network.station_clusters(load(spark, odd_dir, "trips")).collect()}
     assert got == expected
+
+
+def test_long_chain_settles_in_few_rounds(spark):
+    chain = spark.range(600).selectExpr("id AS src", "id + 1 AS dst").union(spark.createDataFrame([(9000, 9000)], "src long, dst long"))
+    got = {r.id: r.component for r in connected_components(chain, max_rounds=15).collect()}
+    assert got == {**{i: 0 for i in range(601)}, 9000: 9000}
+
+
+def test_unfinished_results_are_errors(spark):
+    chain = spark.range(600).selectExpr("id AS src", "id + 1 AS dst", "1.0D AS weight")
+    with pytest.raises(RuntimeError):
+        connected_components(chain, max_rounds=2)
+    with pytest.raises(RuntimeError):
+        pagerank(chain, tol=0.0, max_rounds=5)
