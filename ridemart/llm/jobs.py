@@ -12,7 +12,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridemart.llm import curriculum, packing, pseudonyms, quality, simhash
+from ridemart.llm import curriculum, html_text, packing, pseudonyms, quality, simhash, topk
 
 KEY_CONF = "spark.ridemart.pseudonym.key"
 
@@ -57,3 +57,14 @@ def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """The quality score of every document, learned from the labelled ones that are not held out."""
     return quality.quality_scores(_table(spark, base_dir, "documents"), _table(spark, base_dir, "labels"))
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten other embeddings with the largest inner product, for each whose id is divisible by 100."""
+    vectors = topk.whole_numbers(_table(spark, base_dir, "embeddings"))
+    return topk.top_k(vectors.where("id % 100 = 0"), vectors)
+
+
+def main_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.extract(_table(spark, base_dir, "pages"))
