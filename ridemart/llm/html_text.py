@@ -195,7 +195,7 @@ def trained(pages: int = TRAINING_PAGES, seed: int = 1, epochs: int = 5) -> Fiel
     for epoch in range(epochs):
         for known, labels in data:
             if known:
-                out.learn(known, labels, 0.1 / (1 + epoch), 1e-3)
+                out.learn(known, labels, 0.2 / (1 + epoch), 3e-4)
     return out
 
 
