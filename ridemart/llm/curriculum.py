@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ridemart.llm.session import ensure_checkpoint_dir
 
 WORD = r"[^\x20\x09-\x0D]++"
-DOCS_PER_BUCKET = 10_000
+DOCS_PER_BUCKET = 2_000
 # Documents above this share of their source's target come first, so that the cut falls between small ones.
 LARGE = 0.002
 # Schedules by a source's place in code point order, repeating: a general source that fades out, one that
