@@ -9,8 +9,8 @@ Each run loads the landed files that no earlier run committed:
    ``landed_lines`` table;
 3. append the files to the manifest under that load id.
 
-Step 3 is the commit.  Readers only see partitions whose load id is in the
-manifest, so a run that stops between 2 and 3 leaves an invisible partial
+Step 3 is the commit.  Readers see a file's lines only under the one load id
+that the manifest gives it (the smallest, if two runs loaded it at once), so a run that stops between 2 and 3 leaves an invisible partial
 partition and the next run loads those files again under a new id: no
 line is lost or repeated, and each file name loads once.  Good lines form
 the upload table, failed lines the quarantine table.
@@ -57,8 +57,9 @@ def committed_lines(spark: SparkSession, root: str) -> DataFrame:
     lines = storage.read_table(spark, f"{root}/{LINES}")
     if manifest is None or lines is None:
         raise RuntimeError(f"nothing loaded under {root}")
-    committed = manifest.select("load_id").distinct()
-    return lines.join(committed, "load_id", "left_semi").drop("load_id")
+    # two loads at once can both take a file, so one load counts for each
+    committed = manifest.groupBy("file_name").agg(F.min("load_id").alias("load_id"))
+    return lines.join(committed, ["file_name", "load_id"], "left_semi").drop("load_id")
 
 
 def uploads(lines: DataFrame) -> DataFrame:

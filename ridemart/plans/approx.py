@@ -57,18 +57,16 @@ def approx_trip_duration_quantiles(trips: DataFrame) -> DataFrame:
 
 
 def approx_heavy_routes(trips: DataFrame, share: float = 0.005) -> DataFrame:
-    """Routes carrying at least ``share`` of all rides with a known route, with their ride counts.
+    """Routes carrying at least ``share`` of all rides with a known route, with estimated ride counts.
 
-    Route counts are combined map-side in the same pass that counts all
-    rides, so the estimate equals the exact count; the threshold is then a
-    scalar subquery over the (route-bounded) aggregate.
+    One aggregation counts the rides and sketches the most frequent routes. The sketch tracks 10,000
+    routes, which keeps each estimate within 0.05% of all rides, so a cut at three quarters of ``share``
+    misses no route above it and lets none below half of it through (for shares from 0.3% on).
     """
-    routes = (
-        trips.where(F.col("start_station_id").isNotNull() & F.col("end_station_id").isNotNull())
-        .groupBy("start_station_id", "end_station_id")
-        .agg(F.count(F.lit(1)).alias("__rides"))
-    )
-    total = routes.select(F.sum("__rides")).scalar()
-    return routes.where(F.col("__rides") >= total * F.lit(share)).select(
-        "start_station_id", "end_station_id", F.col("__rides").cast("double").alias("rides_estimate")
+    known = trips.where(F.col("start_station_id").isNotNull() & F.col("end_station_id").isNotNull())
+    top = f"approx_top_k(to_json(struct(start_station_id, end_station_id)), {int(2 / share)}, 10000)"
+    found = known.agg(F.expr(top).alias("top"), F.count(F.lit(1)).alias("n")).select("n", F.explode("top").alias("t"))
+    route = F.from_json("t.item", "start_station_id string, end_station_id string").alias("r")
+    return found.where(F.col("t.count") >= F.col("n") * share * 0.75).select(route, "t.count").select(
+        "r.*", F.col("count").cast("double").alias("rides_estimate")
     )

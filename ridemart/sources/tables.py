@@ -43,25 +43,13 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def load(spark: SparkSession, base_dir: str, name: str, schema: StructType | None = None,
-         min_partitions: int | None = None) -> DataFrame:
+def load(spark: SparkSession, base_dir: str, name: str, schema: StructType | None = None) -> DataFrame:
     """Read table ``name`` of the dataset in ``base_dir`` under its declared schema.
 
-    Parquet splits only between row groups, so a table stored as a single
-    file with one row group would scan, parse, write and look up all its
-    rows in one task.  When a scan yields fewer partitions than
-    ``min_partitions`` (default: the cluster's default parallelism), its
-    rows are spread round-robin over that many partitions.  Only tables
-    smaller than that many file splits qualify, so the extra exchange is
-    small; a large table already scans in many partitions and is left as
-    it is.  Column pruning and filters still reach the scan.
+    Rows keep their stored order.  Parquet splits between row groups, so a
+    large table should be stored in row groups of the usual 128 MB.
     """
-    schema = schema or schemas.BY_NAME[name]
-    df = conform(spark.read.parquet(table_path(base_dir, name)), schema)
-    want = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        df = df.repartition(want)
-    return df
+    return conform(spark.read.parquet(table_path(base_dir, name)), schema or schemas.BY_NAME[name])
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, header: bool = False) -> DataFrame:

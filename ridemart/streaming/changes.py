@@ -9,8 +9,8 @@ the riders snapshot and drops removed accounts: the current riders table.
 
 ``start_spend_by_month`` keeps live payment totals per calendar month in
 which a payment id counts once, in its greatest version (by date, amount,
-rider id): ``versions.version_changes`` retracts a version that a later
-delivery outranks, and each micro-batch writes signed partial sums.
+rider id), kept by the same kind of streaming maximum; ``spend_by_month``
+adds up the winners.
 """
 
 from __future__ import annotations
@@ -25,7 +25,6 @@ from ridemart.operators.measures import money
 from ridemart.plans.rider_changes import RIDER_COLUMNS, RIDER_VALUES, base_riders, op_rank
 from ridemart.sources.schemas import PAYMENTS, RIDER_UPDATES
 from ridemart.streaming.common import file_stream, read_batches, write_batch
-from ridemart.streaming.versions import version_changes
 
 
 def _trigger(w, available_now: bool):
@@ -70,36 +69,20 @@ def start_spend_by_month(spark: SparkSession, payments_folder: str, root: str,
                          available_now: bool = True) -> StreamingQuery:
     """Live payments and amounts per calendar month, each payment id once in its greatest version."""
     payments = file_stream(spark, payments_folder, PAYMENTS)
-    changes = version_changes(payments, "payment_id", ["date", "amount", "rider_id"], ["date", "amount"])
-
-    def write(df: DataFrame, batch_id: int) -> None:
-        partial = (
-            df.where(F.col("date").isNotNull())
-            .groupBy(T.month_start("date").alias("month_start"))
-            .agg(
-                F.sum("sign").alias("payments"),
-                F.sum(F.col("sign") * F.col("amount")).alias("amount"),
-                F.sum(F.when(F.col("amount").isNotNull(), F.col("sign"))).alias("paid"),
-            )
-        )
-        write_batch(partial, root, "spend_partials", batch_id)
-
+    winners = payments.groupBy("payment_id").agg(F.max(F.struct("date", "amount", "rider_id")).alias("__w")).select("payment_id", "__w.*")
     w = (
-        changes.writeStream.outputMode("append")
+        winners.writeStream.outputMode("update")
         .option("checkpointLocation", f"{root}/_checkpoints/spend_by_month")
-        .foreachBatch(write)
+        .foreachBatch(lambda df, batch_id: write_batch(df, root, "payment_versions", batch_id))
     )
     return _trigger(w, available_now).start()
 
 
 def spend_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Current totals per calendar month: kept payments and their summed amounts."""
-    partials = read_batches(spark, root, "spend_partials")
-    totals = partials.groupBy("month_start").agg(
-        F.sum("payments").cast("long").alias("payments"),
-        F.sum("amount").alias("__amount"),
-        F.sum("paid").alias("__paid"),
-    )
-    return totals.where(F.col("payments") != 0).select(
-        "month_start", "payments", money(F.when(F.col("__paid") > 0, F.col("__amount"))).alias("amount")
+    versions = read_batches(spark, root, "payment_versions")
+    order = [F.col("date"), F.col("amount"), F.col("rider_id")]
+    latest = greatest_per_key(versions, ["payment_id"], order, ["date", "amount"]).where(F.col("date").isNotNull())
+    return latest.groupBy(T.month_start("date").alias("month_start")).agg(
+        F.count(F.lit(1)).alias("payments"), money(F.sum("amount")).alias("amount")
     )

@@ -1,7 +1,8 @@
 """Shared pieces of the streaming jobs.
 
 Streams read files as they land in a folder (Spark's file source, oldest
-file first, ``max_files`` files per micro-batch).  Sinks that need more
+file first); a micro-batch takes all that is new, or ``max_files`` at most
+if the caller sets a limit.  Sinks that need more
 than append go through ``foreachBatch`` and write each attempt at a
 micro-batch to its own ``batch_id=<n>/attempt=<id>`` folder, then record
 the attempt in a commits table.  When a stopped query restarts, Spark
@@ -24,15 +25,12 @@ from pyspark.sql.types import StructType
 from ridemart import storage
 
 
-def file_stream(spark: SparkSession, folder: str, schema: StructType, max_files: int = 1) -> DataFrame:
-    """Parquet files landing in ``folder`` as a stream, ``max_files`` per micro-batch, oldest first."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", max_files)
-        .option("recursiveFileLookup", "true")
-        .parquet(folder)
-        .select(*[f.name for f in schema.fields])
-    )
+def file_stream(spark: SparkSession, folder: str, schema: StructType, max_files: int | None = None) -> DataFrame:
+    """Parquet files landing in ``folder`` as a stream, oldest first."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    if max_files is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(folder).select(*[f.name for f in schema.fields])
 
 
 def write_batch(df: DataFrame, root: str, table: str, batch_id: int) -> None:

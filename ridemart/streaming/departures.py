@@ -1,28 +1,25 @@
 """Hourly departures per station from streamed uploads, by event time, with a lateness cut-off.
 
-Each micro-batch is one arrival of landed files.  The batch's watermark is
-the latest event time (parsed start) seen in all earlier batches minus the
-allowed lateness (three days); lines whose event time lies before it are
-dropped as late and counted.  The rest are counted per start station and
-hour window.
-
-The watermark is kept explicitly, per batch, in a small ``watermarks``
-table of the query's own: each micro-batch reads the entry of the
-previous batch and writes its own, so a replayed batch sees exactly the
-watermark it saw the first time and rewrites the same partial counts.
-Copies of a line (a file listed twice) arrive together, so they are
-removed inside the micro-batch without keeping state.  The
-rule drops a late line by its own event time (not by the end of its hour
-window), which is why the cut-off is applied here rather than by the
-window aggregation's built-in state eviction.
+All lines received at the same time form one arrival, in however many files
+and micro-batches they come.  A line is late if its event time (parsed
+start) lies more than the allowed lateness (three days) before the latest
+event time of all strictly earlier arrivals; late lines are dropped and
+counted.  The rest are counted per start station and hour window.
+
+Each micro-batch writes what the next one needs to know: the latest event
+time of each arrival of the past day, and one row for all older ones.  A
+replayed batch reads the same entry as the first time and writes the same
+counts.  Copies of a line (a file listed twice) arrive together, so they are
+removed inside the micro-batch without keeping state.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ridemart import storage
 from ridemart.functions import time as T
 from ridemart.sources.landing import check_lines
 from ridemart.sources.schemas import TRIP_LANDING
@@ -31,43 +28,47 @@ from ridemart.streaming.common import file_stream, read_batches, write_batch
 ALLOWED_LATENESS_HOURS = 72
 
 
-def _previous_max(spark: SparkSession, root: str, batch_id: int):
-    marks = read_batches(spark, root, "watermarks")
-    if marks is None:
-        return None
-    return marks.where(F.col("batch_id") < batch_id).agg(F.max("max_event_time")).first()[0]
+RECENT = "INTERVAL 1 DAY"
+MARKS = "received_at timestamp, newest timestamp_ntz"
+
+
+def _earlier_marks(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
+    """(received_at, newest) of the arrivals before this micro-batch, as the previous one left them."""
+    marks = storage.read_table(spark, f"{root}/watermarks/batch_id={batch_id - 1}") if batch_id else None
+    return spark.createDataFrame([], MARKS) if marks is None else marks.select("received_at", "newest")
 
 
 def start_hourly_departures(spark: SparkSession, landing_folder: str, root: str,
                             available_now: bool = True) -> StreamingQuery:
-    """Count departures per (start station, hour) from landed files, one arrival per micro-batch."""
+    """Count departures per (start station, hour) from landed files."""
     good = check_lines(file_stream(spark, landing_folder, TRIP_LANDING)).where(F.col("good"))
     events = good.select(
-        "file_name", "line_no", "start_station_id",
+        "file_name", "line_no", "received_at", "start_station_id",
         T.parse_trip_time("started_at").alias("event_time"),
     ).where(F.col("event_time").isNotNull())
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        previous = _previous_max(spark, root, batch_id)
-        # copies of a line belong to the same arrival, hence to the same micro-batch
         batch = batch.dropDuplicates(["file_name", "line_no"]).cache()
-        if previous is None:
-            kept = batch
-        else:
-            cutoff = F.lit(previous).cast("timestamp_ntz") - F.expr(f"INTERVAL {ALLOWED_LATENESS_HOURS} HOURS")
-            kept = batch.where(F.col("event_time") >= cutoff)
-            late = batch.where(F.col("event_time") < cutoff)
-            write_batch(late.agg(F.count(F.lit(1)).alias("late_rows")), root, "late_rows", batch_id)
+        new = batch.groupBy("received_at").agg(F.max("event_time").alias("newest"))
+        marks = _earlier_marks(spark, root, batch_id).unionByName(new)
+        marks = marks.groupBy("received_at").agg(F.max("newest").alias("newest")).cache()
+        # a row for each arrival of about a day, not for each line
+        earlier = Window.orderBy("received_at").rowsBetween(Window.unboundedPreceding, -1)
+        cutoff = F.max("newest").over(earlier) - F.expr(f"INTERVAL {ALLOWED_LATENESS_HOURS} HOURS")
+        judged = batch.join(marks.select("received_at", cutoff.alias("cutoff")), "received_at")
+        late = F.coalesce(F.col("event_time") < F.col("cutoff"), F.lit(False))
+        write_batch(judged.where(late).agg(F.count(F.lit(1)).alias("late_rows")), root, "late_rows", batch_id)
         counts = (
-            kept.where(F.col("start_station_id").isNotNull())
+            judged.where(~late & F.col("start_station_id").isNotNull())
             .groupBy("start_station_id", F.date_trunc("hour", "event_time").alias("window_start"))
             .agg(F.count(F.lit(1)).alias("departures"))
         )
         write_batch(counts, root, "departure_partials", batch_id)
-        seen = batch.agg(F.max("event_time").alias("m")).first()[0]
-        newest = seen if previous is None or (seen is not None and seen > previous) else previous
-        mark = spark.createDataFrame([(newest,)], "max_event_time timestamp_ntz")
-        write_batch(mark, root, "watermarks", batch_id)
+        last = marks.select(F.max("received_at")).scalar()
+        old = F.col("received_at") < last - F.expr(RECENT)
+        kept = marks.where(old).agg(F.max("received_at").alias("received_at"), F.max("newest").alias("newest"))
+        write_batch(kept.where("received_at IS NOT NULL").unionByName(marks.where(~old)).coalesce(1), root, "watermarks", batch_id)
+        marks.unpersist()
         batch.unpersist()
 
     w = (

@@ -3,7 +3,7 @@
 ``start_trip_ingest`` runs two queries over the landing folder:
 
 * ``quarantine``: failed lines with their reason, appended through Spark's
-  exactly-once file sink;
+  exactly-once file sink, however late their file arrives;
 * ``trip_versions``: a keyed upsert: a streaming ``groupBy(trip_id)`` keeps
   the winning line per trip (latest arrival, then file name, then line
   number) in the state store, and every micro-batch writes the keys it
@@ -11,14 +11,12 @@
   and keeps the greatest version per trip id, which is the trips table.
 
 Repeated lines of a file listed twice cannot change a maximum, so the
-upsert needs no de-duplication; the quarantine drops them with a
-de-duplication bounded by a watermark on the arrival time, so its state
-stays small.
-
-``start_weekday_minutes`` keeps live totals per start weekday over the
-latest version of each trip: ``versions.version_changes`` retracts a
-corrected trip's old version and adds the new one, and each micro-batch
-writes its signed partial sums; ``weekday_minutes`` adds them up.
+upsert needs no de-duplication; the quarantine's copies are collapsed when
+it is read, so neither keeps state for them.
+
+``start_weekday_minutes`` keeps the latest version of each trip in the same
+way, reduced to its weekday and minutes; ``weekday_minutes`` adds them up,
+so a corrected trip counts once, as corrected.
 """
 
 from __future__ import annotations
@@ -32,22 +30,13 @@ from ridemart.operators.dedupe import greatest_per_key
 from ridemart.sources.landing import TRIP_FIELDS, check_lines
 from ridemart.sources.schemas import TRIP_LANDING
 from ridemart.streaming.common import file_stream, read_batches, write_batch
-from ridemart.streaming.versions import version_changes
-
-# How long after a file's arrival a second listing of it can still show up.
-REPEAT_WINDOW = "1 day"
 
 UPLOAD_ORDER = ["received_at", "file_name", "line_no"]
 
 
-def checked_stream(spark: SparkSession, landing_folder: str, drop_repeats: bool = False) -> DataFrame:
-    """Landed lines as a stream, each line checked; optionally with repeated lines removed."""
-    lines = file_stream(spark, landing_folder, TRIP_LANDING)
-    if drop_repeats:
-        lines = lines.withWatermark("received_at", REPEAT_WINDOW).dropDuplicatesWithinWatermark(
-            ["file_name", "line_no"]
-        )
-    return check_lines(lines)
+def checked_stream(spark: SparkSession, landing_folder: str) -> DataFrame:
+    """Landed lines as a stream, each line checked."""
+    return check_lines(file_stream(spark, landing_folder, TRIP_LANDING))
 
 
 def start_trip_ingest(spark: SparkSession, landing_folder: str, root: str,
@@ -59,8 +48,7 @@ def start_trip_ingest(spark: SparkSession, landing_folder: str, root: str,
         return w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
 
     quarantine = trigger(
-        checked_stream(spark, landing_folder, drop_repeats=True)
-        .where(~F.col("good"))
+        checked.where(~F.col("good"))
         .select("file_name", "line_no", "line", "reason", "received_at")
         .writeStream.format("parquet")
         .option("checkpointLocation", f"{root}/_checkpoints/quarantine")
@@ -90,33 +78,21 @@ def current_trips(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Lines the ingest quarantined, as committed by the file sink."""
-    return spark.read.parquet(f"{root}/quarantine")
+    """Lines the ingest quarantined, each once, as committed by the file sink."""
+    return spark.read.parquet(f"{root}/quarantine").dropDuplicates(["file_name", "line_no"])
 
 
 def start_weekday_minutes(spark: SparkSession, landing_folder: str, root: str,
                           available_now: bool = True) -> StreamingQuery:
     """Live rides and minutes per start weekday over the latest version of each uploaded trip."""
     good = checked_stream(spark, landing_folder).where(F.col("good"))
-    parsed = good.select(
-        "trip_id", *UPLOAD_ORDER,
-        T.weekday_name(T.parse_trip_time("started_at")).alias("week_day_name"),
-        T.duration_minutes(T.parse_trip_time("started_at"), T.parse_trip_time("ended_at")).alias("minutes"),
-    )
-    changes = version_changes(parsed, "trip_id", UPLOAD_ORDER, ["week_day_name", "minutes"])
-
-    def write(df: DataFrame, batch_id: int) -> None:
-        partial = df.groupBy("week_day_name").agg(
-            F.sum("sign").alias("rides"),
-            F.sum(F.col("sign") * F.col("minutes")).alias("minutes"),
-            F.sum(F.when(F.col("minutes").isNotNull(), F.col("sign"))).alias("timed_rides"),
-        )
-        write_batch(partial, root, "weekday_partials", batch_id)
-
+    minutes = T.duration_minutes(T.parse_trip_time("started_at"), T.parse_trip_time("ended_at"))
+    version = F.struct(*UPLOAD_ORDER, T.weekday_name(T.parse_trip_time("started_at")).alias("week_day_name"), minutes.alias("minutes"))
+    winners = good.groupBy("trip_id").agg(F.max(version).alias("__w")).select("trip_id", "__w.*")
     w = (
-        changes.writeStream.outputMode("append")
+        winners.writeStream.outputMode("update")
         .option("checkpointLocation", f"{root}/_checkpoints/weekday_minutes")
-        .foreachBatch(write)
+        .foreachBatch(lambda df, batch_id: write_batch(df, root, "weekday_versions", batch_id))
     )
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
     return w.start()
@@ -124,13 +100,9 @@ def start_weekday_minutes(spark: SparkSession, landing_folder: str, root: str,
 
 def weekday_minutes(spark: SparkSession, root: str) -> DataFrame:
     """Current totals: rides and summed minutes per start weekday (null group for unparsed starts)."""
-    partials = read_batches(spark, root, "weekday_partials")
-    totals = partials.groupBy("week_day_name").agg(
-        F.sum("rides").cast("long").alias("rides"),
-        F.sum("minutes").alias("__minutes"),
-        F.sum("timed_rides").alias("__timed"),
-    )
-    return totals.where(F.col("rides") != 0).select(
-        "week_day_name", "rides",
-        F.when(F.col("__timed") > 0, F.col("__minutes")).alias("trip_duration_minutes_sum"),
+    versions = read_batches(spark, root, "weekday_versions")
+    order = [F.col(c) for c in UPLOAD_ORDER]
+    latest = greatest_per_key(versions, ["trip_id"], order, ["week_day_name", "minutes"])
+    return latest.groupBy("week_day_name").agg(
+        F.count(F.lit(1)).alias("rides"), F.sum("minutes").alias("trip_duration_minutes_sum")
     )

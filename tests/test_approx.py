@@ -62,3 +62,8 @@ def test_heavy_routes_bounds(trips):
             assert route not in got
     for route, est in got.items():
         assert abs(est - exact[route]) <= 0.0005 * n
+
+
+def test_heavy_routes_take_one_pass(spark, small_dir):
+    plan = approx.approx_heavy_routes(load(spark, small_dir, "trips"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1

@@ -103,6 +103,16 @@ def test_loading_is_restartable_and_loads_each_file_once(spark, odd_dir, tmp_pat
     assert storage.read_table(spark, f"{root}/{ingestion.MANIFEST}").count() == len(files)
 
 
+def test_a_file_taken_by_two_loads_counts_once(spark, odd_dir, tmp_path):
+    lines, root = load(spark, odd_dir, "trip_landing"), str(tmp_path / "landing")
+    loaded = ingestion.load_landed_files(spark, lines, root).count()
+    # a second load that took the same files at the same time, its manifest written for one of them only
+    landing.checked_lines(lines, keep_skipped=True).withColumn("load_id", F.lit("zz")).write.mode(
+        "append").partitionBy("load_id").parquet(f"{root}/{ingestion.LINES}")
+    lines.select("file_name").limit(1).withColumn("load_id", F.lit("zz")).write.mode("append").parquet(f"{root}/{ingestion.MANIFEST}")
+    assert ingestion.committed_lines(spark, root).count() == loaded
+
+
 def test_merge_keeps_latest_upload_and_is_idempotent(spark, odd_dir):
     trips = load(spark, odd_dir, "trips")
     uploads = landing.good_lines(load(spark, odd_dir, "trip_landing"))

@@ -6,6 +6,7 @@ import io
 import pytest
 
 from ridemart import jobs
+from ridemart.sources.tables import load
 
 PLANNED = [
     "minutes_by_weekday", "minutes_by_start_station", "minutes_by_rider_age", "minutes_by_membership",
@@ -43,3 +44,9 @@ def test_fact_reports_do_not_build_the_wide_fact(spark, tiny_dir):
     # the per-rider aggregates are joined, never the trips with the payments row by row
     plan = plan_text(jobs.rider_minutes_and_spend(spark, tiny_dir))
     assert plan.count("HashAggregate") + plan.count("SortAggregate") >= 4
+
+
+def test_tables_are_read_without_a_shuffle_and_in_stored_order(spark, tiny_dir):
+    rows = load(spark, tiny_dir, "rider_updates")
+    assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
+    assert rows.collect() == spark.read.parquet(f"{tiny_dir}/rider_updates.parquet").select(rows.columns).collect()

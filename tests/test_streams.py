@@ -1,19 +1,23 @@
 """Streaming jobs end where the batch jobs over the same tables end, and restarts change nothing."""
 
+import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
-from _checks.streaming import jobs as S
+from ridemart.streaming import jobs as S
 from helpers import as_bag
 from ridemart.functions import time as T
 from ridemart.plans import ingest, quality, rider_changes
 from ridemart.sources import landing
 from ridemart.sources.tables import load
+from ridemart.streaming import departures, trip_uploads
+from ridemart.streaming.common import run_to_end
 
 
 @pytest.fixture(scope="module")
-def base(data_root):
-    return str(data_root / "odd")
+def base(odd_dir):
+    return odd_dir
 
 
 def test_trip_ingest_keeps_latest_upload(spark, base):
@@ -58,7 +62,7 @@ def test_hourly_departures_follow_the_watermark_rule(spark, base):
     expected, newest = {}, None
     for arrival in sorted(batches):
         rows = batches[arrival]
-        cutoff = None if newest is None else newest - __import__("datetime").timedelta(days=3)
+        cutoff = None if newest is None else newest - datetime.timedelta(days=3)
         for r in rows:
             if cutoff is not None and r.t < cutoff:
                 continue
@@ -68,3 +72,40 @@ def test_hourly_departures_follow_the_watermark_rule(spark, base):
         top = max(r.t for r in rows)
         newest = top if newest is None or top > newest else newest
     assert got == expected
+
+
+LINES = "file_name string, line_no int, line string, received_at timestamp"
+
+
+def land(spark, folder, *rows):
+    """Write made-up landed lines (file, line number, trip id, start, day received) as one more file."""
+    lines = [(f, n, f"{t},classic_bike,{s},{s},A,B,1" if s else "cut short", datetime.datetime(2021, 3, d)) for f, n, t, s, d in rows]
+    spark.createDataFrame(lines, LINES).coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_late_files_are_quarantined_once(spark, tmp_path):
+    folder, root = str(tmp_path / "in"), str(tmp_path / "out")
+    for day in (20, 1, 2):
+        land(spark, folder, (f"f{day}", 1, "x", None, day), (f"f{day}", 1, "x", None, day))
+        for query in trip_uploads.start_trip_ingest(spark, folder, root):
+            run_to_end(query)
+    land(spark, folder, ("f2", 1, "x", None, 2), ("g", 1, "T1", "01/03/2021 10:00", 2))
+    for query in trip_uploads.start_trip_ingest(spark, folder, root):
+        run_to_end(query)
+    got = trip_uploads.quarantine(spark, root).orderBy("file_name").collect()
+    assert [(r.file_name, r.line_no) for r in got] == [("f1", 1), ("f2", 1), ("f20", 1)]
+
+
+@pytest.mark.parametrize("restart", [True, False])
+def test_files_of_one_arrival_do_not_make_each_other_late(spark, tmp_path, restart):
+    folder, root = str(tmp_path / "in"), str(tmp_path / "out")
+    go = lambda: run_to_end(departures.start_hourly_departures(spark, folder, root))
+    land(spark, folder, ("a", 1, "T1", "10/03/2021 10:00", 10))
+    if restart:
+        go()
+    land(spark, folder, ("b", 1, "T2", "08/03/2021 10:00", 10))
+    land(spark, folder, ("c", 1, "T3", "01/03/2021 10:00", 10), ("d", 1, "T4", "07/03/2021 09:59", 11), ("d", 2, "T5", "07/03/2021 10:00", 11))
+    go()
+    got = sorted((r.window_start.day, r.departures) for r in departures.hourly_departures(spark, root).collect())
+    assert got == [(1, 1), (7, 1), (8, 1), (10, 1)]
+    assert departures.late_rows(spark, root) == 1
