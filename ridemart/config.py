@@ -9,6 +9,8 @@ batch.  They matter at scale:
   small (a size-checked broadcast with the shuffle join as the fallback),
   splits skewed join partitions (a station or rider holding a large share
   of trips) and coalesces small shuffle partitions;
+* the number of shuffle partitions follows from the size of the input,
+  where the caller gives it;
 * the advisory partition size and file split size keep tasks near 128 MB
   so they fit executor memory and spill gracefully;
 * the static broadcast threshold stays at Spark's default 10 MB: only
@@ -37,7 +39,19 @@ RECOMMENDED = {
 }
 
 
-def apply(spark: SparkSession, settings: dict[str, str] | None = None) -> None:
-    """Apply the recommended settings (or ``settings``) to a session the caller owns."""
+PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def shuffle_partitions(input_bytes: int) -> int:
+    """Partitions that keep a shuffle of the whole input near 128 MB each.  Adaptive execution merges those that
+    turn out small, but never makes more."""
+    return max(200, -(-input_bytes // PARTITION_BYTES))
+
+
+def apply(spark: SparkSession, settings: dict[str, str] | None = None, input_bytes: int | None = None) -> None:
+    """Apply the recommended settings (or ``settings``) to a session the caller owns.  ``input_bytes``, the size of
+    the tables a job reads, sets the number of shuffle partitions."""
     for key, value in (settings or RECOMMENDED).items():
         spark.conf.set(key, value)
+    if input_bytes is not None:
+        spark.conf.set("spark.sql.shuffle.partitions", str(shuffle_partitions(input_bytes)))

@@ -15,6 +15,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridemart import ingestion, storage
 from ridemart.plans import (
@@ -181,8 +182,11 @@ def rider_minutes_and_spend(spark: SparkSession, base_dir: str, as_of=None) -> D
 def spend_detail(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     """Wide-fact payments beside the account start of the rider whose id equals the payment id."""
     ds = Dataset(spark, base_dir)
-    dims = _dims(ds, as_of)
-    return coded.spend_detail(warehouse.fact_wide(*dims), dims[1], as_of)
+    trips, riders, payments, stations = _dims(ds, as_of)
+    # only payments whose id is also a rider's can appear, so the others go before they meet the trips
+    paired = riders.where("account_start_date IS NOT NULL").select(F.col("rider_id").alias("payment_id"))
+    payments = payments.join(paired, "payment_id", "left_semi")
+    return coded.spend_detail(warehouse.fact_wide(trips, riders, payments, stations), riders, as_of)
 
 
 # ---------------------------------------------------------------------------

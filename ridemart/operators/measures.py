@@ -21,12 +21,6 @@ def ride_stats(df: DataFrame, keys: Sequence[str | Column], minutes: str = "trip
     )
 
 
-def sum_by(df: DataFrame, keys: Sequence[str | Column], measure: str | Column, alias: str) -> DataFrame:
-    """Sum of ``measure`` per group of ``keys`` (nulls skipped, null for an all-null group)."""
-    m = F.col(measure) if isinstance(measure, str) else measure
-    return df.groupBy(*keys).agg(F.sum(m).alias(alias))
-
-
 def money(c: Column, precision: int = 22) -> Column:
     """Cast a money expression to ``decimal(precision, 2)``."""
     return c.cast(f"decimal({precision},2)")

@@ -21,13 +21,10 @@ from pyspark.sql import functions as F
 
 from ridemart.functions.geo import haversine_km, unit_vector
 
-# Grid cell sizes in chord units of the unit sphere (1.0 is about 6,371 km);
+# Grid cell sizes in chord units of the unit sphere (1.0 is about 6,371 km), from 200 m on: spots in dense
+# quarters find their neighbours in small cells, and only remote ones are still open when cells get large;
 # the last one is larger than the sphere's diameter.
-CELL_SIZES = (0.0005, 0.002, 0.008, 0.032, 0.128, 0.512, 2.5)
-
-# Once the still-open spots times all spots is at most this many pairs, they
-# go straight to the exhaustive last grid instead of widening level by level.
-EXHAUSTIVE_PAIRS = 2_000_000
+CELL_SIZES = (0.00003, 0.000125, 0.0005, 0.002, 0.008, 0.032, 0.128, 0.512, 2.5)
 
 _OFFSETS = [(a, b, c) for a in (-1, 0, 1) for b in (-1, 0, 1) for c in (-1, 0, 1)]
 
@@ -77,13 +74,9 @@ def _nearest_other_locations(locations: DataFrame, k: int) -> DataFrame:
     offsets = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.lit(c).alias("c"))
                         for a, b, c in _OFFSETS])
     open_ids = pts.where(F.col("__need") > 0).select("id")
-    total = pts.count()
     results = []
-    levels = list(CELL_SIZES)
-    level = 0
-    while level < len(levels):
-        h = levels[level]
-        last = level == len(levels) - 1
+    for h in CELL_SIZES:
+        last = h == CELL_SIZES[-1]
         grid = _cells(pts, h)
         queries = (
             grid.join(open_ids, "id", "left_semi")
@@ -119,11 +112,8 @@ def _nearest_other_locations(locations: DataFrame, k: int) -> DataFrame:
         closed = ranked.where((F.col("rank") == F.col("__need")) & (F.col("chord") < h * (1 - 1e-9))).select("q_id")
         results.append(ranked.join(closed, "q_id", "left_semi"))
         open_ids = open_ids.join(closed.withColumnRenamed("q_id", "id"), "id", "left_anti").checkpoint(eager=True)
-        remaining = open_ids.count()
-        if remaining == 0:
+        if open_ids.isEmpty():
             break
-        # few open spots left: search them against every spot at once (the exhaustive last grid)
-        level = len(levels) - 1 if remaining * total <= EXHAUSTIVE_PAIRS else level + 1
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)

@@ -79,16 +79,6 @@ def _member_multiplier(dim_payments: DataFrame, dim_riders: DataFrame) -> DataFr
     )
 
 
-def _trips_with_multiplier(dim_trips, dim_riders, dim_payments, dim_stations) -> DataFrame:
-    """Weighted trips with ``__k``: how many fact rows each trips row becomes."""
-    return (
-        _weighted_trips(dim_trips, dim_stations)
-        .join(_member_multiplier(dim_payments, dim_riders).select("__pid", "__mult"),
-              F.col("member_id") == F.col("__pid"), "left")
-        .withColumn("__k", F.col("__s") * F.coalesce(F.col("__mult"), F.lit(1)))
-    )
-
-
 def _per_member_trips(dim_trips: DataFrame, dim_stations: DataFrame) -> DataFrame:
     """Per rider of usable trips: ``__m`` station-weighted minutes and ``__t`` station-weighted trips."""
     return (
@@ -116,10 +106,16 @@ def minutes_by_weekday(dim_trips: DataFrame) -> DataFrame:
 
 def _minutes_by_station(role: str, dim_trips, dim_riders, dim_payments, dim_stations) -> DataFrame:
     col = f"{role}_station_id"
+    per_rider = (
+        _weighted_trips(dim_trips, dim_stations)
+        .groupBy("member_id", col)
+        .agg(F.sum(F.col("trip_duration_minutes") * F.col("__s")).alias("__m"))
+    )
+    mult = _member_multiplier(dim_payments, dim_riders).select("__pid", "__mult")
     return (
-        _trips_with_multiplier(dim_trips, dim_riders, dim_payments, dim_stations)
+        per_rider.join(mult, F.col("member_id") == F.col("__pid"), "left")
         .groupBy(col)
-        .agg(F.sum(F.col("trip_duration_minutes") * F.col("__k")).alias("sum_trip_duration_minutes"))
+        .agg(F.sum(F.col("__m") * F.coalesce(F.col("__mult"), F.lit(1))).alias("sum_trip_duration_minutes"))
         .where(F.col(col).isNotNull())
         .orderBy(F.col("sum_trip_duration_minutes").desc_nulls_last(), F.col(col))
     )

@@ -14,12 +14,6 @@ from pyspark.sql import functions as F
 from ridemart.functions import age as A
 from ridemart.functions import time as T
 
-TRIP_DIM_COLUMNS = [
-    "trip_id", "rideable_type", "started_at", "ended_at", "start_station_id",
-    "end_station_id", "member_id", "trip_duration_minutes", "week_day_number",
-    "week_day_name", "trip_start_date_month",
-]
-
 
 def parsed_trips(trips: DataFrame) -> DataFrame:
     """Trips with wall-clock ``start_ts``/``end_ts`` (``timestamp_ntz``) and their duration.

@@ -19,12 +19,6 @@ from ridemart.functions import time as T
 from ridemart.operators.lookup import consensus
 from ridemart.plans.dimensions import dim_payments, parsed_trips
 
-FACT_TRIP_COLUMNS = [
-    "trip_id", "rideable_type", "started_at", "ended_at", "trip_duration_minutes",
-    "week_day_number", "start_hour", "start_station_id", "end_station_id",
-    "start_station_name", "end_station_name", "member_id", "is_member", "age_at_ride",
-]
-
 
 def station_names(stations: DataFrame) -> DataFrame:
     """One row per station id with the name all its rows agree on (else null)."""

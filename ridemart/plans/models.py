@@ -43,7 +43,8 @@ def rider_habits(riders: DataFrame, trips: DataFrame, payments: DataFrame) -> Da
     minutes = F.when(F.col("trip_duration_minutes").between(0, 1440), F.col("trip_duration_minutes"))
     rides = p.groupBy(F.col("member_id").alias("rider_id")).agg(
         F.count(F.lit(1)).alias("rides"),
-        F.sum(minutes).alias("minutes"),
+        F.sum("trip_duration_minutes").cast("double").alias("minutes"),
+        F.sum(minutes).cast("double").alias("usual_minutes"),
         F.avg(minutes).alias("avg_minutes"),
         F.avg((F.col("end_station_id") == F.col("start_station_id")).cast("double")).alias("round_trip_share"),
         F.avg((F.weekday("start_ts") >= 5).cast("double")).alias("weekend_share"),
@@ -57,11 +58,12 @@ def rider_habits(riders: DataFrame, trips: DataFrame, payments: DataFrame) -> Da
     )
     out = ids.join(rides, "rider_id", "left").join(pays, "rider_id", "left").join(months, "rider_id", "left")
     return out.na.fill(0, ["rides", "payments", "active_months"]).na.fill(
-        0.0, ["minutes", "avg_minutes", "round_trip_share", "weekend_share", "electric_share", "amount"]
+        0.0, ["minutes", "usual_minutes", "avg_minutes", "round_trip_share", "weekend_share", "electric_share", "amount"]
     )
 
 
-HABIT_FEATURES = ["rides", "minutes", "avg_minutes", "round_trip_share", "weekend_share", "electric_share",
+# usual_minutes leaves out rides over a day and negative ones, which say more about docks than about riders
+HABIT_FEATURES = ["rides", "usual_minutes", "avg_minutes", "round_trip_share", "weekend_share", "electric_share",
                   "payments", "amount", "active_months"]
 
 
@@ -189,10 +191,11 @@ def trip_duration_model(trips: DataFrame, stations: DataFrame, riders: DataFrame
     Returns (model, frame, test): the fitted pipeline, the feature frame of
     every trip and the held-out trips (not used in fitting).
     """
-    frame = _duration_frame(trips, stations, riders)
+    # fitting passes over the features many times and scoring once more: join them up only once
+    frame = _duration_frame(trips, stations, riders).checkpoint(eager=True)
     labelled = frame.where(F.col("__usable") & F.col("trip_duration_minutes").between(1, 1440))
-    train, test = labelled.randomSplit([train_share, 1 - train_share], seed=SEED)
-    train = train.cache()
+    chosen = F.pmod(F.xxhash64("trip_id", F.lit(SEED)), F.lit(1000)) < int(train_share * 1000)
+    train, test = labelled.where(chosen), labelled.where(~chosen)
     pipeline = Pipeline(stages=[
         StringIndexer(inputCol="bike_type", outputCol="__bike", handleInvalid="keep"),
         OneHotEncoder(inputCols=["__bike"], outputCols=["__bike_vec"]),

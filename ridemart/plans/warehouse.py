@@ -18,11 +18,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-FACT_COLUMNS = [
-    "trip_id", "start_station_id", "end_station_id", "member_id", "rider_id",
-    "trip_duration_minutes", "age", "payment_id", "amount",
-]
-
 
 def usable_trips(dim_trips: DataFrame) -> DataFrame:
     """Trips that can enter the fact: trip id, rider and both station ids present."""

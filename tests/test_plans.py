@@ -5,7 +5,7 @@ import io
 
 import pytest
 
-from ridemart import jobs
+from ridemart import config, jobs
 from ridemart.sources.tables import load
 
 PLANNED = [
@@ -40,10 +40,15 @@ def test_scan_reads_only_needed_columns_and_pushes_filters(spark, tiny_dir):
     assert "[codegen id : " in plan
 
 
-def test_fact_reports_do_not_build_the_wide_fact(spark, tiny_dir):
-    # the per-rider aggregates are joined, never the trips with the payments row by row
-    plan = plan_text(jobs.rider_minutes_and_spend(spark, tiny_dir))
-    assert plan.count("HashAggregate") + plan.count("SortAggregate") >= 4
+def test_station_reports_aggregate_trips_before_joining_riders(spark, tiny_dir):
+    plan = jobs.minutes_by_start_station(spark, tiny_dir)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    first_join = next(i for i, line in enumerate(plan) if "Join LeftOuter" in line)
+    below = plan[first_join + 1:]
+    assert next(line for line in below if "Aggregate" in line or "Relation" in line).count("Aggregate [member_id") == 1
+
+
+def test_shuffle_partitions_follow_the_input():
+    assert config.shuffle_partitions(1) == 200 and config.shuffle_partitions(100 * 10**12) == 745_059
 
 
 def test_tables_are_read_without_a_shuffle_and_in_stored_order(spark, tiny_dir):
