@@ -46,7 +46,7 @@ def packed_documents(spark: SparkSession, base_dir: str, tokenizer: str | None =
 
 def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """How much of each document a curriculum over all sources takes, and at which points of training."""
-    return curriculum.mix(_table(spark, base_dir, "documents")).orderBy(F.get("positions", F.lit(0)).asc_nulls_last())
+    return curriculum.mix(_table(spark, base_dir, "documents")).orderBy(F.get("positions", F.lit(0)).asc_nulls_last(), "doc_id")
 
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
