@@ -404,6 +404,22 @@ def station_daily_flow(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.station_daily_flow(Dataset(spark, base_dir).trips)
 
 
+def station_rebalancing_need(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running surplus or shortage of bikes per station and day, to size bike moves."""
+    return analytics.station_rebalancing_need(Dataset(spark, base_dir).trips)
+
+
+def account_growth_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rider accounts opened, closed and open at the end of each month."""
+    return analytics.account_growth_monthly(Dataset(spark, base_dir).riders)
+
+
+def rider_history_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each trip with the rider account as it was when the trip started."""
+    ds = Dataset(spark, base_dir)
+    return rider_changes.rider_history_as_of(ds.trips, ds.riders, ds.rider_updates)
+
+
 def top_routes(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten most ridden routes of each calendar month."""
     return analytics.top_routes(Dataset(spark, base_dir).trips)

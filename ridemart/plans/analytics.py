@@ -20,6 +20,7 @@ from ridemart.operators.measures import money
 from ridemart.operators.sequence import sequence_within_key
 from ridemart.operators.spatial import k_nearest
 from ridemart.plans.dimensions import dim_riders, parsed_trips
+from ridemart.plans.rider_changes import base_riders
 from ridemart.plans.rider_changes import RIDER_COLUMNS
 
 
@@ -153,6 +154,37 @@ def station_daily_flow(trips: DataFrame) -> DataFrame:
     )
 
 
+def station_rebalancing_need(trips: DataFrame) -> DataFrame:
+    """Bikes a station has gained or lost since its first day, per station and day."""
+    so_far = Window.partitionBy("station_id").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    return station_daily_flow(trips).select(
+        "station_id", "date", "net_flow", F.sum("net_flow").over(so_far).alias("cumulative_net_flow")
+    )
+
+
+def account_growth_monthly(riders: DataFrame) -> DataFrame:
+    """Rider accounts opened, closed and open at the end of each calendar month, empty months included.
+
+    An account leaves the open ones in the month it ends, or at once if it ends before it starts.
+    """
+    start, end = F.col("account_start_date"), F.col("account_end_date")
+    event = lambda day, *counts: F.struct(T.month_start(day).alias("month_start"), *[F.lit(c).alias(n) for n, c in zip(("o", "c", "d"), counts)])
+    events = F.array(event(start, 1, 0, 1), event(end, 0, 1, 0), event(F.when(end.isNotNull(), F.greatest(start, end)), 0, 0, -1))
+    months = (
+        base_riders(riders).where(start.isNotNull())
+        .select(F.explode(events).alias("e")).select("e.*").where("month_start IS NOT NULL")
+        .groupBy("month_start").agg(F.sum("o").alias("o"), F.sum("c").alias("c"), F.sum("d").alias("d"))
+    )
+    every = months.agg(F.min("month_start").alias("a"), F.max("month_start").alias("b")).where("a IS NOT NULL").select(
+        F.explode(F.sequence("a", "b", F.expr("INTERVAL 1 MONTH"))).alias("month_start")
+    )
+    so_far = Window.orderBy("month_start").rowsBetween(Window.unboundedPreceding, 0)  # a row for each month
+    count = lambda c: F.coalesce(F.col(c), F.lit(0))
+    return every.join(months, "month_start", "left").select(
+        "month_start", count("o").alias("opened"), count("c").alias("closed"), F.sum(count("d")).over(so_far).alias("open_accounts")
+    )
+
+
 def top_routes(trips: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` most ridden routes of each calendar month (ties by start, then end id)."""
     routes = (

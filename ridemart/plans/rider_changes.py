@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ridemart.operators.dedupe import greatest_per_key
 from ridemart.operators.sequence import sequence_within_key
+from ridemart.plans.dimensions import dim_trips
 from ridemart.sources.schemas import RIDERS
 
 RIDER_COLUMNS = [f.name for f in RIDERS.fields]
@@ -82,3 +83,19 @@ def rider_history(riders: DataFrame, changes: DataFrame) -> DataFrame:
             F.col("valid_to").isNull().alias("is_current"),
         )
     )
+
+
+def rider_history_as_of(trips: DataFrame, riders: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each trip with the version of its rider's account that was valid when it started.
+
+    Versions of a rider never overlap, so a trip keeps one row; the version's columns are null where none was
+    valid, the rider is unknown or the start does not parse.
+    """
+    started = dim_trips(trips).select("trip_id", "member_id", "started_at")
+    valid = (
+        (F.col("member_id") == F.col("rider_id"))
+        & (F.col("valid_from").isNull() | (F.col("valid_from") <= F.col("started_at")))
+        & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("started_at")))
+        & F.col("started_at").isNotNull()
+    )
+    return started.join(rider_history(riders, changes).drop("is_current"), valid, "left")
