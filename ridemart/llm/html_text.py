@@ -20,7 +20,6 @@ from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ridemart.llm.html_samples import Maker
 
