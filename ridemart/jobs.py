@@ -30,6 +30,8 @@ from ridemart.plans import (
     network,
     quality,
     rider_changes,
+    trip_spend,
+    usage,
     warehouse,
 )
 from ridemart.sources.tables import Dataset
@@ -107,12 +109,16 @@ def warehouse_build_csv(spark: SparkSession, csv_dir: str, as_of=None, narrow: b
     return _build_star(spark, csv_dir, dims, view_prefix)
 
 
+def _write_all(spark: SparkSession, base_dir: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write tables that do not depend on each other, as concurrent Spark jobs."""
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        futures = {name: pool.submit(_write_dim, spark, base_dir, name, df) for name, df in tables.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
 def _build_star(spark: SparkSession, base_dir: str, dims, view_prefix: str) -> DataFrame:
-    """Write the four dimensions (as concurrent Spark jobs: they are independent), then the fact."""
-    names = ("dim_trips", "dim_riders", "dim_payments", "dim_stations")
-    with ThreadPoolExecutor(max_workers=len(names)) as pool:
-        futures = {name: pool.submit(_write_dim, spark, base_dir, name, df) for name, df in zip(names, dims)}
-        built = {name: futures[name].result() for name in names}
+    """Write the four dimensions, then the fact."""
+    built = _write_all(spark, base_dir, dict(zip(("dim_trips", "dim_riders", "dim_payments", "dim_stations"), dims)))
     fact = warehouse.fact_wide(built["dim_trips"], built["dim_riders"], built["dim_payments"], built["dim_stations"])
     built["fact_table"] = _write_dim(spark, base_dir, "fact_table", fact)
     for name, df in built.items():
@@ -361,10 +367,68 @@ def merge_trip_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
     return _write_dim(spark, base_dir, "trips_merged", merged)
 
 
+def warehouse_refresh(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Take in new trip files, rider changes and payments, and write all dimensions and facts anew; returns the trip fact.
+
+    Each landed file is loaded once.  The tables follow from what has been delivered and not from when, so a run
+    without new input writes the same rows, and a stopped run is made good by the next.  Trips carry their rider's
+    membership and age as of the ride.
+    """
+    ds = Dataset(spark, base_dir)
+    sources = _write_all(spark, base_dir, {
+        "trips_merged": ingest.merge_trip_uploads(ds.trips, ingestion.uploads(_landed(spark, base_dir))),
+        "riders_current": rider_changes.merge_rider_changes(ds.riders, ds.rider_updates),
+        "rider_history": rider_changes.rider_history(ds.riders, ds.rider_updates),
+        "payments_deduplicated": quality.dedupe_payments(ds.payments),
+    })
+    trips, riders, history, payments = sources.values()
+    return _write_all(spark, base_dir, {
+        "dim_trips": dimensions.dim_trips(trips),
+        "dim_riders": dimensions.dim_riders(riders, as_of),
+        "dim_payments": dimensions.dim_payments(payments),
+        "dim_stations": dimensions.dim_stations(ds.stations),
+        "fact_payments": facts.fact_payments(payments, riders),
+        "fact_trips": facts.fact_trips_as_of(trips, ds.stations, history),
+    })["fact_trips"]
+
+
+# ---------------------------------------------------------------------------
+# Money paid for trips
+
+
+def fact_trip_spend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write and return the trip spend fact: each trip's minutes and the money paid for it."""
+    ds = Dataset(spark, base_dir)
+    fact = trip_spend.fact_trip_spend(ds.trips, ds.trip_payments, ds.payments, ds.riders)
+    return _write_dim(spark, base_dir, "fact_trip_spend", fact)
+
+
+def spend_by_start_station(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Money earned by the rides from each start station, beside their number and minutes."""
+    ds = Dataset(spark, base_dir)
+    return trip_spend.spend_by_start_station(ds.trips, ds.trip_payments, ds.payments)
+
+
+def payment_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each payment against the trips it covers: money not accounted for, unknown trips, trips of other riders."""
+    ds = Dataset(spark, base_dir)
+    return trip_spend.payment_reconciliation(ds.payments, ds.trip_payments, ds.trips)
+
+
 # ---------------------------------------------------------------------------
 # Operational analytics
 
 
+def overlapping_trips(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of trips in which one rider account rode two bikes at once."""
+    return usage.overlapping_trips(Dataset(spark, base_dir).trips)
+
+
+def peak_bikes_in_use(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The greatest number of bikes in use at the same time on each day, and when."""
+    return usage.peak_bikes_in_use(Dataset(spark, base_dir).trips)
+
+
 def rider_age_histogram(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     """Riders' current ages in ten equal-width bins."""
     return analytics.rider_age_histogram(spark, Dataset(spark, base_dir).riders, as_of)

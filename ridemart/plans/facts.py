@@ -18,6 +18,7 @@ from ridemart.functions import age as A
 from ridemart.functions import time as T
 from ridemart.operators.lookup import consensus
 from ridemart.plans.dimensions import dim_payments, parsed_trips
+from ridemart.plans.rider_changes import valid_version
 
 
 def station_names(stations: DataFrame) -> DataFrame:
@@ -30,20 +31,20 @@ def rider_profile(riders: DataFrame, fields=("is_member", "birthday_date", "acco
     return consensus(riders, "rider_id", list(fields))
 
 
-def fact_trips(trips: DataFrame, stations: DataFrame, riders: DataFrame) -> DataFrame:
-    """One row per trips row with calendar parts, station names, membership and age at the ride."""
+def with_station_names(trips: DataFrame, stations: DataFrame) -> DataFrame:
+    """Trips with parsed times and the names of both their stations."""
     names = station_names(stations)
     start_names = names.select(F.col("station_id").alias("__s_id"), F.col("name").alias("start_station_name"))
     end_names = names.select(F.col("station_id").alias("__e_id"), F.col("name").alias("end_station_name"))
-    profile = rider_profile(riders, ("is_member", "birthday_date")).select(
-        F.col("rider_id").alias("__r_id"), "is_member", F.col("birthday_date").alias("__birthday")
-    )
-    joined = (
+    return (
         parsed_trips(trips)
         .join(start_names, F.col("start_station_id") == F.col("__s_id"), "left")
         .join(end_names, F.col("end_station_id") == F.col("__e_id"), "left")
-        .join(profile, F.col("member_id") == F.col("__r_id"), "left")
     )
+
+
+def trip_fact_columns(joined: DataFrame) -> DataFrame:
+    """The trip fact from named trips that carry their rider's ``is_member`` and ``__birthday``."""
     return joined.select(
         "trip_id",
         "rideable_type",
@@ -62,6 +63,23 @@ def fact_trips(trips: DataFrame, stations: DataFrame, riders: DataFrame) -> Data
     )
 
 
+def fact_trips(trips: DataFrame, stations: DataFrame, riders: DataFrame) -> DataFrame:
+    """One row per trips row with calendar parts, station names, membership and age at the ride."""
+    profile = rider_profile(riders, ("is_member", "birthday_date")).select(
+        F.col("rider_id").alias("__r_id"), "is_member", F.col("birthday_date").alias("__birthday")
+    )
+    return trip_fact_columns(
+        with_station_names(trips, stations).join(profile, F.col("member_id") == F.col("__r_id"), "left")
+    )
+
+
+def fact_trips_as_of(trips: DataFrame, stations: DataFrame, history: DataFrame) -> DataFrame:
+    """The trip fact with membership and birthday from the account version that was valid when the trip started."""
+    started = with_station_names(trips, stations).withColumn("__at", T.as_timestamp("start_ts"))
+    versions = history.select("rider_id", "valid_from", "valid_to", "is_member", F.col("birthday_date").alias("__birthday"))
+    return trip_fact_columns(started.join(versions, valid_version(F.col("member_id"), F.col("__at")), "left"))
+
+
 def fact_payments(payments: DataFrame, riders: DataFrame) -> DataFrame:
     """One row per payments row with calendar parts, membership and age at account start."""
     profile = rider_profile(riders).select(

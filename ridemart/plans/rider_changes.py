@@ -12,7 +12,7 @@ map-side before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridemart.operators.dedupe import greatest_per_key
@@ -85,6 +85,16 @@ def rider_history(riders: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def valid_version(rider: Column, at: Column) -> Column:
+    """Whether a version of the rider history belongs to ``rider`` and was valid at ``at``.  At most one was."""
+    return (
+        (rider == F.col("rider_id"))
+        & (F.col("valid_from").isNull() | (F.col("valid_from") <= at))
+        & (F.col("valid_to").isNull() | (F.col("valid_to") > at))
+        & at.isNotNull()
+    )
+
+
 def rider_history_as_of(trips: DataFrame, riders: DataFrame, changes: DataFrame) -> DataFrame:
     """Each trip with the version of its rider's account that was valid when it started.
 
@@ -92,10 +102,5 @@ def rider_history_as_of(trips: DataFrame, riders: DataFrame, changes: DataFrame)
     valid, the rider is unknown or the start does not parse.
     """
     started = dim_trips(trips).select("trip_id", "member_id", "started_at")
-    valid = (
-        (F.col("member_id") == F.col("rider_id"))
-        & (F.col("valid_from").isNull() | (F.col("valid_from") <= F.col("started_at")))
-        & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("started_at")))
-        & F.col("started_at").isNotNull()
-    )
+    valid = valid_version(F.col("member_id"), F.col("started_at"))
     return started.join(rider_history(riders, changes).drop("is_current"), valid, "left")

@@ -65,6 +65,14 @@ PAYMENTS = StructType(
     ]
 )
 
+TRIP_PAYMENTS = StructType(
+    [
+        StructField("trip_id", StringType(), True),
+        StructField("payment_id", LongType(), True),
+        StructField("amount", DecimalType(12, 2), True),
+    ]
+)
+
 TRIP_LANDING = StructType(
     [
         StructField("file_name", StringType(), True),
@@ -122,6 +130,7 @@ BY_NAME = {
     "trips": TRIPS,
     "riders": RIDERS,
     "payments": PAYMENTS,
+    "trip_payments": TRIP_PAYMENTS,
     "trip_landing": TRIP_LANDING,
     "rider_updates": RIDER_UPDATES,
 }

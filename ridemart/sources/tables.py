@@ -68,7 +68,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, header: bool =
 
 
 class Dataset:
-    """The six tables of one dataset folder, loaded lazily on first use."""
+    """The tables of one dataset folder, loaded lazily on first use; ``NAMES`` are the feeds that are profiled."""
 
     NAMES = ("stations", "trips", "trip_landing", "riders", "rider_updates", "payments")
 
@@ -78,7 +78,7 @@ class Dataset:
         self._cache: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name not in Dataset.NAMES:
+        if name not in schemas.BY_NAME:
             raise AttributeError(name)
         if name not in self._cache:
             self._cache[name] = load(self.spark, self.base_dir, name)

@@ -26,6 +26,14 @@ def stream_trip_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return trip_uploads.current_trips(spark, root)
 
 
+def stream_quarantine_by_reason(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Live counts of quarantined trip lines per file and reason, to spot broken deliveries."""
+    root = _root(spark, base_dir, "trip_ingest")
+    run_to_end(trip_uploads.start_quarantine(spark, table_path(base_dir, "trip_landing"), root))
+    run_to_end(trip_uploads.start_quarantine_counts(spark, root))
+    return trip_uploads.quarantine_by_reason(spark, root)
+
+
 def stream_minutes_by_weekday(spark: SparkSession, base_dir: str) -> DataFrame:
     """Live ride minutes by start weekday over the latest version of each uploaded trip."""
     root = _root(spark, base_dir, "weekday_minutes")

@@ -14,6 +14,8 @@ Repeated lines of a file listed twice cannot change a maximum, so the
 upsert needs no de-duplication; the quarantine's copies are collapsed when
 it is read, so neither keeps state for them.
 
+``start_quarantine_counts`` follows the quarantine table and counts its lines per file and reason.
+
 ``start_weekday_minutes`` keeps the latest version of each trip in the same
 way, reduced to its weekday and minutes; ``weekday_minutes`` adds them up,
 so a corrected trip counts once, as corrected.
@@ -23,7 +25,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ridemart.functions import time as T
 from ridemart.operators.dedupe import greatest_per_key
@@ -32,6 +35,10 @@ from ridemart.sources.schemas import TRIP_LANDING
 from ridemart.streaming.common import file_stream, read_batches, write_batch
 
 UPLOAD_ORDER = ["received_at", "file_name", "line_no"]
+_LANDED = {f.name: f for f in TRIP_LANDING.fields}
+QUARANTINE = StructType(
+    [_LANDED["file_name"], _LANDED["line_no"], _LANDED["line"], StructField("reason", StringType()), _LANDED["received_at"]]
+)
 
 
 def checked_stream(spark: SparkSession, landing_folder: str) -> DataFrame:
@@ -39,35 +46,38 @@ def checked_stream(spark: SparkSession, landing_folder: str) -> DataFrame:
     return check_lines(file_stream(spark, landing_folder, TRIP_LANDING))
 
 
-def start_trip_ingest(spark: SparkSession, landing_folder: str, root: str,
-                      available_now: bool = True) -> list[StreamingQuery]:
-    """Start the quarantine and keyed-upsert queries; state and progress live under ``root``."""
-    checked = checked_stream(spark, landing_folder)
+def _trigger(writer: DataStreamWriter, available_now: bool) -> DataStreamWriter:
+    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
 
-    def trigger(w):
-        return w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
 
-    quarantine = trigger(
-        checked.where(~F.col("good"))
-        .select("file_name", "line_no", "line", "reason", "received_at")
-        .writeStream.format("parquet")
+def start_quarantine(spark: SparkSession, landing_folder: str, root: str, available_now: bool = True) -> StreamingQuery:
+    """Start the query that keeps failed lines with their reason."""
+    failed = checked_stream(spark, landing_folder).where(~F.col("good")).select(*[f.name for f in QUARANTINE.fields])
+    return _trigger(
+        failed.writeStream.format("parquet")
         .option("checkpointLocation", f"{root}/_checkpoints/quarantine")
         .option("path", f"{root}/quarantine")
-        .outputMode("append")
+        .outputMode("append"),
+        available_now,
     ).start()
 
+
+def start_trip_ingest(spark: SparkSession, landing_folder: str, root: str,
+                      available_now: bool = True) -> list[StreamingQuery]:
+    """Start the quarantine and keyed-upsert queries; state and progress live under ``root``."""
     winners = (
-        checked.where(F.col("good"))
+        checked_stream(spark, landing_folder).where(F.col("good"))
         .groupBy("trip_id")
         .agg(F.max(F.struct(*UPLOAD_ORDER, *[c for c in TRIP_FIELDS if c != "trip_id"])).alias("__w"))
         .select("trip_id", "__w.*")
     )
-    upserts = trigger(
+    upserts = _trigger(
         winners.writeStream.outputMode("update")
         .option("checkpointLocation", f"{root}/_checkpoints/trip_versions")
-        .foreachBatch(lambda df, batch_id: write_batch(df, root, "trip_versions", batch_id))
-    ).start()
-    return [quarantine, upserts]
+        .foreachBatch(lambda df, batch_id: write_batch(df, root, "trip_versions", batch_id)),
+        available_now,
+    )
+    return [start_quarantine(spark, landing_folder, root, available_now), upserts.start()]
 
 
 def current_trips(spark: SparkSession, root: str) -> DataFrame:
@@ -82,6 +92,30 @@ def quarantine(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/quarantine").dropDuplicates(["file_name", "line_no"])
 
 
+def start_quarantine_counts(spark: SparkSession, root: str, available_now: bool = True) -> StreamingQuery:
+    """Count the lines that the ingest under ``root`` quarantines, each file's line once however often it arrives.
+
+    The quarantine table is itself read as a stream.  Every micro-batch writes the counts of the lines it sees for
+    the first time; ``quarantine_by_reason`` adds them up.
+    """
+    lines = file_stream(spark, f"{root}/quarantine", QUARANTINE).dropDuplicates(["file_name", "line_no"])
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy("file_name", "reason").agg(F.count(F.lit(1)).alias("lines"))
+        write_batch(counts, root, "quarantine_counts", batch_id)
+
+    w = lines.writeStream.option("checkpointLocation", f"{root}/_checkpoints/quarantine_counts").foreachBatch(count)
+    return _trigger(w, available_now).start()
+
+
+def quarantine_by_reason(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantined lines so far per file and reason."""
+    counts = read_batches(spark, root, "quarantine_counts")
+    if counts is None:
+        return spark.createDataFrame([], "file_name string, reason string, lines long")
+    return counts.groupBy("file_name", "reason").agg(F.sum("lines").alias("lines"))
+
+
 def start_weekday_minutes(spark: SparkSession, landing_folder: str, root: str,
                           available_now: bool = True) -> StreamingQuery:
     """Live rides and minutes per start weekday over the latest version of each uploaded trip."""
@@ -94,8 +128,7 @@ def start_weekday_minutes(spark: SparkSession, landing_folder: str, root: str,
         .option("checkpointLocation", f"{root}/_checkpoints/weekday_minutes")
         .foreachBatch(lambda df, batch_id: write_batch(df, root, "weekday_versions", batch_id))
     )
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
-    return w.start()
+    return _trigger(w, available_now).start()
 
 
 def weekday_minutes(spark: SparkSession, root: str) -> DataFrame:

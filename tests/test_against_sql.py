@@ -15,7 +15,7 @@ from helpers import as_bag
 from ridemart import jobs
 
 SQL_DIR = Path(jobs.__file__).resolve().parent / "plans" / "sql"
-TABLES = ["stations", "trips", "trip_landing", "riders", "rider_updates", "payments"]
+TABLES = ["stations", "trips", "trip_landing", "riders", "rider_updates", "payments", "trip_payments"]
 NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
 
@@ -36,7 +36,8 @@ def test_job_matches_sql_on_odd_rows(spark, odd_dir, name):
 
 
 @pytest.mark.parametrize("name", ["warehouse_build", "minutes_by_membership", "spend_by_rider_month",
-                                  "rider_minutes_and_spend", "fact_trips", "dedupe_trips", "rider_history"])
+                                  "rider_minutes_and_spend", "fact_trips", "dedupe_trips", "rider_history",
+                                  "overlapping_trips", "peak_bikes_in_use", "payment_reconciliation"])
 def test_job_matches_sql_at_small_scale(spark, small_dir, name):
     df = getattr(jobs, name)(spark, small_dir)
     cols, expected = duck(small_dir, (SQL_DIR / f"{name}.sql").read_text())

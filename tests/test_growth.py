@@ -4,6 +4,7 @@ import calendar
 import datetime
 from collections import Counter, defaultdict
 
+from helpers import as_bag
 from ridemart import jobs
 
 
@@ -46,3 +47,21 @@ def test_trips_meet_the_account_valid_at_their_start(spark, odd_dir):
         at = r.started_at
         fits = [v for v in versions[r.member_id] if at and (v.valid_from or datetime.datetime.min) <= at < (v.valid_to or datetime.datetime.max)]
         assert [(v.rider_id, v.address, v.valid_from) for v in fits] == ([] if r.rider_id is None else [(r.rider_id, r.address, r.valid_from)])
+
+
+def test_refreshed_fact_takes_riders_as_of_the_ride_and_settles(spark, odd_dir):
+    fact = jobs.warehouse_refresh(spark, odd_dir)
+    again = jobs.warehouse_refresh(spark, odd_dir)
+    assert as_bag(fact.collect()) == as_bag(again.collect())
+    merged = {r.trip_id: r for r in jobs.merge_trip_uploads(spark, odd_dir).collect()}
+    versions = defaultdict(list)
+    for r in jobs.rider_history(spark, odd_dir).collect():
+        versions[r.rider_id].append(r)
+    rows = fact.collect()
+    assert sorted(r.trip_id for r in rows) == sorted(merged)
+    for r in rows:
+        at = r.started_at
+        fits = [v for v in versions[r.member_id] if at and (v.valid_from or datetime.datetime.min) <= at < (v.valid_to or datetime.datetime.max)]
+        assert r.is_member == (fits[0].is_member if fits else None)
+        assert (r.member_id, r.start_station_id) == (merged[r.trip_id].member_id, merged[r.trip_id].start_station_id)
+        assert fits or r.age_at_ride is None

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ridemart.streaming import jobs as S
 from helpers import as_bag
+from ridemart import jobs
 from ridemart.functions import time as T
 from ridemart.plans import ingest, quality, rider_changes
 from ridemart.sources import landing
@@ -83,6 +84,22 @@ def land(spark, folder, *rows):
     spark.createDataFrame(lines, LINES).coalesce(1).write.mode("append").parquet(folder)
 
 
+def test_quarantine_counts_equal_the_batch_table(spark, base):
+    expected = jobs.trip_line_quarantine(spark, base).groupBy("file_name", "reason").count()
+    for _ in range(2):
+        assert as_bag(S.stream_quarantine_by_reason(spark, base).collect()) == as_bag(expected.collect())
+
+
+def test_quarantined_lines_count_once_across_restarts(spark, tmp_path):
+    folder, root = str(tmp_path / "in"), str(tmp_path / "out")
+    for day, lines in ((20, 2), (1, 1), (1, 3)):
+        land(spark, folder, *[(f"f{day}", n, "x", None, day) for n in range(lines)], ("good", 1, "T1", "01/03/2021 10:00", 2))
+        run_to_end(trip_uploads.start_quarantine(spark, folder, root))
+        run_to_end(trip_uploads.start_quarantine_counts(spark, root))
+    got = trip_uploads.quarantine_by_reason(spark, root).orderBy("file_name").collect()
+    assert [tuple(r) for r in got] == [("f1", "field_count", 3), ("f20", "field_count", 2)]
+
+
 def test_late_files_are_quarantined_once(spark, tmp_path):
     folder, root = str(tmp_path / "in"), str(tmp_path / "out")
     for day in (20, 1, 2):
