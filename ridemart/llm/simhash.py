@@ -169,8 +169,14 @@ def _link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def near_links(fps: DataFrame) -> DataFrame:
     """(src, dst): links that join all distinct fingerprints ``fp`` within three bits of each other, directly
-    or through others."""
-    met = _variants(fps.select("fp").distinct()).repartition("key").sortWithinPartitions("key")
+    or through others.
+
+    Distinct fingerprints are a small table until each becomes its variants.  Adaptive execution would gather them
+    in a few tasks, so they are dealt out once more, by another hash and over a fixed number of partitions.
+    """
+    partitions = int(fps.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = fps.select("fp").distinct().repartition(partitions, F.xxhash64("fp"))
+    met = _variants(distinct).repartition("key").sortWithinPartitions("key")
     return met.mapInArrow(_link, "src long, dst long")
 
 
