@@ -27,38 +27,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridemart.functions import age as A
+from ridemart.functions import time as T
 from ridemart.functions.geo import haversine_km
 from ridemart.operators.lookup import consensus
 from ridemart.plans.analytics import station_coordinates
-from ridemart.plans.asked import rider_month_activity
 from ridemart.plans.dimensions import parsed_trips
 
 SEED = 42
 
 
 def rider_habits(riders: DataFrame, trips: DataFrame, payments: DataFrame) -> DataFrame:
-    """One row per rider id of ``riders`` with ride and spend habits (zeros when inactive)."""
+    """One row per rider id of ``riders`` with ride and spend habits (zeros when inactive).
+
+    Trips and payments are each summed once, per rider and month; all habits follow from these sums.
+    """
     ids = riders.where(F.col("rider_id").isNotNull()).select("rider_id").distinct()
-    p = parsed_trips(trips).where(F.col("member_id").isNotNull())
     minutes = F.when(F.col("trip_duration_minutes").between(0, 1440), F.col("trip_duration_minutes"))
-    rides = p.groupBy(F.col("member_id").alias("rider_id")).agg(
-        F.count(F.lit(1)).alias("rides"),
-        F.sum("trip_duration_minutes").cast("double").alias("minutes"),
-        F.sum(minutes).cast("double").alias("usual_minutes"),
-        F.avg(minutes).alias("avg_minutes"),
-        F.avg((F.col("end_station_id") == F.col("start_station_id")).cast("double")).alias("round_trip_share"),
-        F.avg((F.weekday("start_ts") >= 5).cast("double")).alias("weekend_share"),
-        F.avg((F.lower(F.trim("rideable_type")) == "electric_bike").cast("double")).alias("electric_share"),
+    measures = {
+        "avg_minutes": minutes,
+        "round_trip_share": F.col("end_station_id") == F.col("start_station_id"),
+        "weekend_share": F.weekday("start_ts") >= 5,
+        "electric_share": F.lower(F.trim("rideable_type")) == "electric_bike",
+    }
+    sums = [f(c.cast("double")).alias(f"{name}_{kind}") for name, c in measures.items()
+            for kind, f in (("sum", F.sum), ("count", F.count))]
+    rides = (
+        parsed_trips(trips)
+        .where(F.col("member_id").isNotNull())
+        .groupBy(F.col("member_id").alias("rider_id"), T.month_start("start_ts").alias("month_start"))
+        .agg(F.count(F.lit(1)).alias("rides"), F.sum("trip_duration_minutes").alias("minutes"), *sums)
     )
-    pays = payments.where(F.col("rider_id").isNotNull()).groupBy("rider_id").agg(
-        F.count(F.lit(1)).alias("payments"), F.sum("amount").cast("double").alias("amount")
+    pays = (
+        payments.where(F.col("rider_id").isNotNull())
+        .groupBy("rider_id", T.month_start("date").alias("month_start"))
+        .agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").cast("double").alias("amount"))
     )
-    months = rider_month_activity(trips, payments).groupBy("rider_id").agg(
-        F.count(F.lit(1)).alias("active_months")
+    habits = rides.unionByName(pays, allowMissingColumns=True).groupBy("rider_id").agg(
+        *[F.sum(c).alias(c) for c in ("rides", "minutes", "payments", "amount")],
+        F.sum("avg_minutes_sum").alias("usual_minutes"),
+        *[F.try_divide(F.sum(f"{c}_sum"), F.sum(f"{c}_count")).alias(c) for c in measures],
+        F.count_distinct("month_start").alias("active_months"),
     )
-    out = ids.join(rides, "rider_id", "left").join(pays, "rider_id", "left").join(months, "rider_id", "left")
-    return out.na.fill(0, ["rides", "payments", "active_months"]).na.fill(
-        0.0, ["minutes", "usual_minutes", "avg_minutes", "round_trip_share", "weekend_share", "electric_share", "amount"]
+    return ids.join(habits, "rider_id", "left").select(
+        "rider_id", *[F.coalesce(c, F.lit(0)).alias(c) for c in habits.columns if c != "rider_id"]
     )
 
 

@@ -48,6 +48,30 @@ def made_up(spark):
     }
 
 
+def test_habits_of_single_riders(spark):
+    """Made-up rides and payments of one busy, one paying and one inactive rider."""
+    riders = spark.createDataFrame([(r, "A", "B", None, None, None, None, True) for r in (1, 1, 2, 3)], schemas.RIDERS)
+    trips = spark.createDataFrame([
+        ("T1", "electric_bike", "06/03/2021 10:00", "06/03/2021 10:10", "A", "A", 1),
+        ("T2", " Electric_Bike", "08/03/2021 10:00", "08/03/2021 10:20", "A", "B", 1),
+        ("T3", "classic_bike", "05/04/2021 10:00", "07/04/2021 10:00", "A", None, 1),
+        ("T4", None, "N/A", None, "A", "B", 1),
+        ("T5", "classic_bike", "05/04/2021 10:00", "05/04/2021 10:10", "A", "B", None),
+    ], schemas.TRIPS)
+    payments = spark.createDataFrame([
+        (1, dt.date(2021, 4, 1), Decimal("5.00"), 1), (2, dt.date(2021, 5, 1), None, 1), (3, None, Decimal("2.50"), 2),
+    ], schemas.PAYMENTS)
+    got = {r.rider_id: r.asDict() for r in models.rider_habits(riders, trips, payments).collect()}
+    assert len(got) == 3
+    assert got[1] == {
+        "rider_id": 1, "rides": 4, "minutes": 2910.0, "usual_minutes": 30.0, "avg_minutes": 15.0,
+        "round_trip_share": pytest.approx(1 / 3), "weekend_share": pytest.approx(1 / 3), "electric_share": pytest.approx(2 / 3),
+        "payments": 2, "amount": 5.0, "active_months": 3,
+    }
+    assert (got[2]["payments"], got[2]["amount"], got[2]["active_months"], got[2]["rides"]) == (1, 2.5, 0, 0)
+    assert set(got[3].values()) == {3, 0}
+
+
 def test_segments_separate_heavy_and_light_riders(made_up):
     seg = models.rider_segments(made_up["riders"], made_up["trips"], made_up["payments"], k=2)
     got = {r.rider_id: r.segment for r in seg.collect()}
