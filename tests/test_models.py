@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ridemart.plans import models
 from ridemart.sources import schemas
+from ridemart.sources.tables import load
 
 BASE = dt.datetime(2021, 3, 1, 8, 0)
 
@@ -112,6 +113,19 @@ def test_forecast_repeats_a_weekly_pattern(spark):
         assert got[("B", day)] == 0.0
 
 
+def test_forecast_of_a_held_back_week_beats_repeating_the_last_one(spark, small_dir):
+    daily = models.daily_departures(load(spark, small_dir, "trips")).cache()
+    week = dt.timedelta(days=7)
+    end = dt.date(2022, 6, 30)
+    forecast = models.station_demand_forecast(None, load(spark, small_dir, "stations"), history=daily.where(F.col("date") <= end))
+    seen = {(r.start_station_id, r.date): r.departures for r in daily.collect()}
+    rows = forecast.collect()
+    assert {r.date for r in rows} == {end + dt.timedelta(days=d) for d in range(1, 8)}
+    actual = [seen.get((r.station_id, r.date), 0) for r in rows]
+    off = lambda guesses: sum((g - a) ** 2 for g, a in zip(guesses, actual))
+    assert off([r.forecast_departures for r in rows]) < off([seen.get((r.station_id, r.date - week), 0) for r in rows])
+
+
 def test_duration_model_beats_the_mean_on_held_out_trips(made_up):
     model, frame, test = models.trip_duration_model(made_up["trips"], made_up["stations"], made_up["riders"])
     pred = model.transform(test)
