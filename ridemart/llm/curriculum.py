@@ -23,8 +23,8 @@ from ridemart.llm.session import ensure_checkpoint_dir
 
 WORD = r"[^\x20\x09-\x0D]++"
 DOCS_PER_BUCKET = 2_000
-# Documents above this share of their source's target come first, so that the cut falls between small ones.
-LARGE = 0.002
+# So many documents behind the cut of a source are looked at to fill what is left of its target.
+NEAR_CUT = 200
 # Schedules by a source's place in code point order, repeating: a general source that fades out, one that
 # stays, and one that comes in late. Their integrals are 5, 2 and 1.
 SCHEDULES = ((7.0, 5.0, 3.0), (2.0, 2.0, 2.0), (0.25, 0.75, 2.25))
@@ -79,14 +79,34 @@ def source_targets(sizes: DataFrame, schedules: Sequence[Sequence[float]] = SCHE
     return rows.withColumn("target", F.least("__limit", F.col("__w") * level)).drop("__w", "__limit", "__all", "__level")
 
 
+def fill(room: Column, near: Column) -> Column:
+    """Which documents of ``near``, an array of (size, place), fill ``room`` words best, the largest that fits first.
+
+    Returns an array of (place, room), the room being what was left before the document.  The last one may be
+    larger than its room if that misses the target by less than leaving it out.
+    """
+    add = lambda s, d: F.concat(s["picked"], F.array(F.struct(d["place"].alias("place"), s["room"].alias("room"))))
+    start = F.struct(room.alias("room"), F.array().cast("array<struct<place:bigint,room:bigint>>").alias("picked"))
+    take = lambda s, d: F.struct((s["room"] - d["size"]).alias("room"), add(s, d).alias("picked"))
+
+    def end(s: Column) -> Column:
+        smallest = F.array_min(F.filter(near, lambda d: ~F.exists(s["picked"], lambda p: p["place"] == d["place"])))
+        return F.when(smallest["size"] < 2 * s["room"], add(s, smallest)).otherwise(s["picked"])
+
+    return F.aggregate(F.sort_array(near, asc=False), start, lambda s, d: F.when(d["size"] <= s["room"], take(s, d)).otherwise(s), end)
+
+
 def mix(docs: DataFrame, schedules: Sequence[Sequence[float]] = SCHEDULES, total: float = 1.5, repeats: int = 2,
         seed: int = 0) -> DataFrame:
     """Assign every document (doc_id, source, text) its part in the mix.
 
     Returns (doc_id, size, source, source_size, target, copies, taken, positions), a row per input row: the
     document's words, its source's words and target, how often it is taken and the words that makes, and the
-    training position, from 0 to 1, of each copy.  Documents are taken whole.  Null texts count as empty, a
-    null source is a source of its own; documents without words are never taken.
+    training position, from 0 to 1, of each copy.  Null texts count as empty, a null source is a source of its
+    own; documents without words are never taken.
+
+    Documents are taken whole and in random order, whatever their size, up to the first that exceeds its
+    source's target.  A few of those right behind this cut fill what is left.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
@@ -95,21 +115,39 @@ def mix(docs: DataFrame, schedules: Sequence[Sequence[float]] = SCHEDULES, total
     sources = source_targets(totals, schedules, total, repeats).withColumnRenamed("source", "__source")
     rows = sized.join(sources, sized["source"].eqNullSafe(sources["__source"])).drop("__source")
 
-    large = F.col("size") > F.col("target") * LARGE
     order = F.xxhash64("doc_id", F.lit(seed))
-    some = F.ceil(F.col("__n") / DOCS_PER_BUCKET)
-    bucket = F.pmod(F.shiftright(order, 8), some) + F.when(large, 0).otherwise(some)
+    bucket = F.pmod(F.shiftright(order, 8), F.ceil(F.col("__n") / DOCS_PER_BUCKET))
     rows = rows.withColumns({"__bucket": bucket, "__order": order})
-    sums = rows.groupBy(F.col("source").alias("__source"), F.col("__bucket").alias("__b")).agg(F.sum("size").alias("__sum"))
+    sums = rows.groupBy(F.col("source").alias("__source"), F.col("__bucket").alias("__b")).agg(F.sum("size").alias("__sum"), F.count("*").alias("__many"))
     before = Window.partitionBy("__source").orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-    sums = sums.select("__source", "__b", F.coalesce(F.sum("__sum").over(before), F.lit(0)).alias("__before"))
+    earlier = lambda c: F.coalesce(F.sum(c).over(before), F.lit(0))
+    sums = sums.select("__source", "__b", earlier("__sum").alias("__words_before"), earlier("__many").alias("__docs_before"))
     within = Window.partitionBy("source", "__bucket").orderBy("__order", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
-    rows = rows.withColumn("__end", F.sum("size").over(within))
-    rows = rows.join(sums, rows["source"].eqNullSafe(sums["__source"]) & (rows["__bucket"] == sums["__b"]))
-
-    middle = F.col("__before") + F.col("__end") - F.col("size") / 2
-    starts = F.transform(F.sequence(F.lit(0), F.lit(repeats - 1)), lambda k: k * F.col("source_size") + middle)
-    taken = F.when(F.col("size") > 0, F.filter(starts, lambda x: x < F.col("target"))).otherwise(F.array().cast("array<double>"))
+    rows = rows.withColumns({"__end": F.sum("size").over(within), "__place": F.row_number().over(within)})
+    rows = rows.join(sums, rows["source"].eqNullSafe(sums["__source"]) & (rows["__bucket"] == sums["__b"])).select(
+        "doc_id", "size", "source", "source_size", "target", "weights", F.round("target").cast("long").alias("__goal"),
+        (F.col("__words_before") + F.col("__end")).alias("__end"), (F.col("__docs_before") + F.col("__place")).alias("__place"),
+    ).checkpoint(eager=True)
+
+    # the last time through a source ends at the cut, after __full words and __last documents
+    part = F.coalesce(F.try_mod("__goal", "source_size"), F.lit(0))
+    fits = F.col("__end") <= part
+    highest = lambda c: F.coalesce(F.max(F.when(fits, F.col(c))), F.lit(0))
+    cuts = rows.groupBy(F.col("source").alias("__source")).agg(highest("__end").alias("__full"), highest("__place").alias("__last"))
+    near = rows.join(cuts, rows["source"].eqNullSafe(cuts["__source"])).where(
+        (part > F.col("__full")) & (F.col("size") > 0) & (F.col("__place") > F.col("__last")) & (F.col("__place") <= F.col("__last") + NEAR_CUT)
+    )
+    near = near.groupBy("__source").agg(
+        F.first(part - F.col("__full")).alias("__room"), F.collect_list(F.struct("size", F.col("__place").alias("place"))).alias("__near")
+    )
+    fillers = near.select("__source", F.explode(fill(F.col("__room"), F.col("__near"))).alias("__filler"))
+    fillers = fillers.select("__source", F.col("__filler.place").alias("__at_place"), F.col("__filler.room").alias("__room"))
+    rows = rows.join(fillers, rows["source"].eqNullSafe(fillers["__source"]) & (rows["__place"] == fillers["__at_place"]), "left")
+
+    ends = F.transform(F.sequence(F.lit(0), F.lit(repeats - 1)), lambda k: k * F.col("source_size") + F.col("__end"))
+    ends = F.filter(ends, lambda x: x <= F.col("__goal"))
+    ends = F.when(F.col("__room").isNull(), ends).otherwise(F.concat(ends, F.array(F.col("__goal") - F.col("__room") + F.col("size"))))
+    taken = F.when(F.col("size") > 0, F.transform(ends, lambda x: x - F.col("size") / 2)).otherwise(F.array().cast("array<double>"))
     positions = F.transform("__at", lambda x: time_of(x / F.col("target") * area(F.col("weights")), F.col("weights")))
     return rows.withColumn("__at", taken).select(
         "doc_id", "size", "source", "source_size", "target", F.size("__at").alias("copies"),

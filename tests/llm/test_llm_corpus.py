@@ -178,6 +178,18 @@ def test_mix_meets_its_targets(spark, monkeypatch):
         assert part.taken.sum() == pytest.approx(expected[source], rel=0.01, abs=60)
 
 
+def test_mix_takes_long_and_short_documents_alike(spark):
+    pick = random.Random(7)
+    rows = [(i, "w " * pick.choice([10, 200]), "abc"[i % 3], "x") for i in range(1500)]
+    got = curriculum.mix(spark.createDataFrame(rows, DOCS), total=0.5).where("source = 'c'").toPandas()
+    share = (got.copies > 0).groupby(got["size"]).mean()
+    expected = got.target.iloc[0] / got.source_size.iloc[0]
+    assert expected < 0.5 and list(share) == pytest.approx([expected] * 2, abs=0.07)
+    assert got.taken.sum() == pytest.approx(expected * got["size"].sum(), abs=6)
+    first = got[got.copies > 0].assign(at=lambda d: d.positions.str[0]).sort_values("at").head(60)
+    assert 0.25 < (first["size"] == 10).mean() < 0.75
+
+
 def test_time_of_inverts_the_area(spark):
     for weights in ([7.0, 5.0, 3.0], [0.25, 0.75, 2.25], [2.0, 2.0], [0.0, 1.0, 0.0]):
         w = F.lit(weights)
