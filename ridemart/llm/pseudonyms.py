@@ -12,8 +12,9 @@ Everything is a Spark SQL expression over one row, without a join, a shuffle or
 
 What is found, and what is kept of it:
 
-* payment cards: 13 to 19 digits with an issuer's prefix and a valid check digit; the first four digits stay
-  and the check digit is made valid again;
+* payment cards: 13 to 19 digits with an issuer's prefix and a valid check digit, also between other groups of
+  digits; the first four digits stay and the check digit is made valid again.  If a pseudonym happens to make
+  another valid number with the groups beside it, it may not come back;
 * phone numbers in international or bracketed form, or as 3-3-4 digits: the country code stays;
 * social security numbers (3-2-4 digits) of a valid area;
 * IPv4 addresses;
@@ -40,9 +41,11 @@ SOCIAL = r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}(?![\w-])"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 ADDRESS = rf"(?<![\w.]){OCTET}(?:\.{OCTET}){{3}}(?!\w|\.\d)"
 DATE = r"(?<![\w/.-])(?:(?:19|20)\d\d-[01]\d-[0-3]\d|[0-3]\d([./])[0-3]\d\1(?:19|20)\d\d)(?![\w/-]|\.\d)"
-CARD = r"(?<![\w.,-])\d(?:[ -]?\d){12,18}(?![\w-])"
+DIGIT_GROUPS = r"\d[\d -]{11,}+"
+# The most common length first: it wins where two valid numbers start at the same digit.
+CARD_SIZES = (16, 15, 14, 13, 19, 18, 17)
 ISSUER = r"^(?:4|5[1-5]|2[2-7]|3[04-9]|6(?:011|2|4[4-9]|5))"
-ANY = "|".join([EMAIL, CREDENTIAL, PHONE, LOCAL_PHONE, SOCIAL, DATE, ADDRESS, CARD])
+ANY = "|".join([EMAIL, CREDENTIAL, PHONE, LOCAL_PHONE, SOCIAL, DATE, ADDRESS])
 
 # Character ranges that are permuted within themselves: digits, letters, accented letters.
 RANGES = [("0", 10), ("A", 26), ("a", 26), ("À", 23), ("Ø", 7), ("à", 23), ("ø", 8)]
@@ -128,13 +131,23 @@ def _in_place(value: Column, digits: Column) -> Column:
     return F.array_join(F.transform(F.split(value, ""), put), "")
 
 
+def _is_card(digits: Column) -> Column:
+    return digits.rlike(ISSUER) & (_check_sum(digits) % 10 == 0)
+
+
+def _cards(text: Column) -> Column:
+    """The valid card numbers in a text as they are written: whole groups of digits, from any group to any other."""
+    sized = lambda run, n: F.regexp_extract_all(run, F.lit(rf"(?<!\d)(?=(\d(?:[ -]?\d){{{n - 1}}})(?!\d))"), F.lit(1))
+    runs = F.regexp_extract_all(text, F.lit(DIGIT_GROUPS), F.lit(0))
+    return F.array_distinct(F.flatten(F.transform(runs, lambda run: F.filter(F.concat(*[sized(run, n) for n in CARD_SIZES]), lambda c: _is_card(_digits(c))))))
+
+
 def _card(value: Column, key: str, reveal: bool) -> Column:
     digits = _digits(value)
     n = F.length(digits)
     body = F.concat(F.substring(digits, 1, 4), permute_text(F.substring(digits, F.lit(5), n - 5), key, reveal))
     check = F.pmod(-_check_sum(F.concat(body, F.lit("0"))), F.lit(10)).cast("string")
-    valid = digits.rlike(ISSUER) & (_check_sum(digits) % 10 == 0)
-    return F.when(valid, _in_place(value, F.concat(body, check))).otherwise(value)
+    return F.when(_is_card(digits), _in_place(value, F.concat(body, check))).otherwise(value)
 
 
 def _after(value: Column, kept: str, key: str, reveal: bool) -> Column:
@@ -184,13 +197,16 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text", reveal: bool
     null and empty texts empty.  A column ``n_chars`` is kept equal to the length of the text.
     """
     text = F.col(text_col)
-    found = F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
+    rows = docs.withColumn("__cards", F.when(text.rlike(DIGIT_GROUPS), _cards(text)))
+    cards = F.concat(F.lit(rf"{ANY}|(?<!\w)(?:"), F.array_join("__cards", "|"), F.lit(r")(?!\w)"))
+    rows = rows.withColumn("__any", F.when(F.size("__cards") > 0, cards).otherwise(ANY)).drop("__cards")
+    found = F.regexp_extract_all(text, F.col("__any"), F.lit(0))
     changed = F.transform(found, lambda v: pseudonym(v, key, reveal))
-    rows = docs.withColumn("__new", F.when(text.rlike("[0-9@]"), changed))
-    whole = F.array_join(F.flatten(F.zip_with(F.split(text, ANY, -1), F.col("__new"), lambda gap, new: F.array(gap, F.coalesce(new, F.lit(""))))), "")
+    rows = rows.withColumn("__new", F.when(text.rlike("[0-9@]"), changed))
+    whole = F.array_join(F.flatten(F.zip_with(F.split(text, F.col("__any"), -1), F.col("__new"), lambda gap, new: F.array(gap, F.coalesce(new, F.lit(""))))), "")
     if count_col:
         rows = rows.withColumn(count_col, F.coalesce(F.size(F.filter(F.zip_with("__new", found, lambda a, b: a != b), lambda x: x)), F.lit(0)))
-    rows = rows.withColumn(text_col, F.when(F.size("__new") > 0, whole).otherwise(text)).drop("__new")
+    rows = rows.withColumn(text_col, F.when(F.size("__new") > 0, whole).otherwise(text)).drop("__new", "__any")
     if "n_chars" in docs.columns and text_col != "n_chars":
         rows = rows.withColumn("n_chars", F.coalesce(F.length(text_col), "n_chars"))
     return rows

@@ -99,6 +99,18 @@ def test_pseudonyms_keep_format_links_and_come_back(spark):
     assert pseudonyms.pseudonymise(docs, "other").first().text != got[0].text
 
 
+def test_cards_are_found_between_other_digits(spark):
+    # made-up lines around a well-known test number
+    lines = ["4111 1111 1111 1111 12/27", "4111 1111 1111 1111 123", "2 4111111111111111", "Ann,4111111111111111,05/27", "no.4111111111111111-x",
+             "4111 1111 1111 1111 5500 0000 0000 0004", "7 4111111111111111 1970-02-28", "1 " * 20_000 + "4111111111111111"]
+    docs = spark.createDataFrame([(i, t, "s", None) for i, t in enumerate(lines)], DOCS)
+    got = pseudonyms.pseudonymise(docs, "secret", count_col="n").collect()
+    assert [r.n for r in got] == [1, 1, 1, 1, 1, 2, 2, 1]
+    card = got[2].text[2:]
+    assert card != lines[2][2:] and got[3].text == f"Ann,{card},05/27" and got[4].text == f"no.{card}-x"
+    assert got[0].text.replace(" ", "") == f"{card}12/27" and got[1].text.replace(" ", "") == f"{card}123"
+
+
 def test_permutations_are_one_to_one(spark):
     rows = spark.range(1000).select(
         pseudonyms.permute_number(F.col("id"), 25, 40, "k").alias("a"),
