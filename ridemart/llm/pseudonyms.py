@@ -20,13 +20,15 @@ What is found, and what is kept of it:
 * IPv4 addresses;
 * e-mail addresses: the part after the @ stays;
 * dates from 1900 to 2099 as 2001-12-31, 31.12.2001 or 31/12/2001 (12/31/2001 if only that is a date; these
-  few can come back day first);
-* credentials: values of 16 or more letters and digits given to a key, token, secret or password, in texts
-  that hold a digit or an @ at all (others are passed over quickly).
+  few can come back day first), also before a time as in 2001-12-31T10:00:00Z, which stays.  Days and months may
+  have one digit (some of these come back with a leading zero);
+* credentials: values of 16 or more letters and digits given to a key, token, secret or password.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,7 +42,7 @@ LOCAL_PHONE = r"(?<!\w)(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?!\d)"
 SOCIAL = r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}(?![\w-])"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 ADDRESS = rf"(?<![\w.]){OCTET}(?:\.{OCTET}){{3}}(?!\w|\.\d)"
-DATE = r"(?<![\w/.-])(?:(?:19|20)\d\d-[01]\d-[0-3]\d|[0-3]\d([./])[0-3]\d\1(?:19|20)\d\d)(?![\w/-]|\.\d)"
+DATE = r"(?<![\w/.-])(?:(?:19|20)\d\d-[01]?\d-[0-3]?\d|[0-3]?\d([./])[0-3]?\d\1(?:19|20)\d\d)(?!(?![Tt]\d)\w|[/-]|\.\d)"
 DIGIT_GROUPS = r"\d[\d -]{11,}+"
 # The most common length first: it wins where two valid numbers start at the same digit.
 CARD_SIZES = (16, 15, 14, 13, 19, 18, 17)
@@ -167,11 +169,13 @@ def _address(value: Column, key: str, reveal: bool) -> Column:
 
 def _date(value: Column, key: str, reveal: bool) -> Column:
     out = value
-    for form in ("MM/dd/yyyy", "dd/MM/yyyy", "dd.MM.yyyy", "yyyy-MM-dd"):
-        shape = "^" + form.replace("yyyy", "[0-9]{4}").replace("MM", "[0-9]{2}").replace("dd", "[0-9]{2}").replace(".", "[.]") + "$"
+    for form in ("M/d/yyyy", "d/M/yyyy", "d.M.yyyy", "yyyy-M-d"):
+        shape = "^" + re.sub("[Md]", "[0-9]{1,2}", form.replace("yyyy", "[0-9]{4}").replace(".", "[.]")) + "$"
         day = F.try_to_timestamp(F.when(value.rlike(shape), value), F.lit(form)).cast("date")
         new = permute_number(F.datediff(day, F.lit(FIRST_DAY).cast("date")), DAY_A, DAY_B, key, reveal)
-        out = F.when(day.isNotNull(), F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), new.cast("int")), form)).otherwise(out)
+        new = F.date_add(F.lit(FIRST_DAY).cast("date"), new.cast("int"))
+        padded = F.date_format(new, form.replace("M", "MM").replace("d", "dd"))
+        out = F.when(day.isNotNull(), F.when(F.length(value) == 10, padded).otherwise(F.date_format(new, form))).otherwise(out)
     return out
 
 
@@ -202,7 +206,7 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text", reveal: bool
     rows = rows.withColumn("__any", F.when(F.size("__cards") > 0, cards).otherwise(ANY)).drop("__cards")
     found = F.regexp_extract_all(text, F.col("__any"), F.lit(0))
     changed = F.transform(found, lambda v: pseudonym(v, key, reveal))
-    rows = rows.withColumn("__new", F.when(text.rlike("[0-9@]"), changed))
+    rows = rows.withColumn("__new", F.when(text.rlike("[0-9@]") | text.rlike(CREDENTIAL), changed))
     whole = F.array_join(F.flatten(F.zip_with(F.split(text, F.col("__any"), -1), F.col("__new"), lambda gap, new: F.array(gap, F.coalesce(new, F.lit(""))))), "")
     if count_col:
         rows = rows.withColumn(count_col, F.coalesce(F.size(F.filter(F.zip_with("__new", found, lambda a, b: a != b), lambda x: x)), F.lit(0)))

@@ -111,6 +111,22 @@ def test_cards_are_found_between_other_digits(spark):
     assert got[0].text.replace(" ", "") == f"{card}12/27" and got[1].text.replace(" ", "") == f"{card}123"
 
 
+def test_dates_and_credentials_are_hidden_in_every_text(spark):
+    # made-up dates and passwords
+    lines = ["1985-07-03", "at 1985-07-03T10:00:00Z", "3.7.1985", "3/7/1985", "03.07.1985", "1985-07-03x", "password: correcthorsebatterystaple",
+             "7 password: correcthorsebatterystaple"]
+    docs = spark.createDataFrame([(i, t, "s", None) for i, t in enumerate(lines)], DOCS)
+    hidden = pseudonyms.pseudonymise(docs, "secret", count_col="n")
+    got = hidden.collect()
+    assert [r.n for r in got] == [1, 1, 1, 1, 1, 0, 1, 1]
+    year, month, day = got[0].text.split("-")
+    assert got[0].text != lines[0] and got[1].text == f"at {got[0].text}T10:00:00Z" and got[4].text == f"{day}.{month}.{year}"
+    assert got[2].text == f"{int(day)}.{int(month)}.{year}" and got[3].text == f"{int(day)}/{int(month)}/{year}"
+    assert got[7].text == f"7 {got[6].text}" and "correct" not in got[6].text
+    back = [r.text for r in pseudonyms.pseudonymise(hidden, "secret", reveal=True).collect()]
+    assert [t.replace("03.07", "3.7").replace("03/07", "3/7") for t in back] == [t.replace("03.07", "3.7") for t in lines]
+
+
 def test_permutations_are_one_to_one(spark):
     rows = spark.range(1000).select(
         pseudonyms.permute_number(F.col("id"), 25, 40, "k").alias("a"),
