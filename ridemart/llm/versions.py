@@ -1,7 +1,6 @@
-"""Fingerprints that tell which paragraphs differ between two versions of a text.
+"""Fingerprints that tell which sentences differ between two versions of a text.
 
-Every paragraph (a line, or a sentence where the texts have few lines) becomes a 64-bit digest.  Digests are thrown into the cells
-of an invertible Bloom lookup table: each is added to three cells, and a cell holds only how many digests it
+Every sentence, ended by a mark or a line end, becomes a 64-bit digest.  Digests are thrown into the cells of an invertible Bloom lookup table: each is added to three cells, and a cell holds only how many digests it
 got, their XOR and the XOR of their check sums.  Tables subtract cell by cell, so what two versions share
 cancels out, and the differing digests can be peeled off: a cell left with a single digest gives it away, its
 removal from its other cells leaves more such cells, and so on.  If too many digests differ for the size of a
@@ -17,9 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-LINE_END = r"\n\s*"
 SENTENCE_END = r"[\n.!?]+\s*"
-FEW_LINES = 8
 HASHES = 3
 FINGERPRINT_WIDTH = 4
 PER_GROUP = 8
@@ -28,9 +25,9 @@ WIDTHS = (6, 12, 24, 48)
 PEEL_ROUNDS = 8
 
 
-def digests(text: Column, end: str = SENTENCE_END) -> Column:
-    """The distinct digests of a text's parts between ``end``; none for a null or empty text."""
-    parts = F.filter(F.split(F.coalesce(text, F.lit("")), end), lambda p: p != "")
+def digests(text: Column) -> Column:
+    """The distinct digests of a text's sentences; none for a null or empty text."""
+    parts = F.filter(F.split(F.coalesce(text, F.lit("")), SENTENCE_END), lambda p: p != "")
     return F.array_distinct(F.transform(parts, lambda p: F.xxhash64(p)))
 
 
@@ -124,9 +121,6 @@ def likeness(a: Column, b: Column, differing: Column) -> Column:
 
 def compare(pairs: DataFrame, left: str, right: str, out: str) -> DataFrame:
     """Add ``out``, the likeness (0 to 1) of the texts in the columns ``left`` and ``right``."""
-    lines = lambda c: F.length(c) - F.length(F.replace(c, F.lit("\n"))) + 1
-    few = F.coalesce(F.least(lines(F.col(left)), lines(F.col(right))), F.lit(0)) < FEW_LINES
-    found = lambda c: F.when(few, digests(F.col(c), SENTENCE_END)).otherwise(digests(F.col(c), LINE_END))
-    rows = pairs.withColumns({"__a": found(left), "__b": found(right)})
+    rows = pairs.withColumns({"__a": digests(F.col(left)), "__b": digests(F.col(right))})
     rows = rows.withColumn("__differ", difference(F.col("__a"), F.col("__b")))
     return rows.withColumn(out, likeness(F.col("__a"), F.col("__b"), F.col("__differ"))).drop("__a", "__b", "__differ")

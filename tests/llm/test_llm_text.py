@@ -151,3 +151,11 @@ def test_likeness_of_versions(spark):
     rows = [(text, text), (text, text.replace("Line 3 ", "Row 3 ")), (text, "Else."), (None, ""), ("a. b. c.", "a. b. d."), (text, None)]
     got = [r.near for r in versions.compare(spark.createDataFrame(rows, "a string, b string"), "a", "b", "near").collect()]
     assert got == [1.0, 19 / 21, 0.0, 1.0, 0.5, 0.0]
+
+
+def test_likeness_does_not_depend_on_the_number_of_lines(spark):
+    line = lambda i, word: f"First {i}. Second {i}. Third {i}. The {word} {i}."
+    text = lambda n, word: "\n".join(line(i, word) for i in range(n))
+    rows = [(text(n, "old"), text(n, "new")) for n in (7, 8, 40)]
+    got = versions.compare(spark.createDataFrame(rows, "a string, b string"), "a", "b", "near").collect()
+    assert [r.near for r in got] == [0.6] * 3
