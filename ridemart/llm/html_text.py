@@ -29,7 +29,13 @@ PIECE = re.compile(
 )
 NAME = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 WORD = re.compile("[a-z]+")
-UNREAD = {"script", "style", "title", "template", "textarea", "noscript", "iframe", "object", "svg", "math", "select"}
+UNREAD = {"script", "style", "title", "template", "textarea", "noscript", "iframe", "svg", "select"}
+# Tags that leave the text in them where it is: formulas and what stands in for an embedded object.
+PASSED_OVER = {
+    "object", "math", "annotation", "annotation-xml", "maction", "menclose", "merror", "mfenced", "mfrac", "mi", "mmultiscripts", "mn",
+    "mo", "mover", "mpadded", "mphantom", "mprescripts", "mroot", "mrow", "ms", "mspace", "msqrt", "mstyle", "msub", "msubsup", "msup",
+    "mtable", "mtd", "mtext", "mtr", "munder", "munderover", "none", "semantics",
+}
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd",
@@ -49,6 +55,21 @@ class Block:
     linked: float
 
 
+def ends(html: str, name: str) -> dict[int, int]:
+    """Where each tag ``name`` starts and where its end tag ends.  Tags without an end tag of their own are left out."""
+    found: dict[int, int] = {}
+    opened: list[int] = []
+    for m in re.finditer(rf"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)|<(/?){name}(?![\w:-])[^<>]*>?", html, re.S | re.I):
+        if m[2] is None:
+            continue
+        if not m[2]:
+            if not (name == "svg" and m[0].endswith("/>")):
+                opened.append(m.start())
+        elif opened:
+            found[opened.pop()] = m.end()
+    return found
+
+
 def blocks(html: str | None) -> list[Block]:
     """The non-empty leaf blocks of a page in order.  Character references are decoded and white space is
     turned into single spaces.  Broken markup is read as far as it makes sense."""
@@ -56,6 +77,7 @@ def blocks(html: str | None) -> list[Block]:
     stack: list[tuple[str, frozenset[str]]] = [("", frozenset())]
     text: list[str] = []
     linked, in_link = 0, 0
+    closed: dict[str, dict[int, int]] = {}
 
     def close() -> None:
         nonlocal linked
@@ -80,8 +102,15 @@ def blocks(html: str | None) -> list[Block]:
             continue
         name = name.lower()
         if name in UNREAD and not m[1]:
-            over = re.compile(rf"</{name}\s*>", re.I).search(html, at)
-            at = over.end() if over else end
+            if name in ("script", "style"):
+                over = re.compile(rf"</{name}\s*>", re.I).search(html, at)
+                at = over.end() if over else end
+            else:
+                if name not in closed:
+                    closed[name] = ends(html, name)
+                at = max(at, closed[name].get(m.start(), at))
+            continue
+        if name in PASSED_OVER or name in UNREAD:
             continue
         if name in EMPTY:
             text.append(" ")

@@ -49,6 +49,16 @@ def test_extract_reads_odd_pages(spark):
     assert html_text.extract(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+@pytest.mark.parametrize("tag, read", [
+    ("<svg/>", ""), ("<svg class='a' />", ""), ("<math/>", ""), ("<object data='x'>", ""), ("<noscript>", ""), ("<select>", ""),
+    ("<svg><svg><text>no</text></svg>no</svg>", ""), ("<noscript>no</noscript>", ""), ("<script>'<svg>'</script>", ""),
+    ("<math><mi>x</mi><mspace/><mo>=</mo><mn>2</mn></math>", "x=2"), ("<object>a film</object>", "a film"),
+])
+def test_text_after_and_in_odd_tags_is_read(tag, read):
+    page = f"<article><p>One {tag} two.</p><p>Three.</p><svg><text>no</text></svg><noscript>no</noscript><p>Four.</p></article>"
+    assert [b.text for b in html_text.blocks(page)] == [" ".join(f"One {read} two.".split()), "Three.", "Four."]
+
+
 def test_quality_learns_from_good_and_unlabelled_texts():
     rng = np.random.default_rng(0)
     good = rng.normal(1, 1, (4000, 5))
