@@ -12,7 +12,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridemart.llm import curriculum, html_text, packing, pseudonyms, quality, simhash, topk
+from ridemart.llm import collocations, curriculum, html_text, minhash, packing, pseudonyms, quality, simhash, topk
 
 KEY_CONF = "spark.ridemart.pseudonym.key"
 
@@ -68,3 +68,13 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 def main_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The main text of every web page."""
     return html_text.extract(_table(spark, base_dir, "pages"))
+
+
+def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document with the smallest id among those that share at least 85% of its three-word shingles."""
+    return minhash.near_duplicates(_table(spark, base_dir, "documents"))
+
+
+def document_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words attract each other most."""
+    return collocations.collocations(_table(spark, base_dir, "documents"))
