@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from ridemart.llm.session import ensure_checkpoint_dir
 
 LONGEST = 3
-WORDS_PER_SHARD = 4_000_000
+WORDS_PER_SHARD = 2_500_000
 CHARS_PER_RANGE = 32_000_000
 # A long text is read in slices of about this many bytes, cut between pieces.
 SLICE = 1 << 20

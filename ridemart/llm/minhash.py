@@ -8,10 +8,10 @@ shingles; two documents share it with the probability of their likeness.
 Coordinates are cut into bands.  Documents with an equal band share a bucket:
 
 * equal sets are collapsed first, so thousands of copies count once;
-* every member of a bucket is compared with its first one, and confirmed links give a first grouping;
-* only buckets that still hold several groups need more.  Small ones compare the members of different groups;
-  large ones are split by a second equal band, and so on, so that a passage which very many documents share
-  does not lead to all their pairs.  What is still together after the last split is compared in full.
+* every member of a bucket is compared with its first one, which joins the near copies of one text;
+* only members that aren't linked with the first need more.  In small buckets they are compared with all others;
+  large buckets are split by a second equal band, and so on, so that a passage which very many documents share
+  does not lead to all their pairs.  What is still apart after the last split is compared in full.
 
 Every link is confirmed on the full sets of shingles.  At the likeness asked for, a pair shares no band at all
 in less than one case in a million.
@@ -35,12 +35,14 @@ BANDS = 44
 ROWS = 8
 # Buckets of up to this many different sets compare their groups pair by pair.
 SMALL_BUCKET = 64
-SPLITS = 3
+SPLITS = 2
 # A split asks for one more equal band among as many that follow.
 NEXT_BANDS = 15
 # Sets compared with one other set by one task.
 COMPARED_PER_PART = 2_000
 WORDS_REMEMBERED = 1 << 20
+# Up to this many sets to compare (some 60 bytes each) are sent to all tasks; more are shuffled.
+BROADCAST_ROWS = 200_000
 _ODD = np.random.default_rng(11).integers(0, 1 << 63, 64, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -113,84 +115,86 @@ def sketches(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     return docs.mapInArrow(run, "id long, n long, digest binary, bands array<long>")
 
 
-def _alike(a: str, b: str, percent: int):
-    """Whether two set sizes allow the likeness."""
-    return F.least(a, b) * 100 >= F.greatest(a, b) * percent
-
-
 def confirm(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent: int, shingle_words: int) -> DataFrame:
-    """(src, dst): the pairs of digests (head, digest) whose full sets are as alike as asked.
+    """(src, dst): the pairs of sets (head, node) whose full sets are as alike as asked.
 
     Each head is sent once to every task that compares sets with it, and each other set once per head.  ``sets``
-    names a document (id) for every digest.
+    names a document (id) and the digest for every node.
     """
     heads = pairs.groupBy("head").agg(F.ceil(F.count("*") / COMPARED_PER_PART).alias("parts"))
-    members = pairs.join(heads, "head").select("head", F.pmod(F.xxhash64("digest"), "parts").alias("part"), "digest")
-    every = heads.select("head", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), F.col("head").alias("digest"))
-    wanted = every.union(members).join(sets.select("digest", "id"), "digest")
-    texts = wanted.join(docs, "id").select("head", "part", "digest", (F.col("digest") != F.col("head")).alias("other"), "text")
-    dealt = texts.repartition("head", "part").sortWithinPartitions("head", "part", "other")
+    members = pairs.join(heads, "head").select("head", F.pmod(F.xxhash64("node"), "parts").alias("part"), "node")
+    every = heads.select("head", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), F.col("head").alias("node"))
+    wanted = every.union(members).join(sets.select("node", "id", "digest"), "node").checkpoint()
+    few = wanted.count() <= BROADCAST_ROWS  # then the texts needn't move to be found
+    texts = docs.join(F.broadcast(wanted) if few else wanted, "id").select("head", "part", "node", "digest", "text")
+    dealt = texts.repartition("head", "part").sortWithinPartitions("head", "part", F.col("node") != F.col("head"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = _WordHashes()
         head, of_head = None, None
         for batch in batches:
             found = []
-            for name, digest, text in zip(batch.column(0), batch.column(2), batch.column(4).cast(pa.binary())):
-                name, digest = name.as_py(), digest.as_py()
+            names, nodes = batch.column(0).to_pylist(), batch.column(2).to_pylist()
+            for name, node, digest, text in zip(names, nodes, batch.column(3), batch.column(4).cast(pa.binary())):
                 shingles = shingle_set(text.as_py(), shingle_words, hashes)
-                if xxhash.xxh3_128_digest(shingles.tobytes()) != digest:
+                if xxhash.xxh3_128_digest(shingles.tobytes()) != digest.as_py():
                     continue  # another text under the same id
-                if digest == name:
+                if node == name:
                     head, of_head = name, shingles
                 elif head == name:
                     common = len(np.intersect1d(of_head, shingles, assume_unique=True))
                     if 100 * common >= percent * (len(of_head) + len(shingles) - common):
-                        found.append((name, digest))
+                        found.append((name, node))
             src, dst = zip(*found) if found else ((), ())
-            yield pa.RecordBatch.from_arrays([pa.array(src, pa.binary()), pa.array(dst, pa.binary())], names=["src", "dst"])
+            yield pa.RecordBatch.from_arrays([pa.array(src, pa.int64()), pa.array(dst, pa.int64())], names=["src", "dst"])
 
-    return dealt.mapInArrow(run, "src binary, dst binary").distinct()
+    return dealt.mapInArrow(run, "src long, dst long").distinct()
 
 
 def _shared(buckets: DataFrame) -> DataFrame:
     """The members of buckets with several sets, each with its bucket's size and first member."""
-    first = buckets.groupBy("key").agg(F.min(F.struct("digest", "n")).alias("first"), F.count("*").alias("size"))
-    return buckets.join(first.where("size > 1"), "key").select("*", F.col("first.digest").alias("head"), F.col("first.n").alias("head_n")).drop("first")
+    first = buckets.groupBy("key").agg(F.min("node").alias("head"), F.count("*").alias("size"))
+    return buckets.join(first.where("size > 1"), "key")
 
 
-def _groups(links: DataFrame) -> DataFrame:
-    return connected_components(links).withColumnRenamed("id", "digest")
+def _alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (head, node) whose numbers of shingles allow the likeness, each once."""
+    a, b = (sets.select(F.col("node").alias(side), F.col("n").alias(f"n_{side}")) for side in ("head", "node"))
+    known = pairs.distinct().join(a, "head").join(b, "node")
+    return known.where(F.least("n_head", "n_node") * 100 >= F.greatest("n_head", "n_node") * percent).select("head", "node")
 
 
 def link_sets(sets: DataFrame, docs: DataFrame, percent: int, shingle_words: int) -> DataFrame:
-    """(digest, component) for all sets that are linked with another one."""
-    buckets = sets.select("digest", "n", F.posexplode("bands").alias("band", "key"))
-    linked = None
+    """(node, component) for all sets that are linked with another one."""
+    buckets = sets.select("node", F.posexplode("bands").alias("band", "key"))
+    tried, links = [], []
+
+    def compare(pairs: DataFrame) -> DataFrame:
+        pairs = _alike(pairs, sets, percent)
+        for earlier in tried:
+            pairs = pairs.join(earlier, ["head", "node"], "left_anti")
+        tried.append(pairs.checkpoint())
+        links.append(confirm(tried[-1], sets, docs, percent, shingle_words).checkpoint())
+
     for split in range(SPLITS + 1):
         shared = _shared(buckets).checkpoint()
-        pairs = shared.where((F.col("digest") != F.col("head")) & _alike("n", "head_n", percent)).select("head", "digest").distinct()
-        links = confirm(pairs, sets, docs, percent, shingle_words)
-        linked = _groups(links if linked is None else links.union(linked.select("digest", "component"))).checkpoint()
-        grouped = shared.join(linked, "digest", "left").withColumn("component", F.coalesce("component", "digest"))
-        several = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        mixed = grouped.where("size > 2").join(several.where("low != high").select("key"), "key").checkpoint()
-        small = mixed if split == SPLITS else mixed.where(F.col("size") <= SMALL_BUCKET)
-        small = small.where("digest != head")
-        a, b = small.alias("a"), small.alias("b")
-        between = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.digest") < F.col("b.digest")) & (F.col("a.component") != F.col("b.component")))
-        rest = between.where(_alike("a.n", "b.n", percent)).select(F.col("a.digest").alias("head"), F.col("b.digest").alias("digest")).distinct()
-        more = confirm(rest, sets, docs, percent, shingle_words).checkpoint()
-        if not more.isEmpty():
-            linked = _groups(more.union(linked.select("digest", "component"))).checkpoint()
-        large = mixed.where(F.col("size") > SMALL_BUCKET).select("key", "band", "digest", "n")
-        if split == SPLITS or large.isEmpty():
-            return linked
+        compare(shared.where("node != head").select("head", "node"))
+        joined = reduce(DataFrame.union, links).toDF("head", "node")
+        apart = shared.where("node != head").join(joined, ["head", "node"], "left_anti").where("size > 2").checkpoint()
+        if apart.isEmpty():
+            break
+        last = split == SPLITS
+        small = apart.select("key", F.col("node").alias("one")) if last else apart.where(F.col("size") <= SMALL_BUCKET).select("key", F.col("node").alias("one"))
+        met = small.join(shared.where("node != head").select("key", "node"), "key").where("one != node")
+        compare(met.select(F.least("one", "node").alias("head"), F.greatest("one", "node").alias("node")))
+        large = apart.where(F.col("size") > SMALL_BUCKET).select("key").distinct()
+        if last or large.isEmpty():
+            break
         step = F.explode(F.sequence(F.lit(1), F.lit(NEXT_BANDS)))
-        onward = large.join(sets.select("digest", "bands"), "digest").select("*", step.alias("step"))
+        onward = shared.join(large, "key").join(sets.select("node", "bands"), "node").select("node", "band", "key", "bands", step.alias("step"))
         onward = onward.withColumn("band", (F.col("band") + F.col("step")) % BANDS)
-        buckets = onward.select("digest", "n", "band", F.xxhash64("key", F.get("bands", F.col("band"))).alias("key"))
-    return linked
+        buckets = onward.select("node", "band", F.xxhash64("key", F.get("bands", F.col("band"))).alias("key"))
+    return connected_components(reduce(DataFrame.union, links)).withColumnRenamed("id", "node")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85, shingle_words: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -207,9 +211,9 @@ def near_duplicates(docs: DataFrame, percent: int = 85, shingle_words: int = 3,
     every = sketches(docs, shingle_words).checkpoint()
     sets = every.where("id IS NOT NULL AND digest IS NOT NULL").groupBy("digest").agg(
         F.min("id").alias("id"), F.any_value("n").alias("n"), F.any_value("bands").alias("bands")
-    ).checkpoint()
+    ).withColumn("node", F.monotonically_increasing_id()).checkpoint()
     linked = link_sets(sets, docs, percent, shingle_words)
-    known = sets.select("digest", "id").join(linked, "digest", "left").withColumn("component", F.coalesce("component", "digest"))
+    known = sets.select("node", "digest", "id").join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
     names = known.groupBy("component").agg(F.min("id").alias("lowest"))
     groups = known.join(names, "component").select("digest", "lowest")
     component = F.when(F.col("id").isNotNull(), F.coalesce("lowest", "id"))

@@ -56,6 +56,7 @@ def test_groups_match_comparing_all_pairs(spark):
 def test_large_buckets_are_split_and_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(minhash, "SMALL_BUCKET", 4)
     monkeypatch.setattr(minhash, "COMPARED_PER_PART", 7)
+    monkeypatch.setattr(minhash, "BROADCAST_ROWS", 100)
     pick = random.Random(6)
     shared = [f"s{i}" for i in range(90)]  # a passage that all of these texts hold
     texts = []
