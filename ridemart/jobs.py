@@ -17,7 +17,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridemart import ingestion, storage
+from ridemart import ingestion, ride_totals, storage
 from ridemart.plans import (
     analytics,
     approx,
@@ -25,6 +25,7 @@ from ridemart.plans import (
     coded,
     dimensions,
     facts,
+    habits,
     ingest,
     models,
     network,
@@ -392,6 +393,14 @@ def warehouse_refresh(spark: SparkSession, base_dir: str, as_of=None) -> DataFra
     })["fact_trips"]
 
 
+def incremental_ride_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count new and corrected trips since the last run and return the totals behind all ride-time reports."""
+    ds = Dataset(spark, base_dir)
+    root = storage.table_location(spark, base_dir, "ride_totals")
+    ride_totals.update(ds.trips, ds.trip_landing, ds.riders, root)
+    return ride_totals.totals(spark, root)
+
+
 # ---------------------------------------------------------------------------
 # Money paid for trips
 
@@ -484,6 +493,16 @@ def rider_history_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
     return rider_changes.rider_history_as_of(ds.trips, ds.riders, ds.rider_updates)
 
 
+def rider_outings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each rider's rides chained into outings."""
+    return habits.rider_outings(Dataset(spark, base_dir).trips)
+
+
+def account_survival(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Share of accounts still open after each month of membership, by the year they started."""
+    return habits.account_survival(Dataset(spark, base_dir).riders, as_of)
+
+
 def top_routes(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten most ridden routes of each calendar month."""
     return analytics.top_routes(Dataset(spark, base_dir).trips)
