@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from ridemart import ingestion, ride_totals, storage
 from ridemart.plans import (
     analytics,
+    anomalies,
     approx,
     asked,
     coded,
@@ -503,6 +504,11 @@ def account_survival(spark: SparkSession, base_dir: str, as_of=None) -> DataFram
     return habits.account_survival(Dataset(spark, base_dir).riders, as_of)
 
 
+def demand_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stations and days with unusually many or few departures."""
+    return anomalies.demand_anomalies(Dataset(spark, base_dir).trips)
+
+
 def top_routes(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten most ridden routes of each calendar month."""
     return analytics.top_routes(Dataset(spark, base_dir).trips)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridemart import storage
 from ridemart.sources.tables import load, table_path
-from ridemart.streaming import changes, departures, trip_uploads
+from ridemart.streaming import changes, departures, trip_uploads, unpaid
 from ridemart.streaming.common import run_to_end
 
 
@@ -60,3 +60,12 @@ def stream_spend_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     root = _root(spark, base_dir, "spend_by_month")
     run_to_end(changes.start_spend_by_month(spark, table_path(base_dir, "payments"), root))
     return changes.spend_by_month(spark, root)
+
+
+def stream_unpaid_trips(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trips that no payment has covered 30 days after they ended; those overdue today are also reported."""
+    root = _root(spark, base_dir, "unpaid_trips")
+    for query in unpaid.start_feeds(spark, {t: table_path(base_dir, t) for t in unpaid.REDUCED}, root):
+        run_to_end(query)
+    unpaid.report_overdue(spark, root)
+    return unpaid.unpaid_trips(spark, root)
