@@ -33,8 +33,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 8
+SOCIAL_TURNS = 15
 
-EMAIL = r"[\p{L}\p{N}._%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+"
+EMAIL = r"[\p{L}\p{N}._%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})++"
 CREDENTIAL = r"""(?i:key|token|secret|password)["']?\s{0,3}[:=]\s{0,3}["']?[A-Za-z0-9_+/-]{16,}"""
 CREDENTIAL_VALUE = "[A-Za-z0-9_+/-]+$"
 PHONE = r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d(?:[ .-]?\d){5,11}(?!\d)"
@@ -49,8 +50,12 @@ CARD_SIZES = (16, 15, 14, 13, 19, 18, 17)
 ISSUER = r"^(?:4|5[1-5]|2[2-7]|3[04-9]|6(?:011|2|4[4-9]|5))"
 ANY = "|".join([EMAIL, CREDENTIAL, PHONE, LOCAL_PHONE, SOCIAL, DATE, ADDRESS])
 
-# Character ranges that are permuted within themselves: digits, letters, accented letters.
-RANGES = [("0", 10), ("A", 26), ("a", 26), ("À", 23), ("Ø", 7), ("à", 23), ("ø", 8)]
+# Character ranges that are permuted within themselves, all of them letters or digits: Chinese, Korean, Japanese, Thai,
+# Hindi, Arabic, Hebrew, Cyrillic, Greek, Latin.  The last ones are looked at first.
+RANGES = [
+    ("一", 20_992), ("가", 11_172), ("ァ", 90), ("ぁ", 86), ("ก", 48), ("ऄ", 54), ("ؠ", 43), ("א", 27), ("Ѐ", 48), ("а", 48),
+    ("Α", 17), ("Σ", 9), ("ά", 35), ("ƀ", 208), ("Ā", 128), ("ø", 8), ("à", 23), ("Ø", 7), ("À", 23), ("0", 10), ("A", 26), ("a", 26),
+]
 # Days from FIRST_DAY on, as many as 1900 to 2099 have: DAY_A * DAY_B = 73,049.
 FIRST_DAY = "1900-01-01"
 DAY_A, DAY_B = 17, 4297
@@ -78,7 +83,9 @@ def _shifted(text: Column, stream: Column, sign: int) -> Column:
         out = char
         for first, size in RANGES:
             low = ord(first)
-            out = F.when(code.between(low, low + size - 1), F.chr(low + F.pmod(code - low + by, F.lit(size)))).otherwise(out)
+            new = low + F.pmod(code - low + by, F.lit(size))
+            new = F.chr(new) if low < 256 else F.decode(F.unhex(F.lpad(F.hex(new), 4, "0")), "UTF-16BE")
+            out = F.when(code.between(low, low + size - 1), new).otherwise(out)
         return out
 
     return F.array_join(F.transform(F.split(text, ""), move), "")
@@ -179,6 +186,12 @@ def _date(value: Column, key: str, reveal: bool) -> Column:
     return out
 
 
+def _social(value: Column, key: str, reveal: bool) -> Column:
+    """Permuted until the number is valid again, which turns back the same way; each turn succeeds for nine in ten."""
+    again = lambda s, _: F.when(s.rlike(SOCIAL), s).otherwise(permute_text(s, key, reveal))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(SOCIAL_TURNS)), permute_text(value, key, reveal), again)
+
+
 def pseudonym(value: Column, key: str, reveal: bool = False) -> Column:
     """The pseudonym of one found value; a value that fails its check stays as it is."""
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
@@ -186,7 +199,8 @@ def pseudonym(value: Column, key: str, reveal: bool = False) -> Column:
         F.when(whole(EMAIL), _after(value, "@.*$", key, reveal))
         .when(whole(CREDENTIAL), _after(value, f"^.*?[:=]\\s*[\"']?(?={CREDENTIAL_VALUE})", key, reveal))
         .when(whole(PHONE), _after(value, r"^\+\d{1,3}(?=[ .(-])|^\+\d", key, reveal))
-        .when(whole(LOCAL_PHONE) | whole(SOCIAL), permute_text(value, key, reveal))
+        .when(whole(LOCAL_PHONE), permute_text(value, key, reveal))
+        .when(whole(SOCIAL), _social(value, key, reveal))
         .when(whole(DATE), _date(value, key, reveal))
         .when(whole(ADDRESS), _address(value, key, reveal))
         .otherwise(_card(value, key, reveal))
@@ -196,7 +210,8 @@ def pseudonym(value: Column, key: str, reveal: bool = False) -> Column:
 def pseudonymise(docs: DataFrame, key: str, text_col: str = "text", reveal: bool = False, count_col: str | None = None) -> DataFrame:
     """``docs`` with the personal data in ``text_col`` replaced; all other columns stay.
 
-    ``key`` is the secret behind the pseudonyms: texts treated with the same key stay linked, and
+    ``key`` is the secret behind the pseudonyms and part of the query's plan, so plans and event logs are as secret as
+    the key itself.  Texts treated with the same key stay linked, and
     ``reveal=True`` turns them back.  ``count_col`` adds the number of values replaced.  Null texts stay
     null and empty texts empty.  A column ``n_chars`` is kept equal to the length of the text.
     """
