@@ -29,11 +29,13 @@ EXACT = 1 << 53
 
 def whole_numbers(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", scale: int = SCALE) -> DataFrame:
     """(id, v): vectors as whole numbers, each component times ``scale`` rounded down.  Vectors that are null
-    or hold a null or non-finite component are left out, and so are rows without an id."""
+    or hold a null or non-finite component are left out, and so are rows without an id.  Of rows that repeat an id, the
+    one with the greatest vector counts."""
     v = F.col("v")
     usable = v.isNotNull() & F.forall(v, lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x))
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("v"))
-    return rows.where(usable & F.col("id").isNotNull()).select("id", F.transform(v, lambda x: F.floor(x * scale)).alias("v"))
+    one = rows.where(usable & F.col("id").isNotNull()).groupBy("id").agg(F.max("v").alias("v"))
+    return one.select("id", F.transform(v, lambda x: F.floor(x * scale)).alias("v"))
 
 
 def _matrix(column: pa.ChunkedArray, n: int) -> np.ndarray:
