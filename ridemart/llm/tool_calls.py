@@ -93,14 +93,18 @@ def _message(role: str | None, text: str | None, calls: list, schemas: dict[str,
         name = call["call_id"]
         try:
             arguments = json.loads(call["arguments"] or "{}")
-            canonical(arguments)
+            canonical(arguments).encode()  # half a surrogate pair is no text
+            references(arguments)
+            departures = problems(arguments, schemas.get(call["tool"], {}))
         except ValueError:
             wrong.append(f"{name}: arguments are not JSON")
             continue
+        except RecursionError:
+            wrong.append(f"{name}: arguments are nested too deeply")
+            continue
         if call["tool"] not in schemas:
             wrong.append(f"{name}: unknown tool")
-        else:
-            wrong += [f"{name}: {p}" for p in problems(arguments, schemas[call["tool"]])]
+        wrong += [f"{name}: {p}" for p in departures]
         if call["result"] is None:
             wrong.append(f"{name}: no result")
         parsed[name] = (call, arguments)
@@ -119,18 +123,20 @@ def link(turns: DataFrame, calls: DataFrame, results: DataFrame, schemas: dict[s
     """Join the records of conversations to chat texts.
 
     ``turns`` holds (conv_id, turn, role, text), ``calls`` (conv_id, turn, call_id, tool, arguments) and
-    ``results`` (call_id, result); ``schemas`` gives each tool's schema of arguments.
+    ``results`` (call_id, result) and, if identifiers are used again in other conversations, conv_id; ``schemas`` gives
+    each tool's schema of arguments.
 
     Returns a row per turn: (conv_id, turn, messages, n_calls, problems). ``messages`` is the turn's message and the
     results of its calls as canonical JSON, so that a conversation's texts, joined by commas in turn order,
     are a JSON array's content; ``problems`` lists what is wrong and is empty for a turn fit for training.
-    Repeated calls and results count once, the smallest where they differ; calls without an identifier and
+    Calls and results that repeat an identifier within a conversation count once, the smallest where they differ; calls without an identifier and
     calls of turns that do not exist are left out.  Turns that are repeated stay so.
     """
-    calls = calls.where("call_id IS NOT NULL").groupBy("call_id").agg(F.min(F.struct("conv_id", "turn", "tool", "arguments")).alias("c"))
-    results = results.where("call_id IS NOT NULL").groupBy("call_id").agg(F.min("result").alias("result"))
-    linked = calls.join(results, "call_id", "left").select(
-        F.col("c.conv_id").alias("__conv"), F.col("c.turn").alias("__turn"),
+    calls = calls.where("call_id IS NOT NULL").groupBy("conv_id", "call_id").agg(F.min(F.struct("turn", "tool", "arguments")).alias("c"))
+    keys = [k for k in ("conv_id", "call_id") if k in results.columns]
+    results = results.where("call_id IS NOT NULL").groupBy(*keys).agg(F.min("result").alias("result"))
+    linked = calls.join(results, keys, "left").select(
+        F.col("conv_id").alias("__conv"), F.col("c.turn").alias("__turn"),
         F.struct("call_id", "c.tool", "c.arguments", "result").alias("call"),
     )
     by_turn = linked.groupBy("__conv", "__turn").agg(F.sort_array(F.collect_list("call")).alias("calls"))
