@@ -25,7 +25,7 @@ from ridemart.llm.html_samples import Maker
 
 TRAINING_PAGES = 800
 PIECE = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][A-Za-z0-9:-]*)((?:[^<>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>?|[^<]+|<""", re.S
+    r"""<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][A-Za-z0-9:-]*)((?:=\s*+"[^"]*"|=\s*+'[^']*'|[^<>])*+)>|<[!?/][^>]*>?|[^<]+|<""", re.S
 )
 NAME = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 WORD = re.compile("[a-z]+")
@@ -113,7 +113,8 @@ def blocks(html: str | None) -> list[Block]:
         if name in PASSED_OVER or name in UNREAD:
             continue
         if name in EMPTY:
-            text.append(" ")
+            if name in ("br", "hr"):
+                text.append(" ")
             if name == "hr":
                 close()
             continue
