@@ -21,6 +21,8 @@ DAMPING = 0.7
 TOLERANCE = 0.005
 BLOCK_ABOVE = 2 / 3
 ROUNDS_PER_CHECKPOINT = 4
+# The share of distrust in what reaches a host has settled once it moves by less than this.
+SETTLED = 0.001
 
 Rule = tuple[str, str, str]
 """Host, path and verdict, like ("example.net", "/en/", "allow")."""
@@ -59,7 +61,8 @@ def spread(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, toleran
 
     ``links`` holds (src, dst), one row per link; ``seeds`` holds (host, trust, distrust), weights that are
     scaled to add up to 1.  After n rounds at most ``damping`` to the power n of all trust is still under way,
-    so the number of rounds follows from ``tolerance``.
+    so there are at least as many rounds as ``tolerance`` needs.  Rounds go on until no new host is reached and the share
+    of distrust has settled everywhere, so hosts many links away from all seeds are judged as well.
     """
     ensure_checkpoint_dir(links.sparkSession)
     edges = links.groupBy("src", "dst").agg(F.count("*").alias("n")).checkpoint(eager=True)
@@ -75,14 +78,22 @@ def spread(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, toleran
     seeds = parts[0].union(parts[1]).groupBy("kind", "host").agg(F.sum("x").alias("x")).checkpoint(eager=True)
     source = seeds.withColumn("x", F.col("x") * (1 - damping))
     ranks = source
-    for turn in range(1, math.ceil(math.log(tolerance) / math.log(damping)) + 1):
-        moved = ranks.withColumnRenamed("host", "from").join(ways, ["kind", "from"])
-        moved = moved.select("kind", F.col("to").alias("host"), (F.col("x") * F.col("share") * damping).alias("x"))
-        ranks = source.union(moved).groupBy("kind", "host").agg(F.sum("x").alias("x"))
-        if turn % ROUNDS_PER_CHECKPOINT == 0:
-            ranks = ranks.checkpoint(eager=True)
     of = lambda kind: F.sum(F.when(F.col("kind") == kind, F.col("x")).otherwise(0.0)).alias(kind)
-    return ranks.groupBy("host").agg(of("trust"), of("distrust"))
+    by_host = lambda ranks: ranks.groupBy("host").agg(of("trust"), of("distrust"))
+    share = lambda ranks, name: by_host(ranks).select("host", (F.col("distrust") / (F.col("trust") + F.col("distrust"))).alias(name))
+    turns, least_turns = 0, math.ceil(math.log(tolerance) / math.log(damping))
+    while True:
+        before = ranks
+        for _ in range(ROUNDS_PER_CHECKPOINT):
+            moved = ranks.withColumnRenamed("host", "from").join(ways, ["kind", "from"])
+            moved = moved.select("kind", F.col("to").alias("host"), (F.col("x") * F.col("share") * damping).alias("x"))
+            ranks = source.union(moved).groupBy("kind", "host").agg(F.sum("x").alias("x"))
+        ranks, turns = ranks.checkpoint(eager=True), turns + ROUNDS_PER_CHECKPOINT
+        if turns >= least_turns:
+            both = share(ranks, "new").join(share(before, "old"), "host", "left")
+            moving = both.where(F.col("old").isNull() | (F.abs(F.col("new") - F.col("old")) > SETTLED))
+            if moving.isEmpty():
+                return by_host(ranks)
 
 
 def judge(pages: DataFrame, links: DataFrame, rules: Sequence[Rule], block_above: float = BLOCK_ABOVE) -> DataFrame:
