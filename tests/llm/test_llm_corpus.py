@@ -80,7 +80,7 @@ def test_top_k_matches_all_products(spark, monkeypatch):
     rng = np.random.default_rng(1)
     vectors = {i: np.round(rng.normal(0, 1, 12), 1) for i in range(0, 1500, 5)}
     vectors |= {7: vectors[100], 8: vectors[100], 1600: np.ones(3), 1601: np.ones(3)}
-    rows = [(i, v.tolist(), 0) for i, v in vectors.items()] + [(1, None, 0), (2, [None] * 12, 0), (300, [float("nan")] * 12, 0), (400, [], 0)]
+    rows = [(i, v.tolist(), 0) for i, v in vectors.items()] * 2 + [(1, None, 0), (2, [None] * 12, 0), (300, [float("nan")] * 12, 0), (400, [], 0)]
     table = topk.whole_numbers(spark.createDataFrame(rows, "vec_id long, embedding array<double>, rank int"))
     got = defaultdict(list)
     for r in topk.top_k(table.where("id % 100 = 0"), table).orderBy("query_id", "rank").collect():
@@ -127,6 +127,28 @@ def test_hosts_near_blocked_ones_are_blocked(spark):
     assert url_filter.judge(pages.limit(0), links.limit(0), rules).count() == 0
 
 
+def test_distrust_reaches_the_end_of_a_long_chain(spark):
+    links = spark.createDataFrame([(f"h{i}", f"h{i + 1}") for i in range(40)], "src string, dst string")
+    got = url_filter.spread(links, spark.createDataFrame([("h40", 0.0, 1.0)], "host string, trust double, distrust double"))
+    assert {r.host for r in got.collect() if r.distrust > r.trust} == {f"h{i}" for i in range(41)}
+
+
+def test_odd_arguments_and_repeated_identifiers(spark):
+    # made-up calls; two conversations number theirs alike
+    odd = ['{"x": "\\ud83d"}', "[" * 100_000, '{"x":' * 600 + "1" + "}" * 600, '{"x": NaN}']
+    turns = spark.createDataFrame([(c, 0, "assistant", "t") for c in range(len(odd) + 2)], "conv_id long, turn long, role string, text string")
+    calls = [(c, 0, "call_0", "f", a) for c, a in enumerate([*odd, '{"x":1}', '{"x":2}'])]
+    results = [(c, "call_0", str(c)) for c, *_ in calls]
+    got = {r.conv_id: r for r in tool_calls.link(
+        turns, spark.createDataFrame(calls, "conv_id long, turn long, call_id string, tool string, arguments string"),
+        spark.createDataFrame(results, "conv_id long, call_id string, result string"), {"f": {"type": "object", "properties": {"x": {}}}},
+    ).collect()}
+    assert all(len(got[c].problems) == 1 for c in (0, 1, 3)) and got[4].problems == got[5].problems == []
+    for c, x in ((4, 1), (5, 2)):
+        messages = json.loads(f"[{got[c].messages}]")
+        assert messages[0]["tool_calls"][0]["arguments"] == {"x": x} and messages[1]["content"] == str(c)
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     schema = {"add": {"type": "object", "required": ["x"], "properties": {"x": {"type": "integer"}}, "additionalProperties": False}}
     turns = [(1, 0, "user", "hi", 1), (1, 1, "assistant", None, 1), (2, 1, "assistant", "é", 1), (None, None, None, None, 1), (3, 0, "assistant", "o", 1)]

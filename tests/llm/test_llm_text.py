@@ -59,6 +59,11 @@ def test_text_after_and_in_odd_tags_is_read(tag, read):
     assert [b.text for b in html_text.blocks(page)] == [" ".join(f"One {read} two.".split()), "Three.", "Four."]
 
 
+def test_tags_end_where_browsers_end_them():
+    page = """<article><p class="x"">One</p><p title=it's>super<wbr>cali<img src="a>b">fragil</p><p data-x='a"b>c'>a<br>b 1<2</p></article>"""
+    assert [b.text for b in html_text.blocks(page)] == ["One", "supercalifragil", "a b 1<2"]
+
+
 def test_quality_learns_from_good_and_unlabelled_texts():
     rng = np.random.default_rng(0)
     good = rng.normal(1, 1, (4000, 5))
@@ -137,6 +142,28 @@ def test_dates_and_credentials_are_hidden_in_every_text(spark):
     assert [t.replace("03.07", "3.7").replace("03/07", "3/7") for t in back] == [t.replace("03.07", "3.7") for t in lines]
 
 
+def test_addresses_of_any_length_and_script_are_hidden(spark):
+    # made-up addresses and numbers
+    names = ["Иван.Петров", "łśę", "Νίκος", "שלום", "山田", "김", "たろう", "a"]
+    lines = [f"{n}@example.com" for n in names] + ["a@b" + ".cc" * 40_000]
+    docs = spark.createDataFrame([(i, t, "s", None) for i, t in enumerate(lines)], DOCS)
+    hidden = pseudonyms.pseudonymise(docs, "secret", count_col="n").cache()
+    got = [r.text for r in hidden.collect()]
+    for old, new in zip(lines, got):
+        name, _, host = new.partition("@")
+        assert host == old.partition("@")[2] and all(c.isalpha() or c == "." for c in name)
+    assert sum(a == b for a, b in zip(lines, got)) <= 2  # one letter can be its own pseudonym
+    assert [r.text for r in pseudonyms.pseudonymise(hidden, "secret", reveal=True).collect()] == lines
+    assert all(chr(c).isalnum() for first, size in pseudonyms.RANGES for c in range(ord(first), ord(first) + size))
+
+
+def test_every_social_security_number_comes_back(spark):
+    numbers = spark.range(1500).select(F.format_string("%03d-%02d-%04d", 1 + F.col("id") % 600, 1 + F.col("id") % 99, 1 + F.col("id") * 5).alias("text"))
+    hidden = pseudonyms.pseudonymise(numbers, "secret").cache()
+    assert hidden.where(~F.col("text").rlike(pseudonyms.SOCIAL)).count() == 0
+    assert sorted(r.text for r in pseudonyms.pseudonymise(hidden, "secret", reveal=True).collect()) == sorted(r.text for r in numbers.collect())
+
+
 def test_permutations_are_one_to_one(spark):
     rows = spark.range(1000).select(
         pseudonyms.permute_number(F.col("id"), 25, 40, "k").alias("a"),
