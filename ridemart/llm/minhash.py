@@ -8,9 +8,9 @@ shingles; two documents share it with the probability of their likeness.
 Coordinates are cut into bands.  Documents with an equal band share a bucket:
 
 * equal sets are collapsed first, so thousands of copies count once;
-* every member of a bucket is compared with its first one, which joins the near copies of one text;
-* only members that aren't linked with the first need more.  In small buckets they are compared with all others;
-  large buckets are split by a second equal band, and so on, so that a passage which very many documents share
+* every member of a bucket is compared with its first and its last one, which joins the near copies of one text;
+* only buckets that still hold several groups need more.  Small ones compare the members of different groups;
+  large ones are split by a second equal band, and so on, so that a passage which very many documents share
   does not lead to all their pairs.  What is still apart after the last split is compared in full.
 
 Every link is confirmed on the full sets of shingles.  At the likeness asked for, a pair shares no band at all
@@ -152,8 +152,8 @@ def confirm(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent: int, sh
 
 
 def _shared(buckets: DataFrame) -> DataFrame:
-    """The members of buckets with several sets, each with its bucket's size and first member."""
-    first = buckets.groupBy("key").agg(F.min("node").alias("head"), F.count("*").alias("size"))
+    """The members of buckets with several sets, each with its bucket's size, first and last member."""
+    first = buckets.groupBy("key").agg(F.min("node").alias("head"), F.max("node").alias("tail"), F.count("*").alias("size"))
     return buckets.join(first.where("size > 1"), "key")
 
 
@@ -164,6 +164,10 @@ def _alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return known.where(F.least("n_head", "n_node") * 100 >= F.greatest("n_head", "n_node") * percent).select("head", "node")
 
 
+def _groups(links: list[DataFrame]) -> DataFrame:
+    return connected_components(reduce(DataFrame.union, links)).withColumnRenamed("id", "node")
+
+
 def link_sets(sets: DataFrame, docs: DataFrame, percent: int, shingle_words: int) -> DataFrame:
     """(node, component) for all sets that are linked with another one."""
     buckets = sets.select("node", F.posexplode("bands").alias("band", "key"))
@@ -178,23 +182,23 @@ def link_sets(sets: DataFrame, docs: DataFrame, percent: int, shingle_words: int
 
     for split in range(SPLITS + 1):
         shared = _shared(buckets).checkpoint()
-        compare(shared.where("node != head").select("head", "node"))
-        joined = reduce(DataFrame.union, links).toDF("head", "node")
-        apart = shared.where("node != head").join(joined, ["head", "node"], "left_anti").where("size > 2").checkpoint()
+        compare(shared.select("head", "node").union(shared.where("head != tail").select("tail", "node")).where("head != node"))
+        grouped = shared.join(_groups(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+        several = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+        apart = grouped.where("size > 2").join(several.select("key"), "key").checkpoint()
         if apart.isEmpty():
             break
-        last = split == SPLITS
-        small = apart.select("key", F.col("node").alias("one")) if last else apart.where(F.col("size") <= SMALL_BUCKET).select("key", F.col("node").alias("one"))
-        met = small.join(shared.where("node != head").select("key", "node"), "key").where("one != node")
-        compare(met.select(F.least("one", "node").alias("head"), F.greatest("one", "node").alias("node")))
-        large = apart.where(F.col("size") > SMALL_BUCKET).select("key").distinct()
-        if last or large.isEmpty():
+        small = apart if split == SPLITS else apart.where(F.col("size") <= SMALL_BUCKET)
+        one, other = (small.select("key", F.col("node").alias(n), F.col("component").alias(f"of_{n}")) for n in ("head", "node"))
+        compare(one.join(other, "key").where("head < node AND of_head != of_node").select("head", "node"))
+        large = apart.where(F.col("size") > SMALL_BUCKET).select("key", "band", "node")
+        if split == SPLITS or large.isEmpty():
             break
         step = F.explode(F.sequence(F.lit(1), F.lit(NEXT_BANDS)))
-        onward = shared.join(large, "key").join(sets.select("node", "bands"), "node").select("node", "band", "key", "bands", step.alias("step"))
+        onward = large.join(sets.select("node", "bands"), "node").select("node", "band", "key", "bands", step.alias("step"))
         onward = onward.withColumn("band", (F.col("band") + F.col("step")) % BANDS)
         buckets = onward.select("node", "band", F.xxhash64("key", F.get("bands", F.col("band"))).alias("key"))
-    return connected_components(reduce(DataFrame.union, links)).withColumnRenamed("id", "node")
+    return _groups(links)
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85, shingle_words: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
