@@ -17,7 +17,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridemart import ingestion, ride_totals, storage
+from ridemart import ingestion, ride_totals, runs, storage
 from ridemart.plans import (
     analytics,
     anomalies,
@@ -32,6 +32,7 @@ from ridemart.plans import (
     network,
     quality,
     rider_changes,
+    rider_overlap,
     trip_spend,
     usage,
     warehouse,
@@ -509,6 +510,19 @@ def demand_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
     return anomalies.demand_anomalies(Dataset(spark, base_dir).trips)
 
 
+def shared_riders_between_stations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many riders any two stations have in common.  Summaries are stored, and new trips are added to them."""
+    trips, root = Dataset(spark, base_dir).trips, storage.table_location(spark, base_dir, "station_riders")
+    done = runs.committed(spark, root)
+    new = runs.new_files([trips], done)
+    if new:
+        run = storage.new_run_id()
+        rider_overlap.summaries(trips.where(runs.within(new))).write.parquet(f"{root}/summaries/run={run}")
+        runs.commit(spark, root, done, run, new)
+    stored = runs.stored(spark, root, "summaries", runs.committed(spark, root))
+    return rider_overlap.shared_riders(storage.write_table(rider_overlap.merged(stored), f"{root}/stations"))
+
+
 def top_routes(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten most ridden routes of each calendar month."""
     return analytics.top_routes(Dataset(spark, base_dir).trips)

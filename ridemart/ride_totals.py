@@ -5,10 +5,8 @@ out which trips they add or correct.  A corrected trip's earlier version is take
 signed changes to the totals of every report; the sum of all changes is the report.  A trip whose rider's membership
 or birthday has changed counts as corrected too.
 
-A run writes the versions it counted, its changes and the riders it knew under an id of its own, and then commits by
-adding its files to ``runs``.  Readers see committed runs only, so a run that stops halfway has no effect, and the next
-one takes the same input again.  If two runs start from the same state, one of them counts and the other's input stays
-open.  A trip's version wins by the same order as in ``plans.ingest.merge_trip_uploads``, whatever the order of arrival.
+A run writes the versions it counted, its changes and the riders it knew, and commits them as :mod:`ridemart.runs`
+describes.  A trip's version wins by the same order as in ``plans.ingest.merge_trip_uploads``, whatever the order of arrival.
 """
 
 from __future__ import annotations
@@ -16,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridemart import storage
+from ridemart import runs, storage
 from ridemart.functions import age as A
 from ridemart.functions import time as T
 from ridemart.plans.facts import rider_profile
@@ -37,26 +35,6 @@ GROUPS = {
 VERSION = ["uploaded", "received_at", "file_name", "line_no", "end", *TRIP_FIELDS]
 
 
-def _files(table: DataFrame) -> DataFrame:
-    """The files of a table; one that was written anew counts as another file."""
-    m = F.col("_metadata")
-    return table.select(m.file_path.alias("path"), m.file_size.alias("size"), F.unix_micros(m.file_modification_time).alias("written")).distinct()
-
-
-def _committed(spark: SparkSession, root: str) -> DataFrame | None:
-    """The files of all runs that count: of runs with one number, the one with the smallest id."""
-    runs = storage.read_table(spark, f"{root}/runs")
-    if runs is None:
-        return None
-    return runs.join(runs.groupBy("number").agg(F.min("run").alias("run")), ["number", "run"])
-
-
-def _stored(spark: SparkSession, root: str, table: str, runs: DataFrame | None) -> DataFrame | None:
-    if runs is None:
-        return None
-    return storage.read_table(spark, f"{root}/{table}").join(runs.select("number", "run").distinct(), "run")
-
-
 def offered_versions(trips: DataFrame, landing: DataFrame) -> DataFrame:
     """(trip_id, version): the greatest version of each trip among the given rows and lines."""
     rows = trips.select(*TRIP_FIELDS, F.lit(0).alias("uploaded"), T.parse_trip_time("ended_at").alias("end"))
@@ -93,11 +71,10 @@ def changes(trips: DataFrame) -> DataFrame:
 def update(trips: DataFrame, landing: DataFrame, riders: DataFrame, root: str) -> bool:
     """Count what is new since the last committed run under ``root``; returns whether there was anything."""
     spark = trips.sparkSession
-    runs = _committed(spark, root)
-    files = _files(trips).union(_files(landing))
-    new = (files if runs is None else files.join(runs, ["path", "size", "written"], "left_anti")).toPandas()
+    done = runs.committed(spark, root)
+    new = runs.new_files([trips, landing], done)
     profiles = rider_profile(riders, ("is_member", "birthday_date"))
-    known = _stored(spark, root, "riders", runs)
+    known = runs.stored(spark, root, "riders", done)
     moved = profiles
     if known is not None:
         last = known.groupBy("rider_id").agg(F.max_by(F.struct("is_member", "birthday_date"), "number").alias("was"))
@@ -105,14 +82,12 @@ def update(trips: DataFrame, landing: DataFrame, riders: DataFrame, root: str) -
         both = profiles.join(last, "rider_id", "full").where(~now.eqNullSafe(F.col("was")))
         moved = both.select("rider_id", "is_member", "birthday_date")
     moved = moved.checkpoint()
-    if new.empty and moved.isEmpty():
+    if not new and moved.isEmpty():
         return False
 
     run = storage.new_run_id()
-    number = 0 if runs is None else runs.agg(F.max("number")).first()[0] + 1
-    paths = F.col("_metadata.file_path").isin(list(new.path)) if len(new) else F.lit(False)
-    offered = offered_versions(trips.where(paths), landing.where(paths))
-    before = _stored(spark, root, "versions", runs)
+    offered = offered_versions(trips.where(runs.within(new)), landing.where(runs.within(new)))
+    before = runs.stored(spark, root, "versions", done)
     if before is None:
         after, undone = counted(offered, profiles), None
     else:
@@ -131,17 +106,12 @@ def update(trips: DataFrame, landing: DataFrame, riders: DataFrame, root: str) -
     signed = spark.read.parquet(f"{root}/versions/run={run}").withColumn("sign", F.lit(1))
     changes(signed if undone is None else signed.unionByName(undone)).write.parquet(f"{root}/changes/run={run}")
     moved.write.parquet(f"{root}/riders/run={run}")
-    _commit(spark, root, number, run, [tuple(f) for f in new.itertuples(index=False)])
+    runs.commit(spark, root, done, run, new)
     return True
 
 
-def _commit(spark: SparkSession, root: str, number: int, run: str, files: list[tuple]) -> None:
-    rows = [(*f, number, run) for f in files or [(None, None, None)]]
-    spark.createDataFrame(rows, "path string, size long, written long, number int, run string").write.mode("append").parquet(f"{root}/runs")
-
-
 def totals(spark: SparkSession, root: str) -> DataFrame:
     """The reports' totals so far: rides and minutes per group, without groups that corrections have emptied."""
-    signed = _stored(spark, root, "changes", _committed(spark, root))
+    signed = runs.stored(spark, root, "changes", runs.committed(spark, root))
     summed = signed.groupBy("report", *GROUPS).agg(*[F.sum(c).alias(c) for c in ("rides", "timed", "minutes")])
     return summed.where("rides > 0").select("report", *GROUPS, "rides", F.when(F.col("timed") > 0, F.col("minutes")).alias("total_minutes"))

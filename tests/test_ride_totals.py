@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from helpers import as_bag
-from ridemart import ride_totals, storage
+from ridemart import ride_totals, runs, storage
 from ridemart.jobs import incremental_ride_totals
 from ridemart.plans import facts, ingest
 from ridemart.sources import landing
@@ -60,7 +60,7 @@ def test_totals_equal_a_recount_after_every_delivery(spark, dataset, monkeypatch
     deliver(2)
     assert as_bag(incremental_ride_totals(spark, base).collect()) == recount(spark, base)
     deliver(3)
-    monkeypatch.setattr(ride_totals, "_commit", lambda *a: 1 / 0)
+    monkeypatch.setattr(runs, "commit", lambda *a: 1 / 0)
     with pytest.raises(ZeroDivisionError):  # stopped before its end, a run has no effect
         incremental_ride_totals(spark, base)
     monkeypatch.undo()
@@ -68,15 +68,15 @@ def test_totals_equal_a_recount_after_every_delivery(spark, dataset, monkeypatch
     deliver(3)
     assert as_bag(incremental_ride_totals(spark, base).collect()) == recount(spark, base)
 
-    runs = lambda: spark.read.parquet(storage.table_location(spark, base, "ride_totals") + "/runs").select("run").distinct().count()
-    before = runs()
-    assert as_bag(incremental_ride_totals(spark, base).collect()) == recount(spark, base) and runs() == before == 3
+    count_runs = lambda: spark.read.parquet(storage.table_location(spark, base, "ride_totals") + "/runs").select("run").distinct().count()
+    before = count_runs()
+    assert as_bag(incremental_ride_totals(spark, base).collect()) == recount(spark, base) and count_runs() == before == 3
 
     riders = pq.read_table(f"{base}/riders.parquet").to_pylist()
     changed = [{**r, "is_member": not r["is_member"], "birthday_date": "1990-01-02"} if i % 3 == 0 else r for i, r in enumerate(riders) if i % 7]
     pq.write_table(pa.Table.from_pylist(changed, pq.read_schema(f"{base}/riders.parquet")), f"{base}/riders.parquet")
     spark.catalog.refreshByPath(base)
-    assert as_bag(incremental_ride_totals(spark, base).collect()) == recount(spark, base) and runs() == 4
+    assert as_bag(incremental_ride_totals(spark, base).collect()) == recount(spark, base) and count_runs() == 4
 
 
 def test_a_later_run_writes_only_trips_that_changed(spark, dataset):
