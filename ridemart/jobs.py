@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ridemart import ingestion, ride_totals, runs, storage
 from ridemart.plans import (
+    allocation,
     analytics,
     anomalies,
     approx,
@@ -430,6 +431,12 @@ def payment_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
 # Operational analytics
 
 
+def payment_allocation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write and return the parts of every payment with the rides they paid for."""
+    ds = Dataset(spark, base_dir)
+    return _write_dim(spark, base_dir, "payment_allocation", allocation.payment_allocation(ds.payments, ds.trip_payments, ds.trips))
+
+
 def overlapping_trips(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pairs of trips in which one rider account rode two bikes at once."""
     return usage.overlapping_trips(Dataset(spark, base_dir).trips)
