@@ -24,6 +24,7 @@ from ridemart.plans import (
     anomalies,
     approx,
     asked,
+    chains,
     coded,
     dimensions,
     facts,
@@ -530,6 +531,11 @@ def shared_riders_between_stations(spark: SparkSession, base_dir: str) -> DataFr
     return rider_overlap.shared_riders(storage.write_table(rider_overlap.merged(stored), f"{root}/stations"))
 
 
+def frequent_station_chains(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sequences of stations from which many riders set off one after the other."""
+    return chains.frequent_station_chains(Dataset(spark, base_dir).trips)
+
+
 def top_routes(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten most ridden routes of each calendar month."""
     return analytics.top_routes(Dataset(spark, base_dir).trips)
