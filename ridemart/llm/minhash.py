@@ -164,8 +164,14 @@ def _alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return known.where(F.least("n_head", "n_node") * 100 >= F.greatest("n_head", "n_node") * percent).select("head", "node")
 
 
-def _groups(links: list[DataFrame]) -> DataFrame:
-    return connected_components(reduce(DataFrame.union, links)).withColumnRenamed("id", "node")
+def _leaders(links: list[DataFrame]) -> DataFrame:
+    """(node, component): the smallest set within two links of each, which near copies of one text mostly share.  Unlike
+    whole components it takes no search; sets that it fails to join are compared once more, and nothing is lost."""
+    links = reduce(DataFrame.union, links)
+    both = links.union(links.select("dst", "src")).toDF("node", "next").checkpoint()
+    near = both.groupBy("node").agg(F.least("node", F.min("next")).alias("low"))
+    further = both.join(near.select(F.col("node").alias("next"), "low"), "next")
+    return further.groupBy("node").agg(F.min("low").alias("component"))
 
 
 def link_sets(sets: DataFrame, docs: DataFrame, percent: int, shingle_words: int) -> DataFrame:
@@ -183,7 +189,7 @@ def link_sets(sets: DataFrame, docs: DataFrame, percent: int, shingle_words: int
     for split in range(SPLITS + 1):
         shared = _shared(buckets).checkpoint()
         compare(shared.select("head", "node").union(shared.where("head != tail").select("tail", "node")).where("head != node"))
-        grouped = shared.join(_groups(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+        grouped = shared.join(_leaders(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
         several = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
         apart = grouped.where("size > 2").join(several.select("key"), "key").checkpoint()
         if apart.isEmpty():
@@ -198,7 +204,7 @@ def link_sets(sets: DataFrame, docs: DataFrame, percent: int, shingle_words: int
         onward = large.join(sets.select("node", "bands"), "node").select("node", "band", "key", "bands", step.alias("step"))
         onward = onward.withColumn("band", (F.col("band") + F.col("step")) % BANDS)
         buckets = onward.select("node", "band", F.xxhash64("key", F.get("bands", F.col("band"))).alias("key"))
-    return _groups(links)
+    return connected_components(reduce(DataFrame.union, links)).withColumnRenamed("id", "node")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85, shingle_words: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
