@@ -15,6 +15,7 @@ is spread over many tasks.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,8 +24,8 @@ from ridemart.llm.session import ensure_checkpoint_dir
 
 WORD = r"[^\x20\x09-\x0D]++"
 DOCS_PER_BUCKET = 2_000
-# So many documents behind the cut of a source are looked at to fill what is left of its target.
-NEAR_CUT = 200
+# Room below this share of a source's target is filled by one document, larger room by further turns.
+SMALL_ROOM = 0.002
 # Schedules by a source's place in code point order, repeating: a general source that fades out, one that
 # stays, and one that comes in late. Their integrals are 5, 2 and 1.
 SCHEDULES = ((7.0, 5.0, 3.0), (2.0, 2.0, 2.0), (0.25, 0.75, 2.25))
@@ -79,85 +80,97 @@ def source_targets(sizes: DataFrame, schedules: Sequence[Sequence[float]] = SCHE
     return rows.withColumn("target", F.least("__limit", F.col("__w") * level)).drop("__w", "__limit", "__all", "__level")
 
 
-def fill(room: Column, near: Column) -> Column:
-    """Which documents of ``near``, an array of (size, place), fill ``room`` words best, the largest that fits first.
+def running_totals(rows: DataFrame) -> DataFrame:
+    """Add ``end``, the words of a source up to and with each row (source, order, size, __n, ...) in the order of ``order``.
 
-    Returns an array of (place, room), the room being what was left before the document.  The last one may be
-    larger than its room if that misses the target by less than leaving it out.
+    ``__n`` is at least the number of the source's rows; they are cut into buckets of about ``DOCS_PER_BUCKET``.
     """
-    add = lambda s, d: F.concat(s["picked"], F.array(F.struct(d["place"].alias("place"), s["room"].alias("room"))))
-    start = F.struct(room.alias("room"), F.array().cast("array<struct<place:bigint,room:bigint>>").alias("picked"))
-    take = lambda s, d: F.struct((s["room"] - d["size"]).alias("room"), add(s, d).alias("picked"))
+    rows = rows.withColumn("__bucket", F.pmod(F.shiftright("order", 8), F.ceil(F.col("__n") / DOCS_PER_BUCKET)))
+    sums = rows.groupBy(F.col("source").alias("__source"), F.col("__bucket").alias("__b")).agg(F.sum("size").alias("__sum"))
+    before = Window.partitionBy("__source").orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    sums = sums.select("__source", "__b", F.coalesce(F.sum("__sum").over(before), F.lit(0)).alias("__before"))
+    within = Window.partitionBy("source", "__bucket").orderBy("order", "size", "row").rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("end", F.sum("size").over(within))
+    rows = rows.join(sums, rows["source"].eqNullSafe(sums["__source"]) & (rows["__bucket"] == sums["__b"]))
+    return rows.withColumn("end", F.col("__before") + F.col("end")).drop("__source", "__b", "__before", "__bucket")
+
 
-    def end(s: Column) -> Column:
-        smallest = F.array_min(F.filter(near, lambda d: ~F.exists(s["picked"], lambda p: p["place"] == d["place"])))
-        return F.when(smallest["size"] < 2 * s["room"], add(s, smallest)).otherwise(s["picked"])
+def fillers(rest: DataFrame, rooms: DataFrame) -> DataFrame:
+    """Which documents of ``rest`` (source, row, order, size, __n) fill the ``rooms`` (source, room, target) that sources have left.
 
-    return F.aggregate(F.sort_array(near, asc=False), start, lambda s, d: F.when(d["size"] <= s["room"], take(s, d)).otherwise(s), end)
+    Returns (row, at), ``at`` being the words of the room taken up to and with the document.  Each turn goes on in the
+    same random order and passes over documents of more than half the room, so that the room at least halves or no such
+    document is left.  One last document, the nearest in size, closes what is left if that misses the target by less.
+    """
+    picked = []
+    rooms = rooms.select(F.col("source").alias("__s"), "room", "target", F.lit(0).cast("long").alias("used")).checkpoint(eager=True)
+    while True:
+        left = F.col("room") - F.col("used")
+        near = rest.join(rooms, rest["source"].eqNullSafe(rooms["__s"])).where((F.col("size") > 0) & (F.col("size") < 2 * left))
+        turn = running_totals(near.where((left > SMALL_ROOM * F.col("target")) & (2 * F.col("size") <= left)).drop("__s"))
+        turn = turn.where(F.col("end") <= left).select("source", "row", (F.col("used") + F.col("end")).alias("at")).checkpoint(eager=True)
+        if turn.isEmpty():
+            break
+        picked.append(turn.select("row", "at"))
+        rest = rest.join(turn.select("row"), "row", "left_anti")
+        used = turn.groupBy("source").agg(F.max("at").alias("__at"))
+        rooms = rooms.join(used, rooms["__s"].eqNullSafe(used["source"]), "left").select(
+            "__s", "room", "target", F.coalesce("__at", "used").alias("used")
+        ).checkpoint(eager=True)
+    last = near.groupBy("source").agg(F.min_by(F.struct("row", (F.col("used") + F.col("size")).alias("at")), F.struct(F.abs(left - F.col("size")), "order", "row")).alias("last"))
+    picked.append(last.select("last.row", "last.at"))
+    return reduce(DataFrame.union, picked)
 
 
 def mix(docs: DataFrame, schedules: Sequence[Sequence[float]] = SCHEDULES, total: float = 1.5, repeats: int = 2,
-        seed: int = 0) -> DataFrame:
+        seed: int = 0, row_col: str | None = None) -> DataFrame:
     """Assign every document (doc_id, source, text) its part in the mix.
 
     Returns (doc_id, size, source, source_size, target, copies, taken, positions), a row per input row: the
     document's words, its source's words and target, how often it is taken and the words that makes, and the
     training position, from 0 to 1, of each copy.  Null texts count as empty, a null source is a source of its
-    own; documents without words are never taken.
+    own; documents without words are never taken.  ``row_col`` names a column of ``docs`` that tells rows apart where
+    ids are null or repeated; it is returned too.
 
     Documents are taken whole and in random order, whatever their size, up to the first that exceeds its
-    source's target.  A few of those right behind this cut fill what is left.
+    source's target.  What is left of the target goes to the documents behind, see :func:`fillers`.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    sized = docs.select("doc_id", F.col("source").cast("string").alias("source"), size.alias("size")).checkpoint(eager=True)
+    carried = [row_col] if row_col else []
+    sized = docs.select("doc_id", *carried, F.col("source").cast("string").alias("source"), size.alias("size"))
+    sized = sized.withColumn("row", F.monotonically_increasing_id()).checkpoint(eager=True)
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("__n"))
     sources = source_targets(totals, schedules, total, repeats).withColumnRenamed("source", "__source")
     rows = sized.join(sources, sized["source"].eqNullSafe(sources["__source"])).drop("__source")
+    names = F.xxhash64("doc_id", *carried, F.lit(seed))
+    rows = running_totals(rows.withColumns({"order": names, "goal": F.round("target").cast("long")})).checkpoint(eager=True)
 
-    order = F.xxhash64("doc_id", F.lit(seed))
-    bucket = F.pmod(F.shiftright(order, 8), F.ceil(F.col("__n") / DOCS_PER_BUCKET))
-    rows = rows.withColumns({"__bucket": bucket, "__order": order})
-    sums = rows.groupBy(F.col("source").alias("__source"), F.col("__bucket").alias("__b")).agg(F.sum("size").alias("__sum"), F.count("*").alias("__many"))
-    before = Window.partitionBy("__source").orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = lambda c: F.coalesce(F.sum(c).over(before), F.lit(0))
-    sums = sums.select("__source", "__b", earlier("__sum").alias("__words_before"), earlier("__many").alias("__docs_before"))
-    within = Window.partitionBy("source", "__bucket").orderBy("__order", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
-    rows = rows.withColumns({"__end": F.sum("size").over(within), "__place": F.row_number().over(within)})
-    rows = rows.join(sums, rows["source"].eqNullSafe(sums["__source"]) & (rows["__bucket"] == sums["__b"])).select(
-        "doc_id", "size", "source", "source_size", "target", "weights", F.round("target").cast("long").alias("__goal"),
-        (F.col("__words_before") + F.col("__end")).alias("__end"), (F.col("__docs_before") + F.col("__place")).alias("__place"),
-    ).checkpoint(eager=True)
-
-    # the last time through a source ends at the cut, after __full words and __last documents
-    part = F.coalesce(F.try_mod("__goal", "source_size"), F.lit(0))
-    fits = F.col("__end") <= part
-    highest = lambda c: F.coalesce(F.max(F.when(fits, F.col(c))), F.lit(0))
-    cuts = rows.groupBy(F.col("source").alias("__source")).agg(highest("__end").alias("__full"), highest("__place").alias("__last"))
-    near = rows.join(cuts, rows["source"].eqNullSafe(cuts["__source"])).where(
-        (part > F.col("__full")) & (F.col("size") > 0) & (F.col("__place") > F.col("__last")) & (F.col("__place") <= F.col("__last") + NEAR_CUT)
-    )
-    near = near.groupBy("__source").agg(
-        F.first(part - F.col("__full")).alias("__room"), F.collect_list(F.struct("size", F.col("__place").alias("place"))).alias("__near")
+    # the last time through a source ends at the cut, after ``full`` words
+    part = F.coalesce(F.try_mod("goal", "source_size"), F.lit(0))
+    cuts = rows.groupBy("source").agg(
+        F.first("target").alias("target"), F.first(part).alias("part"), F.coalesce(F.max(F.when(F.col("end") <= part, F.col("end"))), F.lit(0)).alias("full")
     )
-    fillers = near.select("__source", F.explode(fill(F.col("__room"), F.col("__near"))).alias("__filler"))
-    fillers = fillers.select("__source", F.col("__filler.place").alias("__at_place"), F.col("__filler.room").alias("__room"))
-    rows = rows.join(fillers, rows["source"].eqNullSafe(fillers["__source"]) & (rows["__place"] == fillers["__at_place"]), "left")
-
-    ends = F.transform(F.sequence(F.lit(0), F.lit(repeats - 1)), lambda k: k * F.col("source_size") + F.col("__end"))
-    ends = F.filter(ends, lambda x: x <= F.col("__goal"))
-    ends = F.when(F.col("__room").isNull(), ends).otherwise(F.concat(ends, F.array(F.col("__goal") - F.col("__room") + F.col("size"))))
+    rooms = cuts.select("source", "target", (F.col("part") - F.col("full")).alias("room")).where("room > 0")
+    behind = rows.where(F.col("end") > part).select("source", "row", "order", "size", "__n")
+    extra = fillers(behind, rooms).join(behind.select("row", "source"), "row")
+    extra = extra.join(rooms.withColumnRenamed("source", "__s"), extra["source"].eqNullSafe(F.col("__s"))).select("row", (F.col("at") - F.col("room")).alias("past_goal"))
+    rows = rows.join(extra, "row", "left")
+
+    ends = F.transform(F.sequence(F.lit(0), F.lit(repeats - 1)), lambda k: k * F.col("source_size") + F.col("end"))
+    ends = F.filter(ends, lambda x: x <= F.col("goal"))
+    ends = F.when(F.col("past_goal").isNull(), ends).otherwise(F.concat(ends, F.array(F.col("goal") + F.col("past_goal"))))
     taken = F.when(F.col("size") > 0, F.transform(ends, lambda x: x - F.col("size") / 2)).otherwise(F.array().cast("array<double>"))
     positions = F.transform("__at", lambda x: time_of(x / F.col("target") * area(F.col("weights")), F.col("weights")))
     return rows.withColumn("__at", taken).select(
-        "doc_id", "size", "source", "source_size", "target", F.size("__at").alias("copies"),
+        "doc_id", *carried, "size", "source", "source_size", "target", F.size("__at").alias("copies"),
         (F.size("__at") * F.col("size")).alias("taken"), positions.alias("positions"),
     )
 
 
-def in_training_order(docs: DataFrame, mixed: DataFrame) -> DataFrame:
+def in_training_order(docs: DataFrame, mixed: DataFrame, row_col: str = "doc_id") -> DataFrame:
     """The documents as training reads them: a row for every copy taken, sorted by position over all
-    partitions.  ``mixed`` comes from :func:`mix` over the same documents, whose ids are unique."""
-    places = mixed.where("copies > 0").select(F.col("doc_id").alias("__id"), F.explode("positions").alias("__position"))
-    rows = docs.join(places, docs["doc_id"] == places["__id"])
+    partitions.  ``mixed`` comes from :func:`mix` over the same documents; ``row_col`` tells their rows apart."""
+    places = mixed.where("copies > 0").select(F.col(row_col).alias("__id"), F.explode("positions").alias("__position"))
+    rows = docs.join(places, docs[row_col] == places["__id"])
     return rows.orderBy("__position", "__id").select(*[docs[c] for c in docs.columns])

@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 SAMPLE_ROWS = 12_000
 MARKS = b".,;:!?|*#$%&@/\\_=+~^<>(){}[]\"'-"
@@ -127,6 +128,21 @@ def fit(good: np.ndarray, unlabelled: np.ndarray, prior: float, hidden: int = 24
     return model
 
 
+def class_prior(good: np.ndarray, unlabelled: np.ndarray) -> float:
+    """The share of good texts among the unlabelled, estimated without any bad label.
+
+    A classifier of one half of the texts scores the other.  Above a high enough score nearly all unlabelled texts are good,
+    and there the shares of unlabelled and of good texts are in the ratio sought.  The score is the one with the lowest
+    upper bound of this ratio, as in Garg et al., "Mixture Proportion Estimation and PU Learning" (NeurIPS 2021).
+    """
+    model = fit(good[::2], unlabelled[::2], 0.5)
+    p, u = (np.sort(model.logits(x[1::2] if len(x) > 1 else x)) for x in (good, unlabelled))
+    above = lambda x: 1 - np.searchsorted(x, p) / len(x)
+    doubt = sum(np.sqrt(np.log(40) / (2 * len(x))) for x in (p, u))
+    best = np.argmin((above(u) + doubt) / above(p))
+    return float(above(u)[best] / above(p)[best])
+
+
 def _with_features(docs: DataFrame, keep: str) -> DataFrame:
     """(``keep``, x) of documents (keep, text); x holds the features."""
 
@@ -143,16 +159,14 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, pr
 
     At most ``sample_rows`` trusted good texts and as many unlabelled ones are used, chosen by a hash of the
     id, so the fit is repeatable and its data fit one machine at any corpus size.  ``prior`` is the share of
-    good texts in the corpus; by default it is estimated from the labelled documents.  Returns None if
-    there are no good texts to learn from.
+    good texts in the corpus; by default it is estimated from the good and the unlabelled texts.  Labels of bad
+    texts aren't needed and not used.  Returns None if there are no good texts to learn from.
     """
     ids = docs.select(F.col("doc_id").alias("id")).where("id IS NOT NULL")
     marks = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy(F.col("doc_id").alias("id")).agg(
         F.min("quality").alias("quality")
     )
     marked = ids.join(marks, "id")
-    if prior is None:
-        prior = marked.agg(F.avg(F.col("quality").cast("double"))).first()[0]
     by_chance = F.xxhash64("id", F.lit("quality sample"))
     good = marked.where("quality = 1").select("id", F.lit(1).alias("good")).orderBy(by_chance, "id").limit(sample_rows)
     any_text = ids.select("id", F.lit(0).alias("good")).orderBy(by_chance, "id").limit(sample_rows)
@@ -161,24 +175,26 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, pr
     rows = _with_features(texts, "good").toArrow()
     is_good = rows.column("good").to_numpy() == 1
     x = rows.column("x").combine_chunks().flatten().to_numpy().reshape(-1, N_FEATURES)
-    if prior is None or not is_good.any() or is_good.all():
+    if not is_good.any() or is_good.all():
         return None
+    if prior is None:
+        prior = class_prior(x[is_good], x[~is_good])
     return fit(x[is_good], x[~is_good], min(max(prior, 0.01), 0.99))
 
 
-def score(docs: DataFrame, model: Model | None) -> DataFrame:
-    """(doc_id, score) for every row of ``docs``: from 0 to 1, higher for good texts.  Null texts count as
+def with_score(docs: DataFrame, model: Model | None, name: str = "score") -> DataFrame:
+    """Every row of ``docs`` with its score: from 0 to 1, higher for good texts.  Null texts count as
     empty.  Without a model every score is 0.5."""
+    at = docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores = np.full(batch.num_rows, 0.5)
             if model is not None and batch.num_rows:
-                scores = model.scores(np.array([features(t.as_py()) for t in batch.column(1)]))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores)], names=["doc_id", "score"])
+                scores = model.scores(np.array([features(t.as_py()) for t in batch.column(at)]))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], names=[*batch.schema.names, name])
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return rows.mapInArrow(run, "doc_id long, score double")
+    return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField(name, DoubleType())]))
 
 
 def held_out(doc_id: str = "doc_id"):
@@ -186,21 +202,26 @@ def held_out(doc_id: str = "doc_id"):
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
 
 
+def _learned(docs: DataFrame, labels: DataFrame, sample_rows: int) -> Model | None:
+    """The model of the documents outside the held-out fifth."""
+    seen = F.coalesce(~held_out(), F.lit(True))
+    return train(docs.select("doc_id", "text").where(seen), labels.where(seen), sample_rows)
+
+
 def quality_scores(docs: DataFrame, labels: DataFrame, keep_from: float = KEEP_FROM, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """Train on the documents outside the held-out fifth, then score all of them.
 
     Returns (doc_id, held_out, score, predicted), one row per input row; ``predicted`` is 1 from a score of
     ``keep_from`` on.  Rows with a null id are scored and not held out.
     """
-    seen = F.coalesce(~held_out(), F.lit(True))
-    model = train(docs.select("doc_id", "text").where(seen), labels.where(seen), sample_rows)
-    return score(docs, model).select(
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    return with_score(rows, _learned(docs, labels, sample_rows)).select(
         "doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= keep_from).cast("int").alias("predicted"),
     )
 
 
-def keep_good(docs: DataFrame, labels: DataFrame, keep_from: float = KEEP_FROM) -> DataFrame:
-    """The documents whose score reaches ``keep_from``, unchanged."""
-    bad = quality_scores(docs, labels, keep_from).where("predicted = 0").select(F.col("doc_id").alias("__bad")).distinct()
-    return docs.join(bad, docs["doc_id"] == bad["__bad"], "left_anti")
+def keep_good(docs: DataFrame, labels: DataFrame, keep_from: float = KEEP_FROM, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+    """The documents whose score reaches ``keep_from``, unchanged.  Each row is judged by its own text, whatever its id."""
+    scored = with_score(docs, _learned(docs, labels, sample_rows), "__score")
+    return scored.where(F.col("__score") >= keep_from).drop("__score")

@@ -25,6 +25,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ridemart.llm.session import ensure_checkpoint_dir
 from ridemart.operators.graph import connected_components
@@ -57,14 +58,18 @@ def fingerprint(text: str | None, shingle_words: int = 3) -> int:
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, fp) for every document; ``fp`` holds the 64 bits in a signed long."""
+    return _with_fingerprint(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")), shingle_words)
+
+
+def _with_fingerprint(rows: DataFrame, shingle_words: int) -> DataFrame:
+    """The rows (..., text) with ``fp`` in place of the text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            fps = np.fromiter((fingerprint(t.as_py(), shingle_words) for t in batch.column(1)), np.uint64, batch.num_rows)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(fps.view(np.int64))], names=["id", "fp"])
+            fps = np.fromiter((fingerprint(t.as_py(), shingle_words) for t in batch.columns[-1]), np.uint64, batch.num_rows)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(fps.view(np.int64))], names=[*batch.schema.names[:-1], "fp"])
 
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    return rows.mapInArrow(run, "id long, fp long")
+    return rows.mapInArrow(run, StructType([*rows.schema.fields[:-1], StructField("fp", LongType())]))
 
 
 def _variants(fps: DataFrame) -> DataFrame:
@@ -190,19 +195,26 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, id_col: str = "doc_
     """
     ensure_checkpoint_dir(docs.sparkSession)
     fps = fingerprints(docs, shingle_words, id_col, text_col).checkpoint(eager=True)
+    return _grouped(fps).select(
+        F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
+    )
+
+
+def _grouped(fps: DataFrame) -> DataFrame:
+    """The rows (id, fp, ...) with the smallest ``id`` of their group as ``component_id``."""
     parts = connected_components(near_links(fps)).withColumnsRenamed({"id": "fp", "component": "root"})
     firsts = fps.groupBy("fp").agg(F.min("id").alias("first"))
     known = firsts.join(parts, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
     names = known.groupBy("root").agg(F.min("first").alias("component_id"))
     groups = known.join(names, "root").select("fp", "component_id")
-    return fps.join(groups, "fp").select(
-        F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
-    )
+    return fps.join(groups, "fp")
 
 
-def keep_one_of_each(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """The documents without near-duplicates: of every group only the one with the smallest id stays.
-    Rows without an id stay; rows that repeat an id stay or go together."""
-    groups = near_duplicates(docs, shingle_words)
-    extra = groups.where("doc_id != component_id").select(F.col("doc_id").alias("__extra")).distinct()
-    return docs.join(extra, docs["doc_id"] == extra["__extra"], "left_anti")
+def keep_one_of_each(docs: DataFrame, shingle_words: int = 3, row_col: str = "doc_id") -> DataFrame:
+    """The documents without near-duplicates: of every group only the row with the smallest id stays, one without an
+    id only if no other has one.  ``row_col`` tells rows apart where ids are null or repeated."""
+    ensure_checkpoint_dir(docs.sparkSession)
+    name = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").cast("long").alias("doc_id"), F.col(row_col).alias("row"))
+    rows = docs.select(name.alias("id"), F.col("text").cast("string").alias("text"))
+    extra = _grouped(_with_fingerprint(rows, shingle_words).checkpoint(eager=True)).where("id != component_id")
+    return docs.join(extra.select(F.col("id.row").alias("__extra")), docs[row_col] == F.col("__extra"), "left_anti")
