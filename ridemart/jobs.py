@@ -25,8 +25,10 @@ from ridemart.plans import (
     approx,
     asked,
     chains,
+    cleaning,
     coded,
     dimensions,
+    erasure,
     facts,
     habits,
     ingest,
@@ -405,6 +407,42 @@ def incremental_ride_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return ride_totals.totals(spark, root)
 
 
+def clean_source_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write clean versions of the delivered tables and a table of unreadable values; returns the trips.
+
+    Times, bike types and station ids that are written in another way are brought into one form, so that reports don't lose
+    their rows.
+    """
+    ds = Dataset(spark, base_dir)
+    return _write_all(spark, base_dir, {
+        "clean_trips": cleaning.clean_trips(ds.trips, ds.stations),
+        "clean_riders": cleaning.clean_riders(ds.riders),
+        "clean_stations": cleaning.clean_stations(ds.stations),
+        "clean_payments": cleaning.clean_payments(ds.payments),
+        "unreadable_values": cleaning.unreadable(ds.trips, ds.riders),
+    })["clean_trips"]
+
+
+def erase_removed_riders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all tables and landed lines without the riders whose accounts were removed; returns the trips.
+
+    Rides and payments stay, without the rider's id.  Of the rider only the removal stays on record.
+    """
+    ds = Dataset(spark, base_dir)
+    removed = erasure.removed_riders(ds.riders, ds.rider_updates)
+    erased = _write_dim(spark, base_dir, "erased_riders", removed)
+    riders = ds.riders.join(erased, ds.riders["rider_id"] == erased["erased"], "left_anti")
+    changes = erasure.only_removals(ds.rider_updates, erased)
+    return _write_all(spark, base_dir, {
+        "trips_after_erasure": erasure.without_id(ds.trips, "member_id", erased),
+        "payments_after_erasure": erasure.without_id(ds.payments, "rider_id", erased),
+        "riders_after_erasure": riders,
+        "rider_updates_after_erasure": changes,
+        "rider_history_after_erasure": rider_changes.rider_history(riders, changes),
+        "trip_landing_after_erasure": erasure.lines_without_ids(ds.trip_landing, erased),
+    })["trips_after_erasure"]
+
+
 # ---------------------------------------------------------------------------
 # Money paid for trips
 
@@ -609,6 +647,11 @@ def station_flow_rank(spark: SparkSession, base_dir: str) -> DataFrame:
     return network.station_flow_rank(Dataset(spark, base_dir).trips)
 
 
+def fastest_connections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The quickest known way from every station to every other, changes of bike included."""
+    return network.fastest_connections(Dataset(spark, base_dir).trips)
+
+
 def station_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Connected groups of stations in the route graph."""
     return network.station_clusters(Dataset(spark, base_dir).trips)
