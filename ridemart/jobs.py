@@ -37,6 +37,7 @@ from ridemart.plans import (
     quality,
     rider_changes,
     rider_overlap,
+    suggestions,
     trip_spend,
     usage,
     warehouse,
@@ -673,6 +674,17 @@ def membership_propensity(spark: SparkSession, base_dir: str) -> DataFrame:
     return models.membership_propensity(ds.riders, ds.trips, ds.payments)
 
 
+def station_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten stations for each rider that they haven't used yet but may like.
+
+    Also writes how often a held-back station is among the suggestions, beside the same for the most used stations.
+    """
+    ds = Dataset(spark, base_dir)
+    used = suggestions.numbered(suggestions.used_stations(ds.trips, ds.stations))
+    _write_dim(spark, base_dir, "station_suggestions_hit_rates", suggestions.hit_rates(used))
+    return _write_dim(spark, base_dir, "station_suggestions", suggestions.station_suggestions(used))
+
+
 def station_demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Next week's daily departures per station."""
     ds = Dataset(spark, base_dir)
