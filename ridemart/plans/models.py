@@ -137,14 +137,18 @@ def daily_departures(trips: DataFrame) -> DataFrame:
 
 def station_demand_forecast(trips: DataFrame, stations: DataFrame, horizon: int = 7, weeks: int = 4,
                             history: DataFrame | None = None) -> DataFrame:
-    """Forecast daily departures per listed station for the ``horizon`` days after the last ride date.
+    """Forecast daily departures per listed station for the ``horizon`` days after the last usual day.
+
+    A day is usual from a tenth of the median day's rides on, so that a few rides with a wrong date, however late,
+    don't move the forecast.
 
     Each forecast is the mean departures of the same weekday over the
     ``weeks`` weeks before the forecast window (days without rides count
     0), the seasonal average that suits weekly commuting patterns.
     """
     daily = history if history is not None else daily_departures(trips)
-    last = daily.select(F.max("date")).scalar()
+    days = daily.groupBy("date").agg(F.sum("departures").alias("rides"))
+    last = days.where(10 * F.col("rides") >= days.select(F.median("rides")).scalar()).select(F.max("date")).scalar()
     listed = stations.where(F.col("station_id").isNotNull()).select(
         F.col("station_id").alias("start_station_id")).distinct()
     targets = listed.select(

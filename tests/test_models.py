@@ -133,3 +133,15 @@ def test_duration_model_beats_the_mean_on_held_out_trips(made_up):
     rmse = pred.agg(F.sqrt(F.avg(F.pow(F.col("predicted_minutes") - F.col("trip_duration_minutes"), 2)))).first()[0]
     base = test.agg(F.sqrt(F.avg(F.pow(F.col("trip_duration_minutes") - F.lit(mean), 2)))).first()[0]
     assert rmse < 0.5 * base
+
+
+def test_rides_with_a_wrong_date_do_not_move_the_forecast(spark):
+    start = dt.date(2021, 3, 1)
+    rows = [("a", start + dt.timedelta(days=i), 20 + i % 7) for i in range(35)]
+    wrong = [("a", dt.date(2099, 1, 1), 1), ("a", dt.date(2021, 12, 3), 1)]
+    stations = spark.createDataFrame([("a", "A", 0.0, 0.0)], "station_id string, name string, longitude double, latitude double")
+    frame = lambda r: spark.createDataFrame(r, "start_station_id string, date date, departures long")
+    plain, disturbed = (
+        {r.date: r.forecast_departures for r in models.station_demand_forecast(None, stations, history=frame(r)).collect()} for r in (rows, rows + wrong)
+    )
+    assert plain == disturbed == {start + dt.timedelta(days=35 + i): 20 + i for i in range(7)}
