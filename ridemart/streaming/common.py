@@ -33,12 +33,17 @@ def file_stream(spark: SparkSession, folder: str, schema: StructType, max_files:
     return reader.parquet(folder).select(*[f.name for f in schema.fields])
 
 
-def write_batch(df: DataFrame, root: str, table: str, batch_id: int) -> None:
-    """Write one attempt at a micro-batch's rows for ``table`` and commit it."""
+def write_batch(df: DataFrame, root: str, table: str, batch_id: int, commit_empty: bool = True) -> DataFrame:
+    """Write one attempt at a micro-batch's rows for ``table``, commit it and return the rows as written."""
     attempt = "a" + uuid.uuid4().hex
-    df.write.mode("errorifexists").parquet(f"{root}/{table}/batch_id={batch_id}/attempt={attempt}")
+    path = f"{root}/{table}/batch_id={batch_id}/attempt={attempt}"
+    df.write.mode("errorifexists").parquet(path)
+    written = df.sparkSession.read.schema(df.schema).parquet(path)
+    if not commit_empty and written.isEmpty():
+        return written
     commit = df.sparkSession.createDataFrame([(batch_id, attempt)], "batch_id long, attempt string")
     commit.write.mode("append").parquet(f"{root}/{table}_commits")
+    return written
 
 
 def read_batches(spark: SparkSession, root: str, table: str) -> DataFrame | None:

@@ -67,5 +67,6 @@ def stream_unpaid_trips(spark: SparkSession, base_dir: str) -> DataFrame:
     root = _root(spark, base_dir, "unpaid_trips")
     for query in unpaid.start_feeds(spark, {t: table_path(base_dir, t) for t in unpaid.REDUCED}, root):
         run_to_end(query)
-    unpaid.report_overdue(spark, root)
-    return unpaid.unpaid_trips(spark, root)
+    found = storage.write_table(unpaid.unpaid_trips(spark, root), f"{root}/unpaid")
+    unpaid.report_overdue(spark, root, among=found)
+    return found

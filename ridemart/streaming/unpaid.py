@@ -1,16 +1,14 @@
 """Trips that no payment has covered some days after they ended, followed up while trips and payments arrive.
 
 Trips, payments and the key between them arrive as three streams, in any order and with corrections.  Each micro-batch is
-reduced to one version per key and written; nothing is held in memory between batches, and versions that arrive apart meet
-when the tables are read.  A payment that turns up late thus changes the list, however late it is.
+written as it arrives; nothing is held in memory between batches, and versions of a row, whether they arrive together or
+apart, meet when the tables are read.  A payment that turns up late thus changes the list, however late it is.
 
 ``report_overdue`` writes down the trips that have become overdue since the last report, each trip once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,14 +27,17 @@ def _links(rows: DataFrame) -> DataFrame:
     return rows.select("trip_id", "payment_id").where("trip_id IS NOT NULL AND payment_id IS NOT NULL").distinct()
 
 
-REDUCED: dict[str, Callable[[DataFrame], DataFrame]] = {"trips": dedupe_trips, "payments": dedupe_payments, "trip_payments": _links}
+# tables that are reduced to one version per key when they are read
+REDUCED = ["trips", "payments", "trip_payments"]
 
 
 def start_feeds(spark: SparkSession, folders: dict[str, str], root: str, available_now: bool = True) -> list[StreamingQuery]:
     """Start one query per table of ``folders``; progress and versions live under ``root``."""
 
     def start(table: str, folder: str) -> StreamingQuery:
-        keep = lambda batch, batch_id: write_batch(REDUCED[table](batch), root, table, batch_id)
+        def keep(batch: DataFrame, batch_id: int) -> None:
+            write_batch(batch, root, table, batch_id)
+
         stream = file_stream(spark, folder, schemas.BY_NAME[table]).writeStream.foreachBatch(keep)
         stream = stream.option("checkpointLocation", f"{root}/_checkpoints/{table}")
         return (stream.trigger(availableNow=True) if available_now else stream.trigger(processingTime="30 seconds")).start()
@@ -61,18 +62,16 @@ def unpaid_trips(spark: SparkSession, root: str) -> DataFrame:
     return unpaid(tables["trips"], tables["trip_payments"], tables["payments"])
 
 
-def report_overdue(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+def report_overdue(spark: SparkSession, root: str, as_of=None, among: DataFrame | None = None) -> DataFrame:
     """Write down and return the trips that are overdue at ``as_of`` (default: today) and weren't reported before.
+    ``among`` saves finding the unpaid trips again.
 
     A report that was stopped halfway doesn't count, and the next one holds its trips.
     """
-    overdue = unpaid_trips(spark, root).where(F.col("due_date") < A.as_of_date(as_of))
+    overdue = (unpaid_trips(spark, root) if among is None else among).where(F.col("due_date") < A.as_of_date(as_of))
     earlier = read_batches(spark, root, "reports")
     number = 0
     if earlier is not None:
         number = (earlier.agg(F.max("batch_id")).first()[0] or 0) + 1
         overdue = overdue.join(earlier.select("trip_id"), "trip_id", "left_anti")
-    new = overdue.checkpoint()
-    if not new.isEmpty():
-        write_batch(new, root, "reports", number)
-    return new
+    return write_batch(overdue, root, "reports", number, commit_empty=False)

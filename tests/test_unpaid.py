@@ -34,3 +34,9 @@ def test_unpaid_trips_in_any_order_of_arrival(spark, odd_dir, tmp_path):
     assert got.columns == columns and as_bag(got.collect()) == as_bag(expected)
     assert len(reported) == len(set(reported)) and {r[0] for r in expected if r[3].year < 2200} <= set(reported)
     assert unpaid.report_overdue(spark, root, "2200-01-01").isEmpty()
+
+
+def test_overdue_trips_are_reported_from_a_list_already_found(spark, tmp_path):
+    found = spark.sql("SELECT 'a' trip_id, 1L member_id, timestamp'2021-01-01' ended_at, date'2021-01-31' due_date, CAST(NULL AS date) paid_late_on")
+    report = lambda day: [r.trip_id for r in unpaid.report_overdue(spark, str(tmp_path), day, among=found).collect()]
+    assert [report(d) for d in ("2021-01-31", "2021-02-01", "2021-02-02")] == [[], ["a"], []]
