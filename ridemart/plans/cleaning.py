@@ -5,6 +5,8 @@ Every table is one aggregation per key over its rows; trips look up the spelling
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,28 +26,33 @@ def trimmed(column: str) -> Column:
     return F.nullif(F.regexp_replace(column, rf"^{BLANKS}|{BLANKS}\z", ""), F.lit(""))
 
 
-def _parts(text: Column) -> list[Column]:
-    parts = F.split(text, "[-/ :]")
-    return [F.get(parts, F.lit(i)).try_cast("int") for i in range(6)]
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed a single time however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _from_parts(text: Column, use: Callable[..., Column]) -> Column:
+    """``use`` of the first six numbers in ``text``."""
+    numbers = F.transform(F.split(text, "[-/ :]"), lambda part: part.try_cast("int"))
+    return _once(numbers, lambda n: use(*[F.get(n, F.lit(i)) for i in range(6)]))
 
 
 def read_time(text: Column) -> Column:
     """A wall-clock time written day/month/year, month/day/year (if the former is no real date) or year-month-day."""
-    a, b, c, hour, minute, second = _parts(text)
-    at = lambda year, month, day: F.try_make_timestamp_ntz(year, month, day, hour, minute, F.coalesce(second, F.lit(0)))
-    return F.when(text.rlike(rf"^{SLASHED}{CLOCK}\z"), F.coalesce(at(c, b, a), at(c, a, b))).when(text.rlike(rf"^{DASHED}{CLOCK}\z"), at(a, b, c))
+    at = lambda year, month, day, hour, minute, second: F.try_make_timestamp_ntz(year, month, day, hour, minute, F.coalesce(second, F.lit(0)))
+    slashed = lambda a, b, c, *clock: F.coalesce(at(c, b, a, *clock), at(c, a, b, *clock))
+    return _once(text, lambda t: F.when(t.rlike(rf"^{SLASHED}{CLOCK}\z"), _from_parts(t, slashed)).when(t.rlike(rf"^{DASHED}{CLOCK}\z"), _from_parts(t, at)))
 
 
 def read_date(text: Column) -> Column:
     """A date in one of the ways of :func:`read_time`, or as eight digits from the year on."""
-    a, b, c, *_ = _parts(text)
     on = lambda year, month, day: F.try_make_timestamp_ntz(year, month, day, F.lit(0), F.lit(0), F.lit(0)).cast("date")
-    digits = [F.substring(text, start, n).try_cast("int") for start, n in ((1, 4), (5, 2), (7, 2))]
-    return (
-        F.when(text.rlike(rf"^{SLASHED}\z"), F.coalesce(on(c, b, a), on(c, a, b)))
-        .when(text.rlike(rf"^{DASHED}\z"), on(a, b, c))
-        .when(text.rlike(r"^[0-9]{8}\z"), on(*digits))
-    )
+    digits = lambda t: [F.substring(t, start, n).try_cast("int") for start, n in ((1, 4), (5, 2), (7, 2))]
+    return _once(text, lambda t: (
+        F.when(t.rlike(rf"^{SLASHED}\z"), _from_parts(t, lambda a, b, c, d, e, f: F.coalesce(on(c, b, a), on(c, a, b))))
+        .when(t.rlike(rf"^{DASHED}\z"), _from_parts(t, lambda a, b, c, d, e, f: on(a, b, c)))
+        .when(t.rlike(r"^[0-9]{8}\z"), on(*digits(t)))
+    ))
 
 
 def _spelled_like(trips: DataFrame, column: str, stations: DataFrame) -> DataFrame:

@@ -55,3 +55,10 @@ def test_erased_riders_leave_only_their_removal(spark):
     landing = spark.createDataFrame([("f", n, line, at(1)) for n, line in enumerate(lines)] + [("f", 0, "t,b,x,y,1,7,1", at(1))], TRIP_LANDING)
     got = erasure.lines_without_ids(landing, erased)
     assert got.count() == len(lines) + 1 and {r.line_no: r.line for r in got.collect()} == dict(enumerate(lines.values()))
+
+
+def test_a_text_is_trimmed_once_however_it_is_read(spark):
+    rows = spark.createDataFrame([(" 31/1/2021 9:05 ",)], "t string")
+    for read in (cleaning.read_time, cleaning.read_date):
+        plan = rows.select(read(cleaning.trimmed("t")).alias("v"))._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("regexp_replace(") == 1
