@@ -12,13 +12,21 @@
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Sequence
 from itertools import combinations
 from math import prod
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridemart import storage
+
 BLOCK_LIMIT = 200
+MOST_ATOMS = 6
+# A part of an account's atoms is a number with one bit per atom.  Each part of two or more has a bit of its own, small parts first.
+_PARTS = sorted((p for p in range(1 << MOST_ATOMS) if p.bit_count() > 1), key=lambda p: (p.bit_count(), p))
+PART_BITS = [1 << _PARTS.index(p) if p in _PARTS else 0 for p in range(1 << MOST_ATOMS)]
+PARTS_INSIDE = [sum(PART_BITS[p] for p in _PARTS if p & whole == p) for whole in range(1 << MOST_ATOMS)]
 FIELDS = ["first_name", "last_name", "address", "birthday"]
 STREET_WORDS = {"street": "st", "avenue": "ave", "boulevard": "blvd", "road": "rd", "lane": "ln", "drive": "dr", "court": "ct", "place": "pl", "apartment": "apt"}
 # Latin letters with marks and the plain letters they consist of
@@ -60,34 +68,76 @@ def comparable(accounts: DataFrame) -> DataFrame:
     return rows.withColumn("atoms", F.array_sort(F.array_distinct(F.array_compact(atoms))))
 
 
-def candidate_pairs(rows: DataFrame, limit: int = BLOCK_LIMIT) -> DataFrame:
-    """(rider_id, other_rider_id): accounts that share atoms, each pair once.
+def _blocks(rows: DataFrame, limit: int) -> DataFrame:
+    """(rider_id, key, part, whole, large): the blocks in which each account is compared.
+
+    ``part`` tells which of the account's atoms the block shares, one bit each.  An account that is ``whole`` meets all
+    others of the block; in ``large`` blocks the rest don't meet each other.
+    """
+    bit = lambda i: F.call_function("shiftleft", F.lit(1), i)
+    pairs = F.array(*[F.lit(1 << i | 1 << j) for i, j in combinations(range(MOST_ATOMS), 2)])
+    parts = rows.select("rider_id", "atoms", F.explode(F.filter(pairs, lambda p: p < bit(F.size("atoms")))).alias("part"))
+    found = None
+    for size in range(2, MOST_ATOMS + 1):
+        key = F.xxhash64(F.filter("atoms", lambda _, i: F.col("part").bitwiseAND(bit(i)) != 0))
+        keyed = parts.select("rider_id", "part", key.alias("key"), (F.size("atoms") == size).alias("whole"))
+        members = keyed.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
+        shared = keyed.join(members, "key").select("rider_id", "key", "part", "whole", (F.col("members") > limit).alias("large")).checkpoint()
+        compared = (shared if size > 3 else shared.where("NOT large")).withColumn("whole", F.expr("whole OR NOT large"))
+        found = compared if found is None else found.union(compared)
+        large = shared.where("large")
+        if size == MOST_ATOMS or large.isEmpty():
+            break
+        further = F.filter(F.transform("atoms", lambda _, i: bit(i)), lambda b: b > F.col("part"))
+        parts = large.select("rider_id", "part").join(rows.select("rider_id", "atoms"), "rider_id")
+        parts = parts.select("rider_id", "atoms", F.explode(F.transform(further, lambda b: b + F.col("part"))).alias("part"))
+    return found
+
+
+def candidate_pairs(rows: DataFrame, limit: int = BLOCK_LIMIT, carried: Sequence[str] = ()) -> DataFrame:
+    """(rider_id, other_rider_id): accounts that share atoms, each pair once.  With ``carried`` columns, ``a`` and ``b`` hold
+    those of both accounts.
 
     Blocks of more than ``limit`` accounts are split by every further atom.  Only accounts that agree in all of their
     four or more atoms are compared in larger blocks, and they are likely duplicates anyway.
+
+    Two accounts may meet in many blocks.  Each account knows in which it is compared, so the first block that both share
+    is found from the two rows alone, and pairs needn't be stored or shuffled to drop repeated ones.
     """
-    atom = lambda i: F.get("atoms", F.lit(i))
-    pairs = F.array_compact(F.array(*[
-        F.when(atom(j).isNotNull(), F.struct(F.concat_ws("|", atom(i), atom(j)).alias("key"), F.lit(j).alias("last"))) for i, j in combinations(range(6), 2)
-    ]))
-    blocks = rows.select("rider_id", "atoms", F.explode(pairs).alias("b")).select("rider_id", "atoms", "b.*")
+    table = lambda values: F.array(*[F.lit(v).cast("long") for v in values])
+    bits, inside = table(PART_BITS), table(PARTS_INSIDE)
+    blocks = _blocks(rows, limit)
+    places = blocks.groupBy("rider_id").agg(
+        F.bit_or(F.when(F.col("whole"), F.get(bits, F.col("part"))).otherwise(F.lit(0).cast("long"))).alias("compared"),
+        F.collect_list(F.struct("key", "part", "whole", "large")).alias("places"),
+    )
+    own = F.struct(*carried) if carried else F.lit(0)
+    accounts = rows.select("rider_id", F.transform("atoms", lambda a: F.xxhash64(a)).alias("atoms"), own.alias("own")).join(places, "rider_id").checkpoint()
+    accounts = accounts.select("rider_id", "atoms", "own", "compared", F.inline("places"))
+
+    def blocks_of(x: str, y: str) -> Column:
+        """The blocks in which account x is compared with y."""
+        common = sum(F.coalesce(F.array_contains(f"{y}.atoms", F.get(f"{x}.atoms", F.lit(i))), F.lit(False)).cast("int") * (1 << i) for i in range(MOST_ATOMS))
+        return F.col(f"{x}.compared").bitwiseAND(F.get(inside, common))
+
+    def first(x: str, y: str) -> Column:
+        here = F.get(bits, F.col(f"{x}.part"))
+        return blocks_of(x, y).bitwiseAND(here * 2 - 1) == here
+
+    met = lambda x, y: F.when(blocks_of(x, y) != 0, first(x, y)).otherwise(first(y, x))
+    same = F.col("x.key") == F.col("y.key")
+    x_first = F.col("x.rider_id") < F.col("y.rider_id")
     found = None
-    for size in range(2, 7):
-        members = blocks.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
-        shared = blocks.join(members, "key").checkpoint()
-        whole = F.col("members") <= limit
-        if size > 3:
-            whole |= F.size("atoms") == size
-        small, every = shared.where(whole).select("key", "rider_id"), shared.select("key", F.col("rider_id").alias("other"))
-        met = small.join(every, "key").where("rider_id != other")
-        met = met.select(F.least("rider_id", "other").alias("rider_id"), F.greatest("rider_id", "other").alias("other_rider_id"))
-        found = met if found is None else found.union(met)
-        large = shared.where(F.col("members") > limit)
-        if size == 6 or large.isEmpty():
-            break
-        further = F.explode(F.filter(F.transform("atoms", lambda a, i: F.struct(a.alias("atom"), i.alias("at"))), lambda x: x["at"] > F.col("last"))).alias("x")
-        blocks = large.select("rider_id", "atoms", "key", further).select("rider_id", "atoms", F.concat_ws("|", "key", "x.atom").alias("key"), F.col("x.at").alias("last"))
-    return found.distinct()
+    for left, right, once in (
+        (accounts.where("NOT large"), accounts.where("NOT large"), x_first & first("x", "y")),
+        (accounts.where("large AND whole"), accounts.where("large"), F.when(x_first, met("x", "y")).otherwise(F.expr("NOT y.whole AND x.rider_id != y.rider_id") & met("y", "x"))),
+    ):
+        pairs = left.alias("x").join(right.alias("y"), same & once)
+        side = lambda column: (F.when(x_first, F.col(f"x.{column}")).otherwise(F.col(f"y.{column}")), F.when(x_first, F.col(f"y.{column}")).otherwise(F.col(f"x.{column}")))
+        ids, owns = side("rider_id"), side("own")
+        pairs = pairs.select(ids[0].alias("rider_id"), ids[1].alias("other_rider_id"), *([owns[0].alias("a"), owns[1].alias("b")] if carried else []))
+        found = pairs if found is None else found.union(pairs)
+    return found
 
 
 def _level(a: Column, b: Column, close: Column) -> Column:
@@ -97,22 +147,22 @@ def _level(a: Column, b: Column, close: Column) -> Column:
 def _name_level(a: Column, b: Column) -> Column:
     shorter = F.least(F.length(a), F.length(b))
     initial = (shorter == 1) & (F.substring(a, 1, 1) == F.substring(b, 1, 1))
-    return _level(a, b, initial | (F.levenshtein(a, b) <= F.when(shorter < 6, 1).otherwise(2)))
+    return _level(a, b, initial | (F.when(shorter < 6, F.levenshtein(a, b, 1) >= 0).otherwise(F.levenshtein(a, b, 2) >= 0)))
 
 
-def agreement(pairs: DataFrame, rows: DataFrame) -> DataFrame:
-    """The pairs with a level of agreement per field; names in the wrong order agree closely at best."""
-    side = lambda name, key: rows.select(F.col("rider_id").alias(key), F.struct(*FIELDS).alias(name))
-    both = pairs.join(side("a", "rider_id"), "rider_id").join(side("b", "other_rider_id"), "other_rider_id")
+def agreement(pairs: DataFrame) -> DataFrame:
+    """The pairs with a level of agreement per field of ``a`` and ``b``; names in the wrong order agree closely at best."""
     a, b = (lambda f: F.col(f"a.{f}")), (lambda f: F.col(f"b.{f}"))
-    straight = [_name_level(a(f), b(f)) for f in ("first_name", "last_name")]
-    crossed = [F.least(_name_level(a(f), b(g)), F.lit(CLOSE)) for f, g in (("first_name", "last_name"), ("last_name", "first_name"))]
-    names = F.when(crossed[0] + crossed[1] > straight[0] + straight[1], F.array(*crossed)).otherwise(F.array(*straight))
-    return both.select(
-        "rider_id", "other_rider_id", names.getItem(0).alias("first_name"), names.getItem(1).alias("last_name"),
-        _level(a("address"), b("address"), F.levenshtein(a("address"), b("address")) <= 3).alias("address"),
-        _level(a("birthday"), b("birthday"), F.levenshtein(a("birthday"), b("birthday")) <= 1).alias("birthday"),
+    names = {"first_name": ("first_name", "last_name"), "last_name": ("last_name", "first_name")}
+    levels = pairs.select(
+        "rider_id", "other_rider_id",
+        *[_name_level(a(f), b(same)).alias(f"{f}_straight") for f, (same, _) in names.items()],
+        *[F.least(_name_level(a(f), b(other)), F.lit(CLOSE)).alias(f"{f}_crossed") for f, (_, other) in names.items()],
+        _level(a("address"), b("address"), F.levenshtein(a("address"), b("address"), 3) >= 0).alias("address"),
+        _level(a("birthday"), b("birthday"), F.levenshtein(a("birthday"), b("birthday"), 1) >= 0).alias("birthday"),
     )
+    crossed = F.expr("first_name_crossed + last_name_crossed > first_name_straight + last_name_straight")
+    return levels.select("rider_id", "other_rider_id", *[F.when(crossed, F.col(f"{f}_crossed")).otherwise(F.col(f"{f}_straight")).alias(f) for f in names], "address", "birthday")
 
 
 def match_probabilities(patterns: dict[tuple[int, ...], int], rounds: int = 200) -> dict[tuple[int, ...], float]:
@@ -147,7 +197,8 @@ def duplicate_accounts(accounts: DataFrame, least: float = 0.5) -> DataFrame:
     birthday counts as missing.
     """
     rows = comparable(accounts).checkpoint()
-    compared = agreement(candidate_pairs(rows), rows).checkpoint()
+    # there are far more pairs than accounts: in columns of small numbers they take a few bytes each
+    compared = storage.stored_once(agreement(candidate_pairs(rows, carried=FIELDS)), "compared_accounts")
     counts = compared.groupBy(*FIELDS).count().collect()  # at most 4 levels in each of 4 fields
     probabilities = match_probabilities({tuple(r[:4]): r[4] for r in counts})
     likely = [(*p, v) for p, v in probabilities.items() if v >= least]

@@ -66,6 +66,12 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(run)
 
 
+def stored_once(df: DataFrame, name: str) -> DataFrame:
+    """``df`` computed once, for plans that use it several times: compressed columns in the shared folder take a fraction
+    of a checkpoint's space."""
+    return write_table(df, f"{output_root(df.sparkSession).rstrip('/')}/intermediate/{name}")
+
+
 def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     """Read the Parquet table at ``path``; None when it does not exist yet."""
     reader = spark.read

@@ -56,3 +56,13 @@ def test_spelling_and_birthdays(spark):
     got = rider_links.comparable(spark.createDataFrame(rows, ACCOUNTS)).orderBy("rider_id").collect()
     assert tuple(got[0])[1:5] == ("eloise", "oneilx", "12 long ave apt 3", "19850307")
     assert tuple(got[1])[1:5] == (None, None, None, "19850307") and got[2].birthday == "19850307" and got[3].birthday is None
+
+
+def test_pairs_are_found_once_and_never_shuffled(spark, people):
+    same = [(5000 + i, "Ann", "Lee", "1 Main St", "1990-01-02") for i in range(12)] + [(6000 + i, f"B{i}x", f"C{i}y", f"{i} Main St", "1990-01-02") for i in range(40)]
+    rows = rider_links.comparable(spark.createDataFrame(people + same, ACCOUNTS)).checkpoint()
+    for limit in (3, 10, 200):
+        pairs = rider_links.candidate_pairs(rows, limit=limit, carried=rider_links.FIELDS)
+        assert pairs.count() == pairs.select("rider_id", "other_rider_id").distinct().count() > 0
+        plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.lstrip().startswith("Union") and "Aggregate" not in plan  # nothing gathers the pairs after the join
