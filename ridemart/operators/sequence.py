@@ -5,10 +5,10 @@ task, so a rider holding a third of all trips would be sorted by a single
 task.  ``sequence_within_key`` instead:
 
 1. range-partitions the rows by (key, order): Spark samples the composite
-   key, so a hot key is cut across many partitions; the partitioned rows
-   are checkpointed so the cut stays fixed if an executor is lost;
+   key, so a hot key is cut across many partitions;
 2. numbers the rows inside each (partition, key) slice with a window, whose
-   groups are at most one partition large;
+   groups are at most one partition large, and stores them, so that the cut
+   stays fixed and the rows are shuffled once for both steps that follow;
 3. summarises each slice (row count, first and last carried value) and,
    for the few keys that span several partitions (at most two per
    partition, so the table is bounded by twice the partition count and is
@@ -27,6 +27,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridemart import storage
+
 
 def sequence_within_key(df: DataFrame, key: str, order: Sequence[Column], carry: str,
                         number: str = "seq", previous: str = "previous", following: str = "following") -> DataFrame:
@@ -34,11 +36,7 @@ def sequence_within_key(df: DataFrame, key: str, order: Sequence[Column], carry:
     the previous and following rows of the same key (null at either end)."""
     spark = df.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cut = (
-        df.repartitionByRange(parts, F.col(key), *order)
-        .withColumn("__pid", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
+    cut = df.repartitionByRange(parts, F.col(key), *order).withColumn("__pid", F.spark_partition_id())
     slice_w = Window.partitionBy("__pid", key).orderBy(*order)
     slice_all = Window.partitionBy("__pid", key)
     local = cut.select(
@@ -48,6 +46,7 @@ def sequence_within_key(df: DataFrame, key: str, order: Sequence[Column], carry:
         F.lag(carry).over(slice_w).alias("__lprev"),
         F.lead(carry).over(slice_w).alias("__lnext"),
     )
+    local = storage.stored_once(local, "numbered_slices")
     slices = local.groupBy("__pid", key).agg(
         F.max("__ln").alias("__n"),
         F.min_by(carry, F.col("__lrn")).alias("__first"),

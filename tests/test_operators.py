@@ -75,3 +75,10 @@ def test_k_nearest_with_crowded_spots_matches_brute_force(spark):
     df = spark.createDataFrame(pts, "id string, lat double, lon double")
     got = {(r.id, r.rank, r.neighbor_id, round(r.distance_km, 6)) for r in k_nearest(df, 3).collect()}
     assert got == expected
+
+
+def test_rows_are_numbered_once_for_all_that_follows(spark):
+    rows = spark.range(100).selectExpr("id % 3 AS key", "id")
+    numbered = sequence_within_key(rows, "key", [F.col("id")], "id")
+    assert "row_number" not in numbered._jdf.queryExecution().optimizedPlan().toString()
+    assert {(r.key, r.seq, r.previous) for r in numbered.collect()} == {(i % 3, i // 3 + 1, i - 3 if i > 2 else None) for i in range(100)}
