@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridemart import storage
 from ridemart.functions import time as T
 from ridemart.operators.sequence import sequence_within_key
 from ridemart.plans.dimensions import parsed_trips
@@ -19,10 +20,11 @@ def payment_allocation(payments: DataFrame, trip_payments: DataFrame, trips: Dat
     over all rides of the payer in the month of the payment (``pass``), in whole cents that differ by one at most, the
     earlier rides getting more.  Without such a ride it stays in one row without a trip (``open``).
     """
-    taken = dedupe_payments(payments).where("amount IS NOT NULL")
-    once = parsed_trips(dedupe_trips(trips)).select("trip_id", "member_id", "start_ts")
+    taken = storage.stored_once(dedupe_payments(payments).where("amount IS NOT NULL"), "payments")
+    once = storage.stored_once(parsed_trips(dedupe_trips(trips)).select("trip_id", "member_id", "start_ts"), "trip_starts")
     tied = payment_links(trip_payments).join(once.select("trip_id"), "trip_id", "left_semi").join(taken.select("payment_id"), "payment_id", "left_semi")
     tied = tied.select("payment_id", "trip_id", F.coalesce("amount", F.lit(0)).alias("amount")).where("amount != 0")
+    tied = storage.stored_once(tied, "tied_amounts")
     covered = tied.groupBy("payment_id").agg(F.sum("amount").alias("covered"))
     cents = ((F.col("amount") - F.coalesce("covered", F.lit(0))) * 100).cast("long")
     month = lambda day: F.date_format(day, "yyyy-MM")
@@ -32,8 +34,8 @@ def payment_allocation(payments: DataFrame, trip_payments: DataFrame, trips: Dat
     rides = once.where("member_id IS NOT NULL AND start_ts IS NOT NULL")
     rides = rides.select("trip_id", "start_ts", F.concat_ws(" ", "member_id", month(T.as_timestamp("start_ts"))).alias("rider_month"))
     counts = rides.groupBy("rider_month").agg(F.count("*").alias("rides"))
-    placed = sequence_within_key(rides, "rider_month", [F.col("start_ts"), F.col("trip_id")], "trip_id", number="place").select("rider_month", "trip_id", "place")
-    spread = rest.join(counts, "rider_month", "left")
+    placed = sequence_within_key(rides, "rider_month", [F.col("start_ts"), F.col("trip_id")], "rider_month", number="place").select("rider_month", "trip_id", "place")
+    spread = storage.stored_once(rest.join(counts, "rider_month", "left").select("payment_id", "rider_month", "cents", "rides"), "amounts_to_spread")
     more = (F.col("place") <= F.abs("cents") % F.col("rides")).cast("long")
     part = F.signum("cents").cast("long") * (F.floor(F.abs("cents") / F.col("rides")) + more)
     passes = spread.where("rides IS NOT NULL").join(placed, "rider_month").select("payment_id", "trip_id", F.lit("pass").alias("kind"), part.alias("cents")).where("cents != 0")
