@@ -45,6 +45,7 @@ def load_landed_files(spark: SparkSession, landing: DataFrame, root: str) -> Dat
             .withColumn("load_id", F.lit(load_id))
             .write.mode("append")
             .partitionBy("load_id")
+            .option("compression", storage.COMPRESSION)
             .parquet(lines_path)
         )
         pending.withColumn("load_id", F.lit(load_id)).write.mode("append").parquet(manifest_path)

@@ -380,18 +380,18 @@ def warehouse_refresh(spark: SparkSession, base_dir: str, as_of=None) -> DataFra
 
     Each landed file is loaded once.  The tables follow from what has been delivered and not from when, so a run
     without new input writes the same rows, and a stopped run is made good by the next.  Trips carry their rider's
-    membership and age as of the ride.
+    membership and age as of the ride.  Merged trips are stored once, as the trip dimension, from which the fact is made.
     """
     ds = Dataset(spark, base_dir)
+    merged = ingest.merge_trip_uploads(ds.trips, ingestion.uploads(_landed(spark, base_dir)))
     sources = _write_all(spark, base_dir, {
-        "trips_merged": ingest.merge_trip_uploads(ds.trips, ingestion.uploads(_landed(spark, base_dir))),
+        "dim_trips": dimensions.dim_trips(merged),
         "riders_current": rider_changes.merge_rider_changes(ds.riders, ds.rider_updates),
         "rider_history": rider_changes.rider_history(ds.riders, ds.rider_updates),
         "payments_deduplicated": quality.dedupe_payments(ds.payments),
     })
     trips, riders, history, payments = sources.values()
     return _write_all(spark, base_dir, {
-        "dim_trips": dimensions.dim_trips(trips),
         "dim_riders": dimensions.dim_riders(riders, as_of),
         "dim_payments": dimensions.dim_payments(payments),
         "dim_stations": dimensions.dim_stations(ds.stations),

@@ -23,8 +23,8 @@ def greatest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]
     ``order`` entries are compared left to right; ties fall through to the
     payload columns in the given order, so the choice is deterministic.
     """
+    carried = [p for p in payload if p not in keys]  # a key is the same in all rows it is compared with
     parts = [c.alias(f"__o{i}") for i, c in enumerate(order)]
-    parts += [F.col(p).alias(f"__p{i}") for i, p in enumerate(payload)]
+    parts += [F.col(p).alias(f"__p{i}") for i, p in enumerate(carried)]
     best = df.groupBy(*keys).agg(F.max(F.struct(*parts)).alias("__best"))
-    return best.select(*keys, *[F.col(f"__best.__p{i}").alias(p) for i, p in enumerate(payload)
-                                if p not in keys])
+    return best.select(*keys, *[F.col(f"__best.__p{i}").alias(p) for i, p in enumerate(carried)])

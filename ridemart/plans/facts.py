@@ -32,14 +32,12 @@ def rider_profile(riders: DataFrame, fields=("is_member", "birthday_date", "acco
 
 
 def with_station_names(trips: DataFrame, stations: DataFrame) -> DataFrame:
-    """Trips with parsed times and the names of both their stations."""
+    """Trips with the names of both their stations."""
     names = station_names(stations)
     start_names = names.select(F.col("station_id").alias("__s_id"), F.col("name").alias("start_station_name"))
     end_names = names.select(F.col("station_id").alias("__e_id"), F.col("name").alias("end_station_name"))
-    return (
-        parsed_trips(trips)
-        .join(start_names, F.col("start_station_id") == F.col("__s_id"), "left")
-        .join(end_names, F.col("end_station_id") == F.col("__e_id"), "left")
+    return trips.join(start_names, F.col("start_station_id") == F.col("__s_id"), "left").join(
+        end_names, F.col("end_station_id") == F.col("__e_id"), "left"
     )
 
 
@@ -69,15 +67,22 @@ def fact_trips(trips: DataFrame, stations: DataFrame, riders: DataFrame) -> Data
         F.col("rider_id").alias("__r_id"), "is_member", F.col("birthday_date").alias("__birthday")
     )
     return trip_fact_columns(
-        with_station_names(trips, stations).join(profile, F.col("member_id") == F.col("__r_id"), "left")
+        with_station_names(parsed_trips(trips), stations).join(profile, F.col("member_id") == F.col("__r_id"), "left")
     )
 
 
-def fact_trips_as_of(trips: DataFrame, stations: DataFrame, history: DataFrame) -> DataFrame:
-    """The trip fact with membership and birthday from the account version that was valid when the trip started."""
-    started = with_station_names(trips, stations).withColumn("__at", T.as_timestamp("start_ts"))
+def fact_trips_as_of(dim_trips: DataFrame, stations: DataFrame, history: DataFrame) -> DataFrame:
+    """The trip fact with membership and birthday from the account version that was valid when the trip started.
+
+    Trips of the trip dimension meet the versions with as few columns as they can: whatever follows from a trip's own
+    times or the small station table is added afterwards, so that the shuffle doesn't carry it.
+    """
     versions = history.select("rider_id", "valid_from", "valid_to", "is_member", F.col("birthday_date").alias("__birthday"))
-    return trip_fact_columns(started.join(versions, valid_version(F.col("member_id"), F.col("__at")), "left"))
+    matched = dim_trips.join(versions, valid_version(F.col("member_id"), F.col("started_at")), "left")
+    timed = matched.withColumns(
+        {"start_ts": F.col("started_at").cast("timestamp_ntz"), "end_ts": F.col("ended_at").cast("timestamp_ntz")}
+    ).withColumn("trip_duration_minutes", T.duration_minutes("start_ts", "end_ts"))
+    return trip_fact_columns(with_station_names(timed, stations))
 
 
 def fact_payments(payments: DataFrame, riders: DataFrame) -> DataFrame:

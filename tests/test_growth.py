@@ -4,8 +4,10 @@ import calendar
 import datetime
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
 from helpers import as_bag
-from ridemart import jobs
+from ridemart import jobs, storage
 
 
 def test_rebalancing_need_adds_up_daily_flows(spark, odd_dir):
@@ -65,3 +67,19 @@ def test_refreshed_fact_takes_riders_as_of_the_ride_and_settles(spark, odd_dir):
         assert r.is_member == (fits[0].is_member if fits else None)
         assert (r.member_id, r.start_station_id) == (merged[r.trip_id].member_id, merged[r.trip_id].start_station_id)
         assert fits or r.age_at_ride is None
+
+
+def test_refresh_stores_merged_trips_in_the_dimension_and_the_fact_alone(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "output_root", lambda _: str(tmp_path))
+    fact = jobs.warehouse_refresh(spark, odd_dir)
+    written = {f.name: f for f in next(p for p in tmp_path.iterdir() if p.name != "intermediate").iterdir() if f.name != "landing"}
+    trips = {name for name, f in written.items() if "rideable_type" in spark.read.parquet(str(f)).columns}
+    assert trips == {"dim_trips", "fact_trips"}
+    assert spark.read.parquet(str(written["dim_trips"])).count() == fact.count() > 0
+
+
+def test_random_ids_are_stored_in_less_space_than_their_text(spark, tmp_path):
+    ids = spark.range(50_000).select(F.substring(F.sha2(F.col("id").cast("string"), 256), 1, 16).alias("trip_id"))
+    stored = storage.write_table(ids, str(tmp_path / "ids"))
+    size = sum(f.stat().st_size for f in (tmp_path / "ids").rglob("*.parquet"))
+    assert stored.count() == 50_000 and size < 0.75 * 16 * 50_000
