@@ -8,10 +8,11 @@ shingles; two documents share it with the probability of their likeness.
 Coordinates are cut into bands.  Documents with an equal band share a bucket:
 
 * equal sets are collapsed first, so thousands of copies count once;
-* every member of a bucket is compared with its first and its last one, which joins the near copies of one text;
-* only buckets that still hold several groups need more.  Small ones compare the members of different groups;
-  large ones are split by a second equal band, and so on, so that a passage which very many documents share
-  does not lead to all their pairs.  What is still apart after the last split is compared in full.
+* every member of a bucket is compared with its central set, the one that meets most others in all its buckets.
+  This joins the near copies of one text, and takes one comparison per member however large a bucket is;
+* members of one bucket that are still apart may be linked with each other.  What they have in common with their
+  central set says nothing about that, so they are matched by their differences from it: two linked sets share
+  a good part of those, one of the rarest first among them.  No link is lost by this, and few pairs are left.
 
 Every link is confirmed on the full sets of shingles.  At the likeness asked for, a pair shares no band at all
 in less than one case in a million.
@@ -20,12 +21,11 @@ in less than one case in a million.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridemart.llm.session import ensure_checkpoint_dir
@@ -33,11 +33,6 @@ from ridemart.operators.graph import connected_components
 
 BANDS = 44
 ROWS = 8
-# Buckets of up to this many different sets compare their groups pair by pair.
-SMALL_BUCKET = 64
-SPLITS = 2
-# A split asks for one more equal band among as many that follow.
-NEXT_BANDS = 15
 # Sets compared with one other set by one task.
 COMPARED_PER_PART = 2_000
 WORDS_REMEMBERED = 1 << 20
@@ -115,96 +110,114 @@ def sketches(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     return docs.mapInArrow(run, "id long, n long, digest binary, bands array<long>")
 
 
-def confirm(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent: int, shingle_words: int) -> DataFrame:
-    """(src, dst): the pairs of sets (head, node) whose full sets are as alike as asked.
+def compare(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent: int, shingle_words: int) -> DataFrame:
+    """(head, node, linked, n_head, n, differences) for pairs of sets (head, node, crowded), by their full sets.
 
-    Each head is sent once to every task that compares sets with it, and each other set once per head.  ``sets``
-    names a document (id) and the digest for every node.
+    ``linked`` tells whether they are as alike as asked; ``differences`` holds the shingles that only one of them has,
+    for crowded pairs only.  Each head is sent once to every task that compares sets with it, and each other set once
+    per head.  ``sets`` names a document (id) and the digest for every node.
     """
     heads = pairs.groupBy("head").agg(F.ceil(F.count("*") / COMPARED_PER_PART).alias("parts"))
-    members = pairs.join(heads, "head").select("head", F.pmod(F.xxhash64("node"), "parts").alias("part"), "node")
-    every = heads.select("head", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), F.col("head").alias("node"))
+    members = pairs.join(heads, "head").select("head", F.pmod(F.xxhash64("node"), "parts").alias("part"), "node", "crowded")
+    parts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part")
+    every = heads.select("head", parts, F.col("head").alias("node"), F.lit(False).alias("crowded"))
     wanted = every.union(members).join(sets.select("node", "id", "digest"), "node").checkpoint()
     few = wanted.count() <= BROADCAST_ROWS  # then the texts needn't move to be found
-    texts = docs.join(F.broadcast(wanted) if few else wanted, "id").select("head", "part", "node", "digest", "text")
-    dealt = texts.repartition("head", "part").sortWithinPartitions("head", "part", F.col("node") != F.col("head"))
+    texts = docs.join(F.broadcast(wanted) if few else wanted, "id").select("head", "part", "node", "crowded", "digest", "text")
+    dealt = texts.repartition("head", "part").sortWithinPartitions("head", "part", F.col("node") != F.col("head"), "node")
+    kinds = {"head": pa.int64(), "node": pa.int64(), "linked": pa.bool_(), "n_head": pa.int64(), "n": pa.int64(), "differences": pa.list_(pa.int64())}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = _WordHashes()
-        head, of_head = None, None
+        head, of_head, last = None, None, None
         for batch in batches:
             found = []
-            names, nodes = batch.column(0).to_pylist(), batch.column(2).to_pylist()
-            for name, node, digest, text in zip(names, nodes, batch.column(3), batch.column(4).cast(pa.binary())):
+            names, nodes, crowded = (batch.column(i).to_pylist() for i in (0, 2, 3))
+            for name, node, several, digest, text in zip(names, nodes, crowded, batch.column(4), batch.column(5).cast(pa.binary())):
+                if (name, node) == last:
+                    continue  # a repeated row
                 shingles = shingle_set(text.as_py(), shingle_words, hashes)
                 if xxhash.xxh3_128_digest(shingles.tobytes()) != digest.as_py():
                     continue  # another text under the same id
+                last = name, node
                 if node == name:
                     head, of_head = name, shingles
                 elif head == name:
-                    common = len(np.intersect1d(of_head, shingles, assume_unique=True))
-                    if 100 * common >= percent * (len(of_head) + len(shingles) - common):
-                        found.append((name, node))
-            src, dst = zip(*found) if found else ((), ())
-            yield pa.RecordBatch.from_arrays([pa.array(src, pa.int64()), pa.array(dst, pa.int64())], names=["src", "dst"])
+                    apart = np.setxor1d(of_head, shingles, assume_unique=True)
+                    linked = len(apart) * (100 + percent) <= (100 - percent) * (len(of_head) + len(shingles))
+                    found.append((name, node, linked, len(of_head), len(shingles), apart.view(np.int64) if several else None))
+            columns = zip(*found) if found else [()] * len(kinds)
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds.values())], names=list(kinds))
 
-    return dealt.mapInArrow(run, "src long, dst long").distinct()
+    return dealt.mapInArrow(run, "head long, node long, linked boolean, n_head long, n long, differences array<long>")
 
 
-def _shared(buckets: DataFrame) -> DataFrame:
-    """The members of buckets with several sets, each with its bucket's size, first and last member."""
-    first = buckets.groupBy("key").agg(F.min("node").alias("head"), F.max("node").alias("tail"), F.count("*").alias("size"))
-    return buckets.join(first.where("size > 1"), "key")
+def _central(sets: DataFrame) -> DataFrame:
+    """(key, size, head, node): the members of each bucket with several sets beside its central one, the head."""
+    buckets = sets.select("node", F.explode("bands").alias("key"))
+    shared = buckets.withColumn("size", F.count("*").over(Window.partitionBy("key"))).where("size > 1").checkpoint()
+    met = shared.groupBy("node").agg(F.sum(F.col("size") - 1).alias("met"))
+    heads = shared.join(met, "node").groupBy("key").agg(F.max_by("node", F.struct("met", "node")).alias("head"))
+    return shared.join(heads, "key").where("node != head").select("key", "size", "head", "node")
 
 
-def _alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (head, node) whose numbers of shingles allow the likeness, each once."""
-    a, b = (sets.select(F.col("node").alias(side), F.col("n").alias(f"n_{side}")) for side in ("head", "node"))
-    known = pairs.distinct().join(a, "head").join(b, "node")
-    return known.where(F.least("n_head", "n_node") * 100 >= F.greatest("n_head", "n_node") * percent).select("head", "node")
+def _rarest(apart: DataFrame, percent: int) -> DataFrame:
+    """(head, shingle, early, set): the differences from its head by which each set can be found, rarest first.
 
-
-def _leaders(links: list[DataFrame]) -> DataFrame:
-    """(node, component): the smallest set within two links of each, which near copies of one text mostly share.  Unlike
-    whole components it takes no search; sets that it fails to join are compared once more, and nothing is lost."""
-    links = reduce(DataFrame.union, links)
-    both = links.union(links.select("dst", "src")).toDF("node", "next").checkpoint()
-    near = both.groupBy("node").agg(F.least("node", F.min("next")).alias("low"))
-    further = both.join(near.select(F.col("node").alias("next"), "low"), "next")
-    return further.groupBy("node").agg(F.min("low").alias("component"))
+    Let x and y be linked, d(x) and d(y) their differences from one head, and y not linked with the head.  Then d(x) has
+    fewer than (|d(x)| + r (|x| - |head|)) / 2 shingles that d(y) lacks, r being (100 - percent) / (100 + percent).  So in
+    any order that both keep, the first one they share is among as many of d(x): these are ``early``.  If x is linked
+    with the head, that doesn't bound d(y), of which y's own size allows (100 - percent) / percent |y| to be missing.
+    """
+    shingles = apart.select("head", "node", F.explode("differences").alias("shingle"))
+    counted = shingles.withColumn("holders", F.count("*").over(Window.partitionBy("head", "shingle")))
+    ordered = counted.groupBy("head", "node").agg(
+        F.count_if(F.col("holders") == 1).alias("alone"),
+        F.sort_array(F.collect_list(F.when(F.col("holders") > 1, F.struct("holders", "shingle")))).alias("common"),
+    )
+    size = F.size("differences").cast("long")
+    early = F.ceil((size * (100 + percent) + (F.col("n") - F.col("n_head")) * (100 - percent)) / (2 * (100 + percent)))
+    late = F.when(F.col("linked"), early).otherwise(F.greatest(early, F.floor(F.col("n") * (100 - percent) / percent) + 1))
+    known = apart.select("head", "node", "component", "linked", "n", size.alias("size"), early.alias("early"), late.alias("late"))
+    rest = (F.greatest(F.lit(0), F.col("size") - F.col(side)).alias(f"after_{side}") for side in ("early", "late"))
+    first = F.slice("common", 1, F.greatest(F.lit(0), F.col("late") - F.col("alone")).cast("int"))
+    placed = ordered.join(known, ["head", "node"]).select(
+        "head", "alone", "early", F.struct("node", "component", "linked", "n", "size", *rest).alias("set"), F.posexplode(first).alias("place", "at"))
+    return placed.select("head", "at.shingle", (F.col("alone") + F.col("place") < F.col("early")).alias("early"), "set")
+
+
+def _still_possible(apart: DataFrame, percent: int) -> DataFrame:
+    """(head, node): the pairs of sets in different components whose differences from a common head allow a link."""
+    rarest = _rarest(apart, percent).checkpoint()
+    one = rarest.where("early").select("head", "shingle", F.col("set").alias("a"))
+    other = rarest.select("head", "shingle", "early", F.col("set").alias("b"))
+    pairs = one.join(other, ["head", "shingle"]).where(
+        "a.component != b.component AND IF(early, a.node < b.node, a.linked AND NOT b.linked)")
+    ordered = pairs.select("head", F.least("a.node", "b.node").alias("low"), F.greatest("a.node", "b.node").alias("high"), "a", "b")
+    shared = ordered.groupBy("head", "low", "high").agg(F.count("*").alias("shared"), F.first("a").alias("a"), F.first("b").alias("b"))
+    outside = F.expr("IF(a.linked OR b.linked, greatest(a.after_late, b.after_late), greatest(a.after_early, b.after_early))")
+    missing = F.expr("a.size + b.size") - 2 * (F.col("shared") + outside)
+    possible = shared.where(missing * (100 + percent) <= F.expr("a.n + b.n") * (100 - percent))
+    return possible.select(F.col("low").alias("head"), F.col("high").alias("node")).distinct()
 
 
 def link_sets(sets: DataFrame, docs: DataFrame, percent: int, shingle_words: int) -> DataFrame:
     """(node, component) for all sets that are linked with another one."""
-    buckets = sets.select("node", F.posexplode("bands").alias("band", "key"))
-    tried, links = [], []
-
-    def compare(pairs: DataFrame) -> DataFrame:
-        pairs = _alike(pairs, sets, percent)
-        for earlier in tried:
-            pairs = pairs.join(earlier, ["head", "node"], "left_anti")
-        tried.append(pairs.checkpoint())
-        links.append(confirm(tried[-1], sets, docs, percent, shingle_words).checkpoint())
-
-    for split in range(SPLITS + 1):
-        shared = _shared(buckets).checkpoint()
-        compare(shared.select("head", "node").union(shared.where("head != tail").select("tail", "node")).where("head != node"))
-        grouped = shared.join(_leaders(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
-        several = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-        apart = grouped.where("size > 2").join(several.select("key"), "key").checkpoint()
-        if apart.isEmpty():
-            break
-        small = apart if split == SPLITS else apart.where(F.col("size") <= SMALL_BUCKET)
-        one, other = (small.select("key", F.col("node").alias(n), F.col("component").alias(f"of_{n}")) for n in ("head", "node"))
-        compare(one.join(other, "key").where("head < node AND of_head != of_node").select("head", "node"))
-        large = apart.where(F.col("size") > SMALL_BUCKET).select("key", "band", "node")
-        if split == SPLITS or large.isEmpty():
-            break
-        step = F.explode(F.sequence(F.lit(1), F.lit(NEXT_BANDS)))
-        onward = large.join(sets.select("node", "bands"), "node").select("node", "band", "key", "bands", step.alias("step"))
-        onward = onward.withColumn("band", (F.col("band") + F.col("step")) % BANDS)
-        buckets = onward.select("node", "band", F.xxhash64("key", F.get("bands", F.col("band"))).alias("key"))
-    return connected_components(reduce(DataFrame.union, links)).withColumnRenamed("id", "node")
+    members = _central(sets).checkpoint()
+    pairs = members.groupBy("head", "node").agg(F.max(F.col("size") > 2).alias("crowded"))
+    compared = compare(pairs, sets, docs, percent, shingle_words).checkpoint()
+    links = compared.where("linked").select(F.col("head").alias("src"), F.col("node").alias("dst"))
+    groups = connected_components(links).withColumnRenamed("id", "node")
+
+    grouped = members.where("size > 2").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    several = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    open_sets = grouped.join(several, "key", "left_semi").select("head", "node", "component").distinct()
+    apart = compared.join(open_sets, ["head", "node"]).checkpoint()
+    possible = _still_possible(apart, percent).withColumn("crowded", F.lit(False)).checkpoint()
+    if possible.isEmpty():
+        return groups
+    more = compare(possible, sets, docs, percent, shingle_words).where("linked").select("head", "node").checkpoint()
+    return groups if more.isEmpty() else connected_components(links.union(more)).withColumnRenamed("id", "node")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85, shingle_words: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

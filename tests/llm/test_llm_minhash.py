@@ -54,7 +54,6 @@ def test_groups_match_comparing_all_pairs(spark):
 
 
 def test_large_buckets_are_split_and_lose_no_link(spark, monkeypatch):
-    monkeypatch.setattr(minhash, "SMALL_BUCKET", 4)
     monkeypatch.setattr(minhash, "COMPARED_PER_PART", 7)
     monkeypatch.setattr(minhash, "BROADCAST_ROWS", 100)
     pick = random.Random(6)
@@ -66,6 +65,21 @@ def test_large_buckets_are_split_and_lose_no_link(spark, monkeypatch):
     compare(spark, list(enumerate(texts)))
 
 
+def test_comparisons_grow_with_the_texts_not_with_their_pairs(spark, monkeypatch):
+    compared, compare_sets = [], minhash.compare
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return compare_sets(pairs, *rest)
+
+    monkeypatch.setattr(minhash, "compare", counted)
+    pick = random.Random(8)
+    shared = [f"s{i}" for i in range(200)]  # near copies of one text, some linked only through others, some with none
+    texts = [edited(pick, shared, pick.choice([1, 2, 4, 6, 9])) for _ in range(150)]
+    compare(spark, list(enumerate(texts)))
+    assert sum(compared) < 10 * len(texts)  # there are 11,175 pairs
+
+
 def test_odd_rows_have_a_defined_result(spark):
     rows = [(None, "a b c d"), (None, None), (1, "a b c d"), (1, "a b c d"), (2, "a b c d"), (3, "p q r s"), (3, "a b c d")]
     docs = spark.createDataFrame([(i, t, None, None) for i, t in rows], DOCS)
